@@ -21,6 +21,13 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def as_condition(condition: Column | str | None) -> Column:
+    """A condition given as a column or as SQL text; true when there is none."""
+    if condition is None:
+        return F.lit(True)
+    return F.expr(condition) if isinstance(condition, str) else condition
+
+
 def all_of(conditions: Sequence[Column]) -> Column:
     """The conjunction of the conditions; true when there are none."""
     return reduce(and_, conditions) if conditions else F.lit(True)

@@ -48,3 +48,19 @@ def json_entries(text: ColumnOrName) -> Column:
 def json_object(text: ColumnOrName) -> Column:
     """Like ``json_entries``, but a key that is written twice keeps only its last value."""
     return let(json_entries(text), lambda entries: last_wins_map(F.map_keys(entries), F.map_values(entries)))
+
+
+def without_fields(text: ColumnOrName, prefix: str) -> Column:
+    """A JSON object less the fields whose name has the prefix. Other values keep their type and spelling."""
+
+    def as_json_string(value: Column) -> Column:
+        return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+
+    def member(entry: Column, typed: Column) -> Column:
+        is_string = F.schema_of_variant(typed) == "STRING"
+        value = F.when(is_string, as_json_string(entry["value"])).otherwise(F.coalesce(entry["value"], F.lit("null")))
+        return F.when(~entry["key"].startswith(prefix), F.concat(as_json_string(entry["key"]), F.lit(": "), value))
+
+    typed_values = F.map_values(F.from_json(as_column(text), "map<string,variant>"))
+    members = F.zip_with(F.map_entries(json_entries(text)), typed_values, member)
+    return F.concat(F.lit("{"), F.array_join(members, ", "), F.lit("}"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import index_in, literal_array
 from ticketlake.functions.dates import LENGTH_OF, MONTHS_IN, interval, timestamp_literal
+from ticketlake.functions.numeric import width_bucket
 
 ROWS_PER_PARTITION = 5_000_000
 
@@ -57,6 +58,24 @@ def zero_filled_counts(
     return grid.select(*by, *coordinates, F.coalesce(F.col("_counts")[F.col("_cell")], F.lit(0)).alias("n"))
 
 
+def histogram(
+    rows: DataFrame, column: str, low: float, high: float, buckets: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Count each group's non-null values in equal buckets with their ``lower`` and ``upper`` edges.
+
+    No bucket is left out. The open-ended buckets 0 and ``buckets + 1`` take what lies outside the range.
+    """
+    bucket = F.col("bucket")
+    placed = rows.withColumn("bucket", width_bucket(column, low, high, buckets)).where(bucket.isNotNull())
+    return zero_filled_counts(placed, by, {"bucket": range(buckets + 2)}).select(
+        *by,
+        bucket,
+        F.when(bucket > 0, low + (bucket - 1) * (high - low) / buckets).alias("lower"),
+        F.when(bucket <= buckets, low + bucket * (high - low) / buckets).alias("upper"),
+        "n",
+    )
+
+
 def _counter(spark: SparkSession, length: int) -> DataFrame:
     return spark.range(length, numPartitions=length // ROWS_PER_PARTITION + 1)
 

@@ -7,13 +7,11 @@ from ticketlake.operators.ordering import page
 from ticketlake.operators.reshape import union_relations
 from ticketlake.reports import charts, exports, requests, selection, service
 from ticketlake.reports.pack import write_report_pack
-from ticketlake.rules import DEFAULT_RULES, Scope
+from ticketlake.rules import DEFAULT_RULES, STANDARD_SCOPE, Scope
 from ticketlake.schema import TICKET_KEY
 from ticketlake.session import in_parallel, work_folder
 from ticketlake.sources.tables import read_table
 
-STANDARD_SCOPE = Scope(years=(2023, 2024))
-
 
 def monthly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's incidents per month."""

@@ -4,9 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-# The run time that the named queries stamp on loaded rows, fixed so that their results repeat.
-STANDARD_RUN_TIME = datetime(2025, 10, 1)
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -58,3 +55,8 @@ class Scope:
     def sorted_years(self) -> list[int]:
         """The distinct years, ascending."""
         return sorted(set(self.years))
+
+
+# The years that the named queries report on, and the load time they stamp, fixed so that results repeat.
+STANDARD_SCOPE = Scope(years=(2023, 2024))
+STANDARD_RUN_TIME = datetime(2025, 10, 1)

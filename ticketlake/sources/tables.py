@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ticketlake.schema import TABLE_SCHEMAS
+from ticketlake.session import work_folder
 from ticketlake.sources.folders import Location
+from ticketlake.sources.stored import StoredTable, queue_table, ticket_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,6 +27,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
+def working_tickets(spark: SparkSession, data_dir: str) -> StoredTable:
+    """A new stored table in the shared folder that starts as the data folder's tickets."""
+    return ticket_table(spark, work_folder(spark, "tickets")).start_from(table_path(data_dir, "tickets"))
+
+
+def working_queue(spark: SparkSession, data_dir: str) -> StoredTable:
+    """A new stored table in the shared folder that starts as the data folder's edit queue."""
+    return queue_table(spark, work_folder(spark, "queue")).start_from(table_path(data_dir, "edit_queue"))
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
