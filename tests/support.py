@@ -1,13 +1,16 @@
 """Build small tables and compare results, with null equal to null and NaN equal to NaN."""
 
-import inspect
 import math
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 
 from ticketlake.schema import TABLE_SCHEMAS
+from ticketlake.sources.stored import StoredTable
 
 
 def table_of(spark, name, *rows):
@@ -38,16 +41,18 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def named_queries(module):
-    """The functions of a module that take a session and a data folder."""
-    functions = [member for member in vars(module).values() if inspect.isfunction(member)]
-    return [
-        function
-        for function in functions
-        if function.__module__ == module.__name__
-        and not function.__name__.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    ]
+@contextmanager
+def failing_write(table_name, after=0):
+    """Make writes to the stored table in a folder of this name fail, once some have gone through."""
+    write, attempts = StoredTable._write, count()
+
+    def write_or_fail(table, *arguments):
+        if table.path.endswith(f"/{table_name}") and next(attempts) >= after:
+            raise OSError("The write failed on purpose")
+        write(table, *arguments)
+
+    with patch.object(StoredTable, "_write", write_or_fail):
+        yield
 
 
 def run_sql(statement, data_dir, **extra_tables):

@@ -17,6 +17,7 @@ from ticketlake.functions.columns import first_match
 from ticketlake.functions.maps import without_fields
 from ticketlake.operators.joins import attach, matching
 from ticketlake.operators.merge import upserted_rows
+from ticketlake.operators.ordering import with_position
 from ticketlake.schema import TICKET_KEY
 from ticketlake.session import in_parallel
 from ticketlake.sources.stored import StoredTable
@@ -128,13 +129,12 @@ def submit_edits(requests: DataFrame, tickets: StoredTable, queue: StoredTable)
     notices = queue.companion("notices")
 
     def decide(fresh: DataFrame) -> DataFrame:
+        is_queued = F.col("outcome") == "queued"
+        images = fresh.select("request_id", F.struct("utilisateur", "old_row", "new_row").alias("edit"))
+        routed = route_requests(fresh, tickets.read()).join(images, "request_id")
+        numbered = with_position(routed.withColumn("edit", F.when(is_queued, F.col("edit"))), [~is_queued, "request_id"])
         last_id = queue.read().agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-        first_request = fresh.agg(F.min("request_id")).scalar()
-        edit = F.struct(
-            (last_id + 1 + (F.col("request_id") - first_request)).alias("id"), "utilisateur", "old_row", "new_row"
-        )
-        routed = route_requests(fresh, tickets.read()).join(fresh.select("request_id", edit.alias("edit")), "request_id")
-        return routed.withColumn("edit", F.when(F.col("outcome") == "queued", F.col("edit")))
+        return numbered.withColumn("edit", F.col("edit").withField("id", last_id + F.col("position"))).drop("position")
 
     def carry_out(entry: DataFrame, label: str) -> None:
         queued = entry.where("outcome = 'queued'").select("edit.*", TICKET_KEY, F.lit(PENDING).alias("status"))

@@ -7,7 +7,7 @@ from ticketlake.functions.numeric import haversine_distance, safe_add, safe_divi
 from ticketlake.functions.urls import url_host, url_parameter, url_path
 from ticketlake.operators import reshape
 from ticketlake.operators.reshape import PivotColumns
-from ticketlake.operators.series import histogram
+from ticketlake.operators.series import generate_series, histogram
 from ticketlake.rules import DEFAULT_RULES
 from ticketlake.schema import DURATION_COLUMNS, SLA_DURATION, TICKET_KEY
 from ticketlake.sources.tables import read_table
@@ -83,6 +83,13 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.selectExpr("criticite", "bucket", "int(lower) AS lower_mn", "int(upper) AS upper_mn", "n")
 
 
+def weekly_closing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal load: tickets closed in each week of the year over all years, with no week missing."""
+    weeks = generate_series(spark, 53).select(F.col("generated_number").cast("int").alias("week_cloture"))
+    closed = read_table(spark, data_dir, "tickets").groupBy("week_cloture").agg(F.count("*").alias("n"))
+    return weeks.join(closed, "week_cloture", "left").fillna(0, ["n"])
+
+
 def site_node_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each listed site lies from its network node, as the crow flies."""
     points = "latitude", "longitude", "node_latitude", "node_longitude"

@@ -9,6 +9,7 @@ from ticketlake.functions.columns import first_match
 from ticketlake.functions.dates import timestamp_literal
 from ticketlake.functions.parsing import parse_integer, parse_number, parse_timestamp, whole_minutes, yes_no_flag
 from ticketlake.functions.tickets import is_closed
+from ticketlake.operators.execution import with_computed
 from ticketlake.operators.merge import with_defaults
 from ticketlake.rules import DEFAULT_RULES, Rules
 from ticketlake.schema import (
@@ -20,6 +21,14 @@ from ticketlake.schema import (
     TIMESTAMP_COLUMNS,
 )
 
+# How each column that is not text is read from text.
+READERS = (
+    dict.fromkeys(TIMESTAMP_COLUMNS, parse_timestamp)
+    | dict.fromkeys(INTEGER_COLUMNS, parse_integer)
+    | dict.fromkeys(DURATION_COLUMNS, parse_number)
+    | {"gtr_respectee": yes_no_flag}
+)
+
 
 def closed_tickets(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep the closed versions. A reopened ticket therefore keeps its last closed version in the table."""
@@ -28,14 +37,8 @@ def closed_tickets(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def cast_measures(texts: DataFrame) -> DataFrame:
     """Type a row of texts: timestamps, whole numbers, the commitment flag and fractional durations."""
-    readers = (
-        dict.fromkeys(TIMESTAMP_COLUMNS, parse_timestamp)
-        | dict.fromkeys(INTEGER_COLUMNS, parse_integer)
-        | dict.fromkeys(DURATION_COLUMNS, parse_number)
-        | {"gtr_respectee": yes_no_flag}
-    )
-    untyped = [name for name, data_type in texts.dtypes if name in readers and data_type == "string"]
-    return texts.withColumns({name: readers[name](name) for name in untyped})
+    untyped = [name for name, data_type in texts.dtypes if name in READERS and data_type == "string"]
+    return texts.withColumns({name: READERS[name](name) for name in untyped})
 
 
 def with_whole_minutes(rows: DataFrame) -> DataFrame:
@@ -55,7 +58,8 @@ def with_reject_reason(rows: DataFrame) -> DataFrame:
     """
     too_long = {name: F.expr(f"length({name}) > {TEXT_LIMITS[name]}") for name in rows.columns if name in TEXT_LIMITS}
     has_key = F.col(TICKET_KEY).isNotNull()
-    measured = rows.withColumn("bad_column", F.when(has_key, first_match(too_long)))
+    # Pushed below a projection, a filter on this many columns makes Spark infer constraints for minutes.
+    measured = with_computed(rows, bad_column=F.when(has_key, first_match(too_long)))
     reason = first_match({"no_key": ~has_key, "too_long": F.col("bad_column").isNotNull()})
     return measured.withColumn("reason", reason)
 

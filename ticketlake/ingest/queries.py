@@ -50,6 +50,16 @@ def header_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.audit_headers(read_table(spark, data_dir, "ticket_messages"))
 
 
+def unreadable_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of dates and numbers on the topic that cannot be read, and how common each is."""
+    return messages.audit_values(read_table(spark, data_dir, "ticket_messages"))
+
+
+def message_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole topic as typed tickets, one per number."""
+    return messages.tickets_from_messages(read_table(spark, data_dir, "ticket_messages"), as_of=STANDARD_RUN_TIME)
+
+
 def message_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the ingest makes of each message on the topic."""
     quarantine = StoredTable(spark, work_folder(spark, "quarantine"))

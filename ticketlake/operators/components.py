@@ -23,6 +23,12 @@ from ticketlake.operators.joins import attach
 BATCHES_PER_CHUNK = 200
 
 
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node``. A node without edges is its own component."""
+    labelled = attach(rows, connected_components(edges).withColumnRenamed("node", node), [node])
+    return labelled.withColumn("component", F.coalesce("component", node))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of a two-column table of non-null edges with its ``component``.
 

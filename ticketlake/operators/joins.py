@@ -21,8 +21,9 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 
 
 def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch.
+    """The rows of a large table whose non-null key occurs in a batch.
 
     Narrowing the table this way first lets a small batch be looked up without shuffling the table.
     """
-    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    has_key = all_of([as_column(key).isNotNull() for key in keys])
+    return attach(table, batch.where(has_key).select(*keys).distinct(), keys, "left_semi")

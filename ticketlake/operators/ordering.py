@@ -62,9 +62,9 @@ def page(rows: DataFrame, order: Sequence[ColumnOrName], skip: int = 0, limit: i
         raise ValueError("A page needs an order, and a skip and a limit that are not negative")
     if skip + limit > SHALLOW_PAGE_ROWS:
         return with_position(rows, order).where(F.col("position").between(skip + 1, skip + limit))
-    # A limit leaves one sorted partition, in which the generated ids count up from 0.
     selected = rows.orderBy(*sort_order(order)).offset(skip).limit(limit)
-    return selected.withColumn("position", F.monotonically_increasing_id() + skip + 1)
+    place_on_page = F.row_number().over(Window.orderBy(*sort_order(order)))
+    return selected.withColumn("position", place_on_page.cast("bigint") + skip)
 
 
 def _sorted_slices(

@@ -32,7 +32,8 @@ def check_unique(rows: DataFrame, column: str) -> DataFrame:
 
 def check_unique_combination(rows: DataFrame, columns: Sequence[str], details: Sequence[Column] = ()) -> DataFrame:
     """Combinations that occur more than once, null equalling null, with ``n`` and any further aggregates."""
-    return rows.groupBy(*map(quoted, columns)).agg(F.count("*").alias("n"), *details).where("n > 1")
+    counts = rows.groupBy(*map(quoted, columns)).agg(F.count("*").alias("_n"), *details)
+    return counts.where("_n > 1").withColumnRenamed("_n", "n")
 
 
 def check_listed_values(

@@ -48,8 +48,8 @@ def check_fewer_rows_than(
 def check_cardinality_equality(rows: DataFrame, column: str, to: DataFrame, field: str) -> DataFrame:
     """Values that the tables hold a different number of times, with the count ``n`` on each ``side``, a or b."""
     counts = _counts_on_both_sides(rows, to.select(as_column(field).alias(column)), [column], missing_as_zero=True)
-    differing = counts.where("count_a != count_b").withColumnsRenamed({"count_a": "a", "count_b": "b"})
-    return differing.unpivot([quoted(column)], ["a", "b"], "side", "n").where("n > 0")
+    sides = counts.where("count_a != count_b").selectExpr(quoted(column), "stack(2, 'a', count_a, 'b', count_b) AS (_side, _n)")
+    return sides.where("_n > 0").toDF(column, "side", "n")
 
 
 def check_equality(

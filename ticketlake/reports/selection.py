@@ -5,10 +5,30 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.columns import ColumnOrName, all_of, as_column
+from ticketlake.functions.columns import ColumnOrName, all_of, as_column, literal_array
 from ticketlake.functions.dates import in_periods, month_key, month_name
 from ticketlake.operators.ordering import with_position
 from ticketlake.rules import Scope
+from ticketlake.sources.database import DatabaseTable
+
+# The ticket columns that the service reports draw on.
+REPORT_COLUMNS = (
+    "numero_ticket",
+    "etat",
+    "date_cloture",
+    "description",
+    "client",
+    "site_client",
+    "criticite",
+    "service",
+    "niveau_resolution",
+    "duree_traitement_mn_oceane",
+    "engagement",
+    "action_resolution",
+    "famille_probleme",
+    "type_ticket",
+    "year_cloture",
+)
 
 
 def of_clients_and_years(tickets: DataFrame, scope: Scope) -> DataFrame:
@@ -17,6 +37,13 @@ def of_clients_and_years(tickets: DataFrame, scope: Scope) -> DataFrame:
     return tickets.where(all_of([F.col(name).isin(*values) for name, values in wanted.items() if values]))
 
 
+def scan_database(tickets: DatabaseTable, scope: Scope, split_by: str | None = "week_cloture") -> DataFrame:
+    """Fetch the report columns of the scope's clients and years, and nothing else, from the database."""
+    fetched = of_clients_and_years(tickets.read(split_by), scope).select(*REPORT_COLUMNS)
+    # A database may ignore case or trailing spaces when it compares names, so Spark compares them again.
+    return fetched.where(F.array_contains(literal_array(scope.clients), F.col("client"))) if scope.clients else fetched
+
+
 def reportable(tickets: DataFrame, scope: Scope) -> DataFrame:
     """The tickets of named clients in the scope's stored years, whatever their closing date."""
     if not scope.years:

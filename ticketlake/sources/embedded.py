@@ -1,0 +1,26 @@
+"""A ticket database inside the Spark process, to try the database jobs without a server.
+
+It uses Derby, which ships with Spark. Only this process can open it, so it is for local sessions alone.
+"""
+
+from pyspark.sql import SparkSession
+
+from ticketlake.schema import INTEGER, TICKET_FIELDS, TICKET_KEY, TIMESTAMP, TicketField
+from ticketlake.sources.database import DatabaseTable
+
+
+def embedded_ticket_table(spark: SparkSession, folder: str) -> DatabaseTable:
+    """Create a database with an empty ticket table in a new local folder."""
+    path = str(folder).removeprefix("file:")
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
+    table = DatabaseTable(spark, f"jdbc:derby:{path};create=true", "tickets", [TICKET_KEY])
+    columns = ", ".join(f'"{field.name}" {_column_type(field)}' for field in TICKET_FIELDS)
+    # A primary key would take numbers that differ in trailing spaces for equal, so the key is a plain index.
+    table.execute(f"CREATE TABLE tickets ({columns})", f'CREATE INDEX tickets_key ON tickets ("{TICKET_KEY}")')
+    return table
+
+
+def _column_type(field: TicketField) -> str:
+    """Derby measures text in UTF-16 units, of which a character may need two."""
+    text = f"VARCHAR({2 * field.limit})" if field.limit else "CLOB"
+    return {INTEGER: "INTEGER", TIMESTAMP: "TIMESTAMP"}.get(field.type, text)

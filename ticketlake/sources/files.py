@@ -12,6 +12,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from ticketlake.sources.folders import Location
+
 # Path separators, characters that Hadoop or Windows paths refuse, and prefixes that hide a file from Spark.
 _UNSAFE_IN_NAME = re.compile(r'[\x00-\x1f/\\:*?"<>|]|^[._]')
 MAX_NAME_BYTES = 240
@@ -67,6 +69,7 @@ def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` into the folder under its ``file_name``, straight from the executors."""
+    folder = Location(files.sparkSession, folder).absolute()
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

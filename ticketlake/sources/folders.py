@@ -1,8 +1,15 @@
 """Look into folders on any file system that the Spark session can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, and not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A path on a Hadoop file system."""
 
@@ -10,6 +17,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its scheme and from its root, so that it means the same in every process."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_folder(self) -> bool:
         """Whether a folder exists at this path."""
         return self._files.isDirectory(self._path)

@@ -11,13 +11,13 @@ from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralTyp
 from ticketlake.functions.columns import as_column, quoted
 from ticketlake.operators.reshape import union_all
 from ticketlake.session import in_parallel
-from ticketlake.sources.folders import Location
+from ticketlake.sources.folders import Location, literal_path
 from ticketlake.sources.stored import StoredTable
 
 # Postal codes look like integers but must keep their leading zeros.
 STANDARD_OVERRIDES = {"code_postal": "string"}
 
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
+_CSV_OPTIONS = {"header": True, "escape": '"'}
 _BIGINT_DIGITS, _DECIMAL_DIGITS = 18, 38
 _PROFILE_SCHEMA = (
     "table_name string, column_name string, position int, kind string, "
@@ -31,7 +31,7 @@ def read_lookup(spark: SparkSession, path: str, column_types: Mapping[str, str]
     Unless ``column_types`` gives its Spark type, a column is the first of integer, decimal, date and
     boolean that fits all its values, or else text. A value that does not fit a given type is an error.
     """
-    texts = spark.read.csv(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path), **_CSV_OPTIONS)
+    texts = _read_texts(spark, path)
     evidence = texts.agg(*[_evidence(as_column(name)) for name in texts.columns]).first()
     types = {name: _inferred_type(found) for name, found in zip(texts.columns, evidence)} | dict(column_types or {})
     return texts.select(*[as_column(name).cast(types[name]).alias(name) for name in texts.columns])
@@ -72,6 +72,15 @@ def profile_lookups(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     )
 
 
+def _read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Spark would take the first line's ending for all lines, so they are cut at LF and a CR is removed."""
+    header = spark.read.csv(literal_path(path), **_CSV_OPTIONS).schema
+    lines = spark.read.csv(literal_path(path), header, multiLine=True, lineSep="\n", **_CSV_OPTIONS)
+    first, last = header.names[0], header.names[-1]
+    without_return = F.nullif(F.regexp_replace(as_column(last), r"\r\z", ""), F.lit(""))
+    return lines.where(~as_column(first).eqNullSafe("\r")).withColumn(last, without_return)
+
+
 def _evidence(text: Column) -> Column:
     """What all the values of a column have in common. The flags are null if it has no values."""
     is_date = text.rlike(r"\A\d{4}-\d\d-\d\d\z") & (text.isNull() | text.try_cast("date").isNotNull())

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from ticketlake.functions.columns import quoted
 from ticketlake.operators.merge import latest_per_key
 from ticketlake.schema import TABLE_SCHEMAS, TICKET_KEY, TICKET_SCHEMA
-from ticketlake.sources.folders import Location
+from ticketlake.sources.folders import Location, literal_path
 from ticketlake.sources.records import JSON_OPTIONS
 
 _VERSION_FOLDER = re.compile(r"(\d{8,})-(full|changes)-([\w.-]+)-[0-9a-f]{8}")
@@ -69,10 +69,15 @@ class StoredTable:
 
     def start_from(self, source_path: str) -> Self:
         """Let existing files be the first contents of a new table. They are read in place, not copied."""
-        if not self._folder.holds(_ORIGIN_NOTE):
-            self._folder.write_note(_ORIGIN_NOTE, str(source_path))
+        if self.exists():
+            raise FileExistsError(f"{self.path} already has contents")
+        self._folder.write_note(_ORIGIN_NOTE, Location(self.spark, str(source_path)).absolute())
         return self
 
+    def exists(self) -> bool:
+        """Whether the table has been started or written to."""
+        return any(self._live_paths())
+
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
         return [version.label for version in self._versions()]
@@ -97,7 +102,7 @@ class StoredTable:
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream, at least once: a write that failed halfway may show twice."""
-        return self.spark.readStream.format(self.file_format).schema(self.schema).load(f"{self.path}/*-changes-*")
+        return self.spark.readStream.load(f"{literal_path(self.path)}/*-changes-*", self.file_format, self.schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make the rows the table's whole contents."""
@@ -164,7 +169,7 @@ class StoredTable:
 
     def _load(self, paths: list[str], schema: StructType | None) -> DataFrame:
         if paths:
-            return self.spark.read.load(paths, self.file_format, schema)
+            return self.spark.read.load([literal_path(path) for path in paths], self.file_format, schema)
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")

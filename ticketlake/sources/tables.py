@@ -45,7 +45,8 @@ def stream_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream one file, or the files in a folder, those already there and those that arrive later."""
-    reader = spark.readStream.format(file_format).schema(schema)
+    # By default Spark ignores a file that arrives with a modification time a week older than the newest.
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_folder():

@@ -1,29 +1,4 @@
-WITH texts AS (
-    SELECT *, if(regexp_full_match(value, '\s*[-+]?[\d.]+([eE][-+]?\d+)?\s*'), try_cast(value AS DOUBLE), NULL) AS number
-    FROM {{message_values}}
-    SEMI JOIN (SELECT * FROM {{message_triage}} WHERE outcome = 'stored') USING (message_offset)
-),
-typed AS (
-    SELECT map(list(column_name), list(value)) AS s,
-           map(list(column_name), list({{iso_timestamp}})) AS t,
-           map(list(column_name), list(try_cast(
-               CASE WHEN starts_with(column_name, 'duree') THEN round_even(number, 0)
-                    WHEN column_name = 'gtr_respectee' AND value IN ('Oui', 'Non') THEN (value = 'Oui')::INT
-                    ELSE trunc(number) END AS INT))) AS i
-    FROM texts
-    GROUP BY message_offset
-),
-batch AS (
-    SELECT s['numero_ticket'] AS numero_ticket, s['etat'], t['date_debut_ticket'], t['date_creation'],
-           t['date_retablissement'], t['date_cloture'], s['description'], s['id'], s['client'], s['site_client'],
-           s['categ'], s['criticite'], i['week_creation'], i['year_creation'], i['week_cloture'], i['year_cloture'],
-           s['service'], s['detail_service'], s['niveau_resolution'], i['duree_traitement_mn_oceane'],
-           i['duree_traitement_mn_global'], i['duree_retablissement_mn'], i['duree_gel_mn'], i['gtr_respectee'],
-           s['cause_retard_gtr'], s['action_resolution'], s['famille_probleme'], s['detail_probleme'],
-           s['acces_last_mile'], s['rsp'], s['site_client_corresp_local_2'], t['dms'], s['type_produit'],
-           s['type_ticket'], s['engagement'], s['source_file'], TIMESTAMP '2025-10-01'
-    FROM typed
-)
+WITH batch AS {{message_backfill}}
 SELECT * FROM tickets ANTI JOIN batch USING (numero_ticket)
 UNION ALL
 SELECT * FROM batch

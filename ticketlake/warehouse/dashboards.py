@@ -33,6 +33,14 @@ def quarterly_summary(staged: DataFrame, dim_client: DataFrame, dim_date: DataFr
     )
 
 
+def calendar_activity(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Every day of the calendar with the tickets created on it and how many of those met the commitment."""
+    daily = fact.groupBy(F.col("dim_date_creation_id").alias("dim_date_id")).agg(
+        F.count("*").alias("n_tickets"), F.count_if(F.col("gtr_respectee") == 1).alias("n_gtr_met")
+    )
+    return dim_date.join(daily, "dim_date_id", "left").fillna(0, ["n_tickets", "n_gtr_met"])
+
+
 def repeated_dimension_keys(staged: DataFrame) -> DataFrame:
     """Keys with several dimension rows, and the ``extra_rows`` that joining the fact on each would add.
 

@@ -59,6 +59,11 @@ def star_quarterly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.quarterly_summary(staged, models.dim_client(staged), models.dim_date(spark))
 
 
+def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension with each day's new tickets."""
+    return dashboards.calendar_activity(fct_tickets(spark, data_dir), models.dim_date(spark))
+
+
 def check_repeated_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension keys on which a dashboard's join would multiply tickets."""
     return dashboards.repeated_dimension_keys(stg_tickets(spark, data_dir))
