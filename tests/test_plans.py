@@ -10,7 +10,11 @@ from tests.support import plan_of
 from ticketlake.operators.joins import attach, matching
 from ticketlake.plans.named import named_queries
 from ticketlake.quality.tables import check_relationships
+from ticketlake.reports.pack import report_pack
+from ticketlake.reports.service import COUNTED_REPORTS
+from ticketlake.rules import STANDARD_SCOPE
 from ticketlake.session import shared_folder
+from ticketlake.sources.tables import read_table
 
 QUERIES = named_queries()
 
@@ -78,3 +82,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_counted_reports_of_a_pack_share_one_scan(spark, data_dir):
+    pack = report_pack(read_table(spark, data_dir, "tickets"), STANDARD_SCOPE, list(COUNTED_REPORTS))
+    pack.collect()
+    assert plan_of(pack).split("== Initial Plan ==")[0].count("FileScan") == 1

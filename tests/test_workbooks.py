@@ -20,20 +20,34 @@ from ticketlake.sources.files import safe_file_name
 from ticketlake.sources.mail import mail_attachments
 from ticketlake.sources.records import export_records
 from ticketlake.sources.tables import read_table
-from ticketlake.sources.workbooks import read_workbooks
+from ticketlake.sources.workbooks import export_workbooks, read_workbooks
 from ticketlake.sources.xlsx import first_sheet_rows
 
 NAMESPACE = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 SHEET = "xl/worksheets/sheet1.xml"
 
 
-def test_values_survive_writing_and_reading():
-    texts = [" a <&> \"b\"\r\n", "\x01_x0041_", "😀é", "0"]
-    values = [*texts, None, -5, 240.5, 1e-7, True, datetime(2024, 2, 29, 23, 59, 59), date(2024, 1, 2), float("nan")]
-    expected = [*texts, None, "-5", "240.5", "0.0000001", "true", "2024-02-29T23:59:59", "2024-01-02T00:00:00"]
-    rows = list(first_sheet_rows(workbook(["head"], [], values, [None] * 30 + ["far"])))
-    assert rows[:2] == [(0, ["head"], "s"), (2, expected, "ssss nnnbdd")]
-    assert rows[2][1].index("far") == 30
+def test_values_survive_writing_and_reading(spark, tmp_path):
+    cells = [
+        ("string", ' a <&> "b"\r\n😀', ' a <&> "b"\r\n😀'),
+        ("string", "\x01_x0041_\uffff", "\x01_x0041_\uffff"),
+        ("string", "0", "0"),
+        ("int", -5, "-5"),
+        ("double", 1e-7, "0.0000001"),
+        ("boolean", True, "true"),
+        ("timestamp_ntz", datetime(2024, 3, 31, 2, 59, 59), "2024-03-31T02:59:59"),
+        ("double", float("nan"), None),
+        ("double", float("inf"), None),
+        *[("string", None, None)] * 20,
+        ("date", date(2024, 1, 2), "2024-01-02T00:00:00"),
+    ]
+    types, values, texts = zip(*cells)
+    names = ["group", "key", *[f"a.b <{index}>" for index in range(2, len(cells))]]
+    rows = spark.createDataFrame([values], ", ".join(f"`{name}` {kind}" for name, kind in zip(names, types)))
+    receipt = export_workbooks(rows, str(tmp_path), "group", "key", 'Feuille "1"').first()
+    header, row = first_sheet_rows((tmp_path / receipt.file_name).read_bytes())
+    assert header[:2] == (0, names)
+    assert row == (1, list(texts), "sssnnbd" + " " * 22 + "d")
 
 
 def test_cells_as_other_programs_store_them():

@@ -29,7 +29,7 @@ def pending(queue: DataFrame) -> DataFrame:
 def with_changes(edits: DataFrame) -> DataFrame:
     """Add ``changes``, the fields in both images that differ, and set the ticket number to ``old_row``'s."""
     old, new = F.col("_old"), F.col("_new")
-    shared = F.filter(_row_fields(new), lambda field: F.map_contains_key(old, field))
+    shared = F.filter(_row_fields(_unmatched_keys(new, old)), lambda field: F.map_contains_key(old, field))
     changes = _differences(shared, lambda field: old[field])
     compared = with_computed(_with_images(edits), changes=changes)
     return compared.withColumn(TICKET_KEY, old[TICKET_KEY]).drop("_old", "_new")
@@ -43,10 +43,9 @@ def edit_changes(queue: DataFrame) -> DataFrame:
 
 def pending_changes(queue: DataFrame) -> DataFrame:
     """The approver's work list, one row per field. A field that an edit adds had the empty text before."""
-    old = F.col("_old")
-    changes = _differences(
-        _row_fields(F.col("_new")), lambda field: F.when(F.map_contains_key(old, field), old[field]).otherwise("")
-    )
+    old, new = F.col("_old"), F.col("_new")
+    fields = _row_fields(_unmatched_keys(new, old))
+    changes = _differences(fields, lambda field: F.when(F.map_contains_key(old, field), old[field]).otherwise(""))
     listed = _with_images(pending(queue)).select("id", "utilisateur", _shown_ticket(), F.inline(changes))
     return listed.select("id", "field", "utilisateur", TICKET_KEY, "old_value", "new_value")
 
@@ -54,7 +53,7 @@ def pending_changes(queue: DataFrame) -> DataFrame:
 def edit_digest(queue: DataFrame) -> DataFrame:
     """The notice to approvers, one row per pending edit. A field that an edit drops becomes null."""
     old, waiting = F.col("_old"), pending(queue)
-    changes = _differences(F.sort_array(F.map_keys(old)), lambda field: old[field])
+    changes = _differences(F.sort_array(_unmatched_keys(old, F.col("_new"))), lambda field: old[field])
     return with_computed(_with_images(waiting), changes=changes).select(
         "id",
         "utilisateur",
@@ -70,8 +69,18 @@ def _with_images(edits: DataFrame) -> DataFrame:
     return with_computed(spread(edits), _old=old, _new=new)
 
 
-def _row_fields(image: Column) -> Column:
-    return F.filter(F.map_keys(image), lambda field: ~field.startswith(SCREEN_PREFIX))
+def _unmatched_keys(image: Column, other: Column) -> Column:
+    """The keys that may differ. Images mostly agree entry by entry, which spares looking those keys up."""
+
+    def differs(key: Column, index: Column) -> Column:
+        same_value = F.map_values(image)[index].eqNullSafe(F.get(F.map_values(other), index))
+        return ~(key.eqNullSafe(F.get(F.map_keys(other), index)) & same_value)
+
+    return F.filter(F.map_keys(image), differs)
+
+
+def _row_fields(keys: Column) -> Column:
+    return F.filter(keys, lambda field: ~field.startswith(SCREEN_PREFIX))
 
 
 def _differences(fields: Column, old_value: Callable[[Column], Column]) -> Column:

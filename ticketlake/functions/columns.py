@@ -42,7 +42,7 @@ def literal_array(values: Iterable, element_type: str | None = None) -> Column:
     """A constant array of text, integers or ``element_type``, built in one call however long it is."""
     values = list(values)
     element_type = element_type or ("int" if all(isinstance(value, int) for value in values) else "string")
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(values, ensure_ascii=False)), f"array<{element_type}>")
 
 
 def literal_map(entries: Mapping, value_type: str | None = None) -> Column:

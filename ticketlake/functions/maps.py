@@ -1,9 +1,11 @@
 """Flat JSON objects as maps from field name to text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketlake.functions.columns import ColumnOrName, as_column, let
+from ticketlake.functions.columns import ColumnOrName, as_column, let, literal_array
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -29,6 +31,14 @@ def last_wins_map(keys: Column, values: Column) -> Column:
     return let(keys, build)
 
 
+def values_at(fields: Column, keys: Sequence[str]) -> Column:
+    """A map's values for the keys, as an array; null for a null map.
+
+    Looking up dozens of keys one by one would generate a method too long for the JVM to compile.
+    """
+    return let(fields, lambda bound: F.when(bound.isNotNull(), F.transform(literal_array(keys), lambda key: bound[key])))
+
+
 def json_entries(text: ColumnOrName) -> Column:
     """The fields of a JSON object in written order, a repeated key as often as it was written.
 

@@ -12,10 +12,10 @@ from ticketlake.session import shared_folder
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
-    An input that already has more partitions than the cluster has cores is left unshuffled.
+    An input that already has a partition for every core is left unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores)
 

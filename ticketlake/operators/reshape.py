@@ -120,7 +120,7 @@ def blank_to_null(rows: DataFrame, columns: Sequence[str] | None = None) -> Data
     """Turn empty text into null, in the given text columns or all of them. Nothing is trimmed."""
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     chosen = texts if columns is None else [name for name in texts if _is_listed(name, columns)]
-    return rows.withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in chosen})
+    return rows.withColumns({name: F.expr(f"if({quoted(name)} = '', NULL, {quoted(name)})") for name in chosen})
 
 
 def column_values(

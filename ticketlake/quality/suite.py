@@ -47,6 +47,12 @@ def _recency(rows: DataFrame, as_of: datetime | None = None, by: Sequence[str] =
     return groups.check_recency(rows, {"recency": groups.Freshness(**rule)}, as_of, by)
 
 
+def _orphans(rows: DataFrame, column: str, from_condition: str | None = None, **parents: Any) -> DataFrame:
+    """Only the number of orphans is wanted, so rows are counted per key before they are looked up."""
+    keys = rows.where(as_condition(from_condition)).groupBy(as_column(column)).agg(F.count("*").alias("_rows"))
+    return tables.check_relationships(keys, column, **parents)
+
+
 def _columns(rows: DataFrame, expected: Sequence[str] = (), to: DataFrame | None = None) -> DataFrame:
     unmatched = tables.check_columns(rows, expected if to is None else to.columns)
     return rows.sparkSession.range(1, numPartitions=1).select(F.lit(len(unmatched)).alias("failures"))
@@ -73,7 +79,7 @@ TABLE_CHECKS: dict[str, Callable[..., DataFrame]] = {
     "recency": _counting(_recency),
     "sequential_values": _counting(sequences.check_sequential_values),
     "exclusive_ranges": _counting(sequences.check_exclusive_ranges),
-    "relationships": _counting(tables.check_relationships),
+    "relationships": _counting(_orphans, "sum(_rows)"),
     "equal_rowcount": _counting(tables.check_equal_rowcount, "sum(diff_count)"),
     "fewer_rows_than": _counting(tables.check_fewer_rows_than, "sum(row_count_delta)"),
     "cardinality_equality": _counting(tables.check_cardinality_equality),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import literal_map
-from ticketlake.operators.execution import checkpoint
+from ticketlake.operators.execution import with_computed
 from ticketlake.operators.ordering import top_per_group
 from ticketlake.operators.reshape import union_all
 from ticketlake.operators.series import zero_filled_counts
@@ -64,13 +64,18 @@ def _entry(report: str, label: str | None, monthly: bool, n: Column) -> Column:
 
 
 def _counts(tickets: DataFrame, scope: Scope, reports: Mapping[str, CountedReport], rules: Rules) -> DataFrame:
-    """The raw counts of all reports, kept so that laying out each of them does not scan the tickets again."""
+    """The raw counts of all reports.
+
+    Filters on ``report`` are kept from sinking below the aggregation, so that all layouts read the same
+    shuffle instead of each scanning the tickets.
+    """
     entries = [
         _entry(name, report.label, report.monthly, F.when(report.includes(), report.weight()))
         for name, report in reports.items()
     ]
     contributions = classified(tickets, scope, rules).select("client", F.inline(F.array(*entries)))
-    return checkpoint(contributions.where("n IS NOT NULL").groupBy(*PACK_KEY).agg(F.sum("n").alias("n")))
+    counts = contributions.where("n IS NOT NULL").groupBy(*PACK_KEY).agg(F.sum("n").alias("n"))
+    return with_computed(counts.withColumnRenamed("report", "name"), report=F.col("name")).drop("name")
 
 
 def _laid_out(

@@ -16,6 +16,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the following operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and generated code for 37 columns easily is.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Without a limit, a stream starts one task per new file just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording a Python call site for every expression triples the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

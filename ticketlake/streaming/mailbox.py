@@ -36,8 +36,10 @@ def publish_mailed_sheets(
     def publish(batch: DataFrame, label: str) -> None:
         archive_files(mail_attachments(batch), archive, label)
         files = archive.read_batch(label).select(*ATTACHMENT_KEYS, "source_file", "received_at", "content")
-        with cached(read_workbooks(files)) as grid:
-            headers = sheets.locate_key(sheets.dedupe_headers(sheets.detect_header(grid, ATTACHMENT_KEYS)))
+        with (
+            cached(read_workbooks(files)) as grid,
+            cached(sheets.locate_key(sheets.dedupe_headers(sheets.detect_header(grid, ATTACHMENT_KEYS)))) as headers,
+        ):
             messages = _row_messages(sheets.sheet_records(grid, headers, ATTACHMENT_KEYS))
             unusable = sheets.skipped_files(grid, headers, ATTACHMENT_KEYS, has_key=F.col("key_index") >= 0)
             writes = [lambda: topic.append(messages, label), lambda: skipped.append(unusable, label)]

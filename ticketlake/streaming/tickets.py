@@ -70,8 +70,10 @@ def ingest_workbooks(
     skipped, quarantine = tickets.companion("skipped_files"), tickets.companion("rejected_rows")
 
     def store(batch: DataFrame, label: str) -> None:
-        with cached(read_workbooks(batch)) as grid:
-            headers = sheets.detect_header(grid, FILE_ORDER, fixed_row=TEMPLATE_HEADER_ROW)
+        with (
+            cached(read_workbooks(batch)) as grid,
+            cached(sheets.detect_header(grid, FILE_ORDER, fixed_row=TEMPLATE_HEADER_ROW)) as headers,
+        ):
             has_key = _has_column(TICKET_KEY)
             rows = _closed_rows(sheets.rename_columns(grid, headers.where(has_key), FILE_ORDER, SHEET_HEADERS))
             writes = [
