@@ -39,7 +39,9 @@ def sheet(content):
     strings = [text_of(item) for item in re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.S)]
     formats = re.findall(r'numFmtId="(\d+)"', parts["xl/styles.xml"].split("<cellXfs")[1])
     rows = {}
-    for letters, number, marks, body in re.findall(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{target}"], re.S):
+    for letters, number, marks, body in re.findall(
+        r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{target}"], re.S
+    ):
         stored, style = re.sub("<[^>]*>", "", body), re.search(r's="(\d+)"', marks)
         if 't="s"' in marks:
             value = strings[int(stored)]
@@ -130,7 +132,10 @@ def tickets_after_folder(data_dir, run_time):
         header = sorted(rows.get(3, {}).items(), reverse=True)
         columns = {SHEET_HEADERS[cell]: column for column, cell in header if cell in SHEET_HEADERS}
         for index, row in sorted(rows.items()):
-            texts = {name: as_text(row.get(column, 0 if name == "gtr_respectee" else None)) for name, column in columns.items()}
+            texts = {
+                name: as_text(row.get(column, 0 if name == "gtr_respectee" else None))
+                for name, column in columns.items()
+            }
             if index > 3 and (texts.get("etat", "Clos") or "").strip() == "Clos":
                 versions.append(texts)
     return _tickets_after(data_dir, versions, run_time)

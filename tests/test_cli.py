@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.files import workbook
+from tests.files import mail, workbook
 from tests.support import assert_same_table, rows_of, run_sql
 from ticketlake.cli import CHECKS_FAILED, main
 from ticketlake.definitions import sql_definition
@@ -34,7 +34,7 @@ def test_from_mail_to_reports_and_exports(spark, run, tmp_path):
     commands = [
         "start-table --table ./tickets --source @tickets",
         "mail-to-messages --source @mails --archive ./archive --output ./topic --checkpoint ./c1",
-        "ingest-messages --source ./topic --format mailed --table ./tickets --quarantine ./bad --checkpoint ./c2"
+        "ingest-messages --source ./topic --format mailed --table ./tickets --checkpoint ./c2"
         " --run-time 2030-01-01T00:00",
         "compact --table ./tickets --cluster-by year_cloture client",
         "report-pack --source ./tickets --output ./pack --years 2025 --periods S2 --reports sla_compliance",
@@ -50,12 +50,14 @@ def test_from_mail_to_reports_and_exports(spark, run, tmp_path):
     assert len(list((tmp_path / "books").glob("*.xlsx"))) == named.select("client").distinct().count()
 
 
-def test_from_mail_through_the_drop_folder(spark, run, tmp_path):
-    assert run("mail-to-folder --source @mails --folder ./drop --checkpoint ./c1") == 0
-    (tmp_path / "drop" / "by hand.xlsx").write_bytes(workbook(["Titre"], [], [], ["N° ticket"], ["H1"]))
+def test_from_raw_mails_through_the_drop_folder(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in (9, 10):
+        sheet = workbook(["Titre"], [], [], ["N° ticket"], [f"from mail {number}"])
+        (tmp_path / "inbox" / f"{number}.eml").write_bytes(mail(("export.xlsx", sheet)).as_bytes())
+    assert run("mail-to-folder --source ./inbox --raw-mails --folder ./drop --checkpoint ./c1") == 0
     assert run("import-workbooks --folder ./drop --table ./tickets --checkpoint ./c2") == 0
-    numbers = rows_of(ticket_table(spark, tmp_path / "tickets").read(), "numero_ticket")
-    assert ("H1",) in numbers and len(numbers) > 1
+    assert rows_of(ticket_table(spark, tmp_path / "tickets").read(), "numero_ticket") == [("from mail 10",)]
 
 
 def test_edits_and_merges(spark, run, small_dir, tmp_path):
@@ -94,7 +96,9 @@ def test_database_jobs(spark, run, tmp_path):
     database = embedded_ticket_table(spark, tmp_path / "database")
     assert run(f"load-updates --source @ticket_updates --table {database.url}#tickets --quarantine ./q1") == 0
     loaded = database.read().count()
-    assert run(f"ingest-messages --source @ticket_messages --table {database.url}#tickets --quarantine ./q2 --checkpoint ./c") == 0
+    assert run(
+        f"ingest-messages --source @ticket_messages --table {database.url}#tickets --quarantine ./q2 --checkpoint ./c"
+    ) == 0
     assert run(f"extract-database --table {database.url}#tickets --output ./copy") == 0
     assert spark.read.parquet(str(tmp_path / "copy")).count() > loaded > 0
 
@@ -110,7 +114,9 @@ def test_failed_checks_set_the_exit_status(run, small_dir, tmp_path):
     assert run("refresh --source @mails --table ./tickets --lookups ./csv --lake ./lake") == CHECKS_FAILED
     for column, status in (("numero_ticket", 0), ("client", CHECKS_FAILED)):
         check = {"name": "filled", "table": "t", "kind": "not_null", "arguments": {"column": column}}
-        (tmp_path / "suite.json").write_text(json.dumps({"tables": {"t": f"{small_dir}/tickets.parquet"}, "checks": [check]}))
+        (tmp_path / "suite.json").write_text(
+            json.dumps({"tables": {"t": f"{small_dir}/tickets.parquet"}, "checks": [check]})
+        )
         assert run("check --suite ./suite.json") == status
 
 

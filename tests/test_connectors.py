@@ -27,7 +27,10 @@ def database(spark, tmp_path):
 
 
 def tables_in(database):
-    return [name for (name,) in rows_of(replace(database, name="sys.systables").read().where("tabletype = 'T'"), "tablename")]
+    return [
+        name
+        for (name,) in rows_of(replace(database, name="sys.systables").read().where("tabletype = 'T'"), "tablename")
+    ]
 
 
 def test_odd_values_survive_the_database_however_the_read_is_split(spark, database):
@@ -72,7 +75,7 @@ def test_a_batch_is_upserted_and_its_unfit_rows_quarantined(spark, database, tmp
 def test_a_failed_upsert_changes_nothing(spark, database):
     database.upsert(tickets_of(spark, {"client": "stored"}))
     with pytest.raises(Py4JJavaError, match="truncation"):
-        database.upsert(tickets_of(spark, {"client": "new"}, {"client": "x" * 600}))
+        database.upsert(tickets_of(spark, {"client": "new"}, {"client": "x" * 40_000}))
     assert rows_of(database.read(), "client") == [("stored",)]
     assert tables_in(database) == ["TICKETS"]
 
@@ -103,9 +106,22 @@ def test_lookup_types_and_quoting(spark, tmp_path):
     tables = refresh_lookups(spark, str(source), str(tmp_path / "tables"), overrides)
     assert rows_of(tables["types [1]"]) == [
         (1, Decimal("0.5"), None, False, "01234", "c:\\ ", None, "2024-02-28", -1, 8.0),
-        (1, Decimal("0.5"), date(2024, 2, 29), True, "01234", 'a, "b"\nc', None, "2024-02-30", 12345678901234567890, 7.0),
+        (
+            1,
+            Decimal("0.5"),
+            date(2024, 2, 29),
+            True,
+            "01234",
+            'a, "b"\nc',
+            None,
+            "2024-02-30",
+            12345678901234567890,
+            7.0,
+        ),
     ]
-    profile = rows_of(profile_lookups(spark, tables), "table_name", "position", "kind", "n_rows", "n_null", "n_distinct")
+    profile = rows_of(
+        profile_lookups(spark, tables), "table_name", "position", "kind", "n_rows", "n_null", "n_distinct"
+    )
     assert [row[2:] for row in profile] == [
         ("text", 0, 0, 0),
         ("integer", 2, 0, 1),

@@ -58,7 +58,10 @@ def test_header_spellings(spark):
 
 def test_the_last_colliding_payload_key_wins_even_with_null(spark):
     payloads = ['{"Client": "a", "ID ticket": 7, "CLIENT": null, "Autre": true}', "[1]"]
-    assert evaluate(spark, normalize_payload, payloads) == [{"numero_ticket": "7", "client": None, "autre": "true"}, None]
+    assert evaluate(spark, normalize_payload, payloads) == [
+        {"numero_ticket": "7", "client": None, "autre": "true"},
+        None,
+    ]
 
 
 def test_only_one_whole_json_object_is_an_object(spark):
@@ -70,7 +73,15 @@ def test_only_one_whole_json_object_is_an_object(spark):
 
 def test_json_numbers_are_read_as_written(spark):
     text = r'{"a": 240.50, "b":1e3, "c": 12345678.0, "d": -0, "e": ": 1.50, x", "f": "q\": 2.50}", "g": 0.0001 }'
-    expected = {"a": "240.50", "b": "1e3", "c": "12345678.0", "d": "-0", "e": ": 1.50, x", "f": 'q": 2.50}', "g": "0.0001"}
+    expected = {
+        "a": "240.50",
+        "b": "1e3",
+        "c": "12345678.0",
+        "d": "-0",
+        "e": ": 1.50, x",
+        "f": 'q": 2.50}',
+        "g": "0.0001",
+    }
     assert evaluate(spark, json_object, [text]) == [expected]
 
 
@@ -204,7 +215,9 @@ def test_surrogate_keys(spark):
 def test_safe_arithmetic(spark):
     top = 2**31 - 1
     rows = spark.createDataFrame([(1, None), (None, 2), (None, None), (top, top), (5, 0), (1, 2)], "a int, b int")
-    results = rows.select(numeric.safe_add(["a", "b"]), numeric.safe_subtract(["a", "b"]), numeric.safe_divide("a", "b"))
+    results = rows.select(
+        numeric.safe_add(["a", "b"]), numeric.safe_subtract(["a", "b"]), numeric.safe_divide("a", "b")
+    )
     expected = [(1, 1, None), (2, -2, None), (0, 0, None), (2 * top, 0, 1.0), (5, 5, None), (3, -1, 0.5)]
     assert [tuple(row) for row in results.collect()] == expected
 
@@ -245,4 +258,6 @@ def test_url_parts(spark):
         "android-app://app.example/?id=": ("app.example", "/app.example/", None),
         None: (None, None, None),
     }
-    assert_maps(spark, lambda url: F.struct(urls.url_host(url), urls.url_path(url), urls.url_parameter(url, "id")), expected)
+    assert_maps(
+        spark, lambda url: F.struct(urls.url_host(url), urls.url_path(url), urls.url_parameter(url, "id")), expected
+    )

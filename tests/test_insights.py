@@ -23,7 +23,11 @@ def test_repeats_chain_up_to_exactly_thirty_days(spark):
 
 def test_a_long_chain_of_alternating_relations_is_one_group(spark, many_partitions):
     chain = [
-        {"site_client": f"s{n // 2}", "famille_probleme": f"f{(n + 1) // 2}", "date_creation": START + timedelta(hours=n)}
+        {
+            "site_client": f"s{n // 2}",
+            "famille_probleme": f"f{(n + 1) // 2}",
+            "date_creation": START + timedelta(hours=n),
+        }
         for n in range(200)
     ]
     unlinked = [{"site_client": "", "date_creation": START}] * 2 + [{"site_client": "s0"}, {**chain[0], "client": "b"}]
@@ -40,8 +44,18 @@ def test_names_are_linked_only_through_real_lines(spark):
 
 
 def test_reopened_tickets(spark):
-    versions = [("T1", None), ("T1", "Ouvert"), ("T2", "Ouvert"), ("T2", "Clos"), ("N", "Clos"), ("N", "Gelé"), ("O", "Ouvert")]
-    rows = [{"arrival": n, "numero_ticket": key, "etat": state, "client": "fed"} for n, (key, state) in enumerate(versions)]
+    versions = [
+        ("T1", None),
+        ("T1", "Ouvert"),
+        ("T2", "Ouvert"),
+        ("T2", "Clos"),
+        ("N", "Clos"),
+        ("N", "Gelé"),
+        ("O", "Ouvert"),
+    ]
+    rows = [
+        {"arrival": n, "numero_ticket": key, "etat": state, "client": "fed"} for n, (key, state) in enumerate(versions)
+    ]
     tickets = tickets_of(spark, {}, {}, etat="Clos", client="stored")
     found = recurrence.reopened_tickets(tickets, table_of(spark, "ticket_updates", *rows))
     assert rows_of(found) == [("N", "fed", None, "Gelé", 5, 1), ("T1", "stored", None, "Ouvert", 1, 2)]
@@ -55,7 +69,9 @@ def test_outages_are_cut_at_month_ends_and_overlaps_count_once(spark):
         (datetime(2024, 5, 2), datetime(2024, 5, 1)),
     ]
     rows = [{"date_debut_ticket": start, "date_retablissement": end} for start, end in periods]
-    found = availability.site_monthly_downtime(tickets_of(spark, *rows, client="a", site_client="s", criticite="Bloquant"))
+    found = availability.site_monthly_downtime(
+        tickets_of(spark, *rows, client="a", site_client="s", criticite="Bloquant")
+    )
     assert rows_of(found, "month_start", "n_outages", "down_minutes", "availability") == [
         (date(2024, 1, 1), 1, 0.5, pytest.approx(1 - 0.5 / 44_640)),
         (date(2024, 2, 1), 2, 29 * 1440, 0.0),
@@ -120,14 +136,24 @@ def test_distinct_estimates_of_the_sample(spark, each_data_dir):
 
 
 def test_themes_are_the_symptoms_and_not_the_stock_wording(spark):
-    symptoms = {"voyant optique rouge": "Fibre", "câble arraché": "Fibre", "baie hors tension": "Énergie", "voix hachée": "Voix"}
+    symptoms = {
+        "voyant optique rouge": "Fibre",
+        "câble arraché": "Fibre",
+        "baie hors tension": "Énergie",
+        "voix hachée": "Voix",
+    }
     wordings = ["{}", "URGENT - {} depuis ce matin", "Appel du site : {} (alarme 12)", "{}, merci de rappeler"]
     rows = [
         {"description": wording.format(symptom.capitalize()), "famille_probleme": family}
         for symptom, family in symptoms.items()
         for wording in wordings * 3
     ]
-    odd = [{"description": "bla " * 5_000 + "VOIX HACHÉE"}, {"description": "merci de rappeler"}, {"description": ""}, {}]
+    odd = [
+        {"description": "bla " * 5_000 + "VOIX HACHÉE"},
+        {"description": "merci de rappeler"},
+        {"description": ""},
+        {},
+    ]
     found = themes.client_themes(tickets_of(spark, *rows, *odd, client="a"))
     assert rows_of(found, "position", "theme", "main_family", "n_tickets") == [
         (1, "voix hachée", "Voix", 13),
@@ -139,7 +165,9 @@ def test_themes_are_the_symptoms_and_not_the_stock_wording(spark):
 
 def test_sample_themes_cover_most_tickets_and_refine_the_families(spark, data_dir):
     tickets = read_table(spark, data_dir, "tickets")
-    themed = themes.ticket_themes(tickets).join(tickets, "numero_ticket").select("theme", "main_family", "famille_probleme")
+    themed = themes.ticket_themes(tickets).join(tickets, "numero_ticket").select(
+        "theme", "main_family", "famille_probleme"
+    )
     rows = themed.collect()
     assert len(rows) > 0.85 * tickets.count()
     assert 2 * len({row.famille_probleme for row in rows}) < len({row.theme for row in rows}) < 300

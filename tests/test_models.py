@@ -23,7 +23,9 @@ def test_restore_times_beat_the_median_on_held_out_tickets(spark, each_data_dir)
     scored = queries.restore_time_model(spark, each_data_dir).toPandas()
     assert (np.isfinite(scored.predicted_mn) & (scored.predicted_mn > 0)).all()
     past = read_table(spark, each_data_dir, "tickets").where("year(date_creation) < 2025")
-    median = past.where("duree_retablissement_mn BETWEEN 1 AND 43200").agg(F.median("duree_retablissement_mn")).first()[0]
+    median = past.where(
+        "duree_retablissement_mn BETWEEN 1 AND 43200"
+    ).agg(F.median("duree_retablissement_mn")).first()[0]
     error, baseline = (np.log(guess / scored.actual_mn).abs().mean() for guess in (scored.predicted_mn, median))
     assert error <= 0.9 * baseline
 
@@ -35,13 +37,19 @@ def test_most_held_out_families_are_suggested(spark, each_data_dir):
     assert (labelled.suggested_family == labelled.actual_family).mean() >= 0.6
 
 
-@pytest.mark.parametrize("query", [queries.overrun_risk_model, queries.restore_time_model, queries.problem_family_suggestion])
+@pytest.mark.parametrize(
+    "query", [queries.overrun_risk_model, queries.restore_time_model, queries.problem_family_suggestion]
+)
 def test_outcomes_of_new_tickets_do_not_leak(spark, data_root, tmp_path, query):
     tickets = read_table(spark, str(data_root / "sf0.001"), "tickets")
     outcomes = dict.fromkeys(DURATION_COLUMNS, 7) | {"famille_probleme": "altered", "niveau_resolution": "altered"}
-    altered = {name: F.when(F.year("date_creation") >= 2025, value).otherwise(F.col(name)) for name, value in outcomes.items()}
+    altered = {
+        name: F.when(F.year("date_creation") >= 2025, value).otherwise(F.col(name)) for name, value in outcomes.items()
+    }
     tickets.withColumns(altered).write.parquet(str(tmp_path / "tickets.parquet"))
-    before, after = ([row[1] for row in rows_of(query(spark, str(folder)))] for folder in (data_root / "sf0.001", tmp_path))
+    before, after = (
+        [row[1] for row in rows_of(query(spark, str(folder)))] for folder in (data_root / "sf0.001", tmp_path)
+    )
     assert after == pytest.approx(before)
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 import ticketlake
+from tests.hostile import write_hostile_copy
 from tests.support import assert_same_table, run_sql
 from ticketlake.definitions import sql_definition
 from ticketlake.plans.named import named_queries
@@ -13,8 +14,20 @@ QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if any(Path(ticketlake.__file__).parent.glob(f"*/sql/{name}.sql"))]
 
 
+@pytest.fixture(scope="module")
+def hostile_dir(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("hostile")
+    write_hostile_copy(data_dir, folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_sql_definition(spark, each_data_dir, name):
+def test_query_on_the_samples(spark, each_data_dir, name):
     expected = run_sql(sql_definition(name), each_data_dir)
     assert expected.num_rows > 0
     assert_same_table(QUERIES[name](spark, each_data_dir), expected)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_on_hot_keys_and_odd_values(spark, hostile_dir, many_partitions, name):
+    assert_same_table(QUERIES[name](spark, hostile_dir), run_sql(sql_definition(name), hostile_dir))

@@ -34,7 +34,9 @@ def test_positions_across_slices(skewed):
 
 
 @pytest.mark.parametrize("by", [["team"], []])
-@pytest.mark.parametrize(("operator", "window_function"), [(ordering.with_previous, F.lag), (ordering.with_next, F.lead)])
+@pytest.mark.parametrize(
+    ("operator", "window_function"), [(ordering.with_previous, F.lag), (ordering.with_next, F.lead)]
+)
 def test_neighbours_across_slices(skewed, by, operator, window_function):
     window = Window.partitionBy(*by).orderBy(F.asc_nulls_last("value"), "id")
     expected = skewed.withColumn("neighbour", window_function("id").over(window))
@@ -61,7 +63,9 @@ def test_a_page_of_a_table_that_is_known_to_be_short(spark, many_partitions):
 
 
 def test_deduplicate_keeps_null_groups_and_sorts_nulls_last(spark):
-    rows = spark.createDataFrame([(1, None, "a"), (1, 2, None), (None, 5, "c"), (None, 4, "d")], "k int, v int, t string")
+    rows = spark.createDataFrame(
+        [(1, None, "a"), (1, 2, None), (None, 5, "c"), (None, 4, "d")], "k int, v int, t string"
+    )
     assert rows_of(merge.deduplicate(rows, ["k"], ["v"])) == [(None, 4, "d"), (1, 2, None)]
     assert rows_of(merge.latest_per_key(rows, ["k"], ["v"])) == [(1, 2, None)]
     assert rows_of(merge.latest_per_key(rows, ["k"], ["v"], count_as="n")) == [(1, 2, None, 2)]
@@ -119,7 +123,9 @@ def test_periods_merge_within_and_across_days(spark):
         return [tuple(datetime(2024, 1, 1) + timedelta(hours=hour) for hour in pair) for pair in pairs]
 
     periods = hours((1, 50), (1, 2), (3, 4), (30, 31), (50, 51), (60, 61))
-    rows = spark.createDataFrame([("a", *period) for period in periods], "k string, start timestamp_ntz, end timestamp_ntz")
+    rows = spark.createDataFrame(
+        [("a", *period) for period in periods], "k string, start timestamp_ntz, end timestamp_ntz"
+    )
     long, short = hours((1, 51), (60, 61))
     assert rows_of(runs.merge_periods(rows, ["k"])) == [("a", *long, 5), ("a", *short, 1)]
 
@@ -139,13 +145,17 @@ def test_series_and_spines_leave_out_their_end(spark):
 
 
 def test_rows_off_the_grid_count_nowhere_but_keep_their_group(spark):
-    rows = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("a", 3, "x"), (None, 2, None)], "k string, m int, c string")
+    rows = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 1, "x"), ("a", 3, "x"), (None, 2, None)], "k string, m int, c string"
+    )
     filled = series.zero_filled_counts(rows, ["k"], {"m": [1, 2], "c": ["x"]})
     assert rows_of(filled) == [(None, 1, "x", 0), (None, 2, "x", 0), ("a", 1, "x", 2), ("a", 2, "x", 0)]
 
 
 def test_pivot(spark):
-    rows = spark.createDataFrame([("S", "d'or", 1), ("S", "a.b", 5), ("M", None, 7)], "size string, colour string, n int")
+    rows = spark.createDataFrame(
+        [("S", "d'or", 1), ("S", "a.b", 5), ("M", None, 7)], "size string, colour string, n int"
+    )
     wide = reshape.pivot(
         rows,
         ["size"],
@@ -185,5 +195,7 @@ def test_column_values(spark):
     rows = spark.createDataFrame([("g", 1), ("g", 2), (None, 3), ("a", 4), ("b", 9)], "field string, seen int")
     ranked = reshape.column_values(rows, "field", where="seen < 9")
     assert rows_of(ranked, "position", "field", "n") == [(1, "g", 2), (2, "a", 1), (3, None, 1)]
-    latest = reshape.column_values(rows, "field", [F.desc("last")], max_records=2, measures=[F.max("seen").alias("last")])
+    latest = reshape.column_values(
+        rows, "field", [F.desc("last")], max_records=2, measures=[F.max("seen").alias("last")]
+    )
     assert rows_of(latest, "position", "field") == [(1, "b"), (2, "a")]

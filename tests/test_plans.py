@@ -25,20 +25,28 @@ def plan(spark, data_dir, settings):
     return lambda name: plan_of(QUERIES[name](spark, data_dir))
 
 
-@pytest.mark.parametrize("name", ["stg_tickets", "fct_tickets", "sla_breaches", "check_row_rules", "ticket_field_unpivot"])
+@pytest.mark.parametrize(
+    "name", ["stg_tickets", "fct_tickets", "sla_breaches", "check_row_rules", "ticket_field_unpivot"]
+)
 def test_row_by_row_jobs_scan_once_and_do_not_shuffle(plan, name):
     assert plan(name).count("FileScan") == 1 and "Exchange" not in plan(name)
 
 
 def test_report_filters_and_columns_reach_the_scan(plan):
     scan = plan("sla_breaches").split("PushedFilters")[1]
-    for pushed in ("In(year_cloture, [2023,2024])", "criticite,Bloquant", "GreaterThan(duree_traitement_mn_oceane,240)"):
+    for pushed in (
+        "In(year_cloture, [2023,2024])",
+        "criticite,Bloquant",
+        "GreaterThan(duree_traitement_mn_oceane,240)",
+    ):
         assert pushed in scan
     read = plan("top_sites").split("ReadSchema: struct<")[1]
     assert re.findall(r"(\w+):", read) == ["date_cloture", "client", "site_client", "year_cloture"]
 
 
-@pytest.mark.parametrize("name", ["monthly_by_severity", "daily_open_backlog", "repeat_incidents", "site_monthly_downtime"])
+@pytest.mark.parametrize(
+    "name", ["monthly_by_severity", "daily_open_backlog", "repeat_incidents", "site_monthly_downtime"]
+)
 def test_grids_and_runs_need_one_scan_and_no_join(plan, name):
     assert plan(name).count("FileScan") == 1 and "Join" not in plan(name)
 
@@ -71,7 +79,9 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, settings, join):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
-    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "md5(string(id)) AS load")
+    rows = spark.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, nullif(id, 1)) AS key", "md5(string(id)) AS load"
+    )
     joined = join(rows, rows.groupBy("key").agg(F.count("*").alias("n")))
     joined.collect()
     assert "skew=true" in plan_of(joined)

@@ -44,13 +44,21 @@ def test_every_kind_of_check_in_one_suite(sample):
         ("not_null_proportion", {"column": "note", "at_least": 0.5}, 0),
         ("not_null_proportion", {"column": "note", "at_least": 0.5, "at_most": 0.9, "by": ["team"]}, 2),
         ("recency", {"column": "at", "count": 1, "datepart": "day", "as_of": NOON, "by": ["team"]}, 1),
-        ("recency", {"column": "at", "count": 1, "datepart": "day", "as_of": NOON, "by": ["team"], "ignore_time": True}, 0),
+        (
+            "recency",
+            {"column": "at", "count": 1, "datepart": "day", "as_of": NOON, "by": ["team"], "ignore_time": True},
+            0,
+        ),
         ("sequential_values", {"column": "id"}, 0),
         ("sequential_values", {"column": "n"}, 2),
         ("sequential_values", {"column": "n", "interval": 3, "by": ["team"]}, 1),
         ("exclusive_ranges", {"lower": "id", "upper": "n", "zero_length_range_allowed": True}, 3),
         ("relationships", {"column": "n", "to": "part", "field": "id"}, 1),
-        ("relationships", {"column": "n", "to": "part", "field": "id", "from_condition": "n < 5", "to_condition": "id != 2"}, 2),
+        (
+            "relationships",
+            {"column": "n", "to": "part", "field": "id", "from_condition": "n < 5", "to_condition": "id != 2"},
+            2,
+        ),
         ("equal_rowcount", {"to": "part"}, 3),
         ("equal_rowcount", {"to": "part", "by": ["team"]}, 1),
         ("equal_rowcount", {"to": "part", "by": ["team"], "missing_as_zero": True}, 3),
@@ -61,7 +69,9 @@ def test_every_kind_of_check_in_one_suite(sample):
         ("columns", {"expected": ["ID", "team", "n", "note", "extra"]}, 2),
     ]
     assert {kind for kind, _, _ in cases} == {*ROW_CHECKS, *TABLE_CHECKS}
-    checks = [Check(f"{index:02d} {kind}", "sample", kind, arguments) for index, (kind, arguments, _) in enumerate(cases)]
+    checks = [
+        Check(f"{index:02d} {kind}", "sample", kind, arguments) for index, (kind, arguments, _) in enumerate(cases)
+    ]
     results = run_checks({"sample": sample, "part": sample.where("id <= 3")}, checks)
     assert rows_of(results, "check_name", "failures") == [(check.name, case[2]) for check, case in zip(checks, cases)]
 
@@ -86,20 +96,24 @@ def test_an_empty_table_has_no_value_but_is_not_stale(sample):
 
 
 def test_row_checks_name_what_failed(sample):
-    assert rows_of(rows.check_not_null(sample.where("id = 5"), ["id", "n", "note"]), "column_name") == [("n",), ("note",)]
+    assert rows_of(
+        rows.check_not_null(sample.where("id = 5"), ["id", "n", "note"]), "column_name"
+    ) == [("n",), ("note",)]
     assert rows_of(rows.check_not_empty_string(sample, ["note"]), "id") == [(2,), (3,)]
-    assert rows_of(rows.check_accepted_range(sample, {"n": Range(2, 4)}), "bad_value", "side") == [(1, "low"), (5, "high")]
+    assert rows_of(
+        rows.check_accepted_range(sample, {"n": Range(2, 4)}), "bad_value", "side"
+    ) == [(1, "low"), (5, "high")]
 
 
 def test_hourly_sequences_pass_through_a_daylight_saving_gap(spark):
     times = spark.createDataFrame([(datetime(2024, 3, 31, hour),) for hour in (1, 2, 3, 5)], "at timestamp_ntz")
     found = sequences.check_sequential_values(times, "at", datepart="hour")
-    assert rows_of(found) == [(datetime(2024, 3, 31, 5), datetime(2024, 3, 31, 3))]
+    assert rows_of(found) == [(datetime(2024, 3, 31, 5), datetime(2024, 3, 31, 3), 1)]
 
 
 def test_every_repeat_of_a_hot_value_fails(spark, many_partitions):
     values = spark.range(600, numPartitions=4).selectExpr("greatest(id, 300) AS n")
-    assert rows_of(sequences.check_sequential_values(values, "n")) == [(300, 300)] * 300
+    assert rows_of(sequences.check_sequential_values(values, "n")) == [(300, 300, 300)]
 
 
 @pytest.mark.parametrize(("gaps", "failing"), [("allowed", [5]), ("not_allowed", [2, 5]), ("required", [1, 5])])

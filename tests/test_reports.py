@@ -105,7 +105,10 @@ def test_odd_requests(spark, tickets):
     logged = table_of(
         spark,
         "report_requests",
-        *[dict(zip(("selection_id", "client", "annees", "periodes"), (index, *row))) for index, row in enumerate(asked)],
+        *[
+            dict(zip(("selection_id", "client", "annees", "periodes"), (index, *row)))
+            for index, row in enumerate(asked)
+        ],
     )
     answers = rows_of(requests.answer_report_requests(logged, tickets), "selection_id", "status", "n_tickets")
     expected = [("ok", 3), ("ok", 0), ("bad_request", 0), ("bad_request", 0), ("bad_request", 0), ("no_data", 0)]

@@ -20,10 +20,9 @@ from ticketlake.schema import SLA_DURATION, TABLE_SCHEMAS
 from ticketlake.sources.messages import kafka_messages, message_folder, message_stream
 from ticketlake.sources.stored import ticket_table
 from ticketlake.sources.tables import read_table, stream_files, working_tickets
-from ticketlake.sources.workbooks import stream_folder
 from ticketlake.streaming import mailbox, monitoring, queries
 from ticketlake.streaming.decisions import follow_decisions
-from ticketlake.streaming.tickets import ingest_stream, ingest_workbooks
+from ticketlake.streaming.tickets import import_folder, ingest_stream, ingest_workbooks
 
 
 @pytest.fixture
@@ -50,7 +49,9 @@ def run_with_a_stop(job, table_name):
 
 def test_messages_in_any_order_and_with_a_stop(spark, data_dir, tmp_path, checkpoint):
     early, middle, late = thirds(data_dir, "ticket_messages", "message_offset")
-    source = message_stream(spark, deliver(tmp_path / "source", middle, late, early.slice(0, 0), early), files_per_batch=1)
+    source = message_stream(
+        spark, deliver(tmp_path / "source", middle, late, early.slice(0, 0), early), files_per_batch=1
+    )
     tickets = working_tickets(spark, data_dir)
     quarantine = tickets.companion("rejected")
     run_with_a_stop(lambda: ingest_stream(source, tickets, quarantine, checkpoint, STANDARD_RUN_TIME), "versions")
@@ -65,7 +66,9 @@ def test_messages_in_any_order_and_with_a_stop(spark, data_dir, tmp_path, checkp
 def test_a_reopened_or_unfit_version_does_not_displace_a_good_one(spark, tmp_path, checkpoint):
     sent = [
         payload("A", Client="old", Service="Voix"),
-        payload("A", " Clos ", Client="😀" * 255, **{"Durée de traitement (mn) OCEANE": 240.6, "GTR respectée ?": "Oui"}),
+        payload(
+            "A", " Clos ", Client="😀" * 255, **{"Durée de traitement (mn) OCEANE": 240.6, "GTR respectée ?": "Oui"}
+        ),
         payload("A", "En cours", Client="reopened"),
         payload("A", Client="x" * 256),
         payload(None),
@@ -87,7 +90,9 @@ def test_a_reopened_or_unfit_version_does_not_displace_a_good_one(spark, tmp_pat
 
 def test_kafka_records_are_ordered_by_time_before_offset(spark):
     records = [(b"later", 0, 1, datetime(2025, 1, 2)), (b"earlier", 1, 9, datetime(2025, 1, 1))]
-    source = kafka_messages(spark.createDataFrame(records, "value binary, partition int, offset long, timestamp timestamp"))
+    source = kafka_messages(
+        spark.createDataFrame(records, "value binary, partition int, offset long, timestamp timestamp")
+    )
     assert [row.payload for row in source.messages.orderBy(*source.order).collect()] == ["earlier", "later"]
 
 
@@ -116,7 +121,11 @@ def test_odd_sheets_in_a_mail(spark, arrive, tmp_path, checkpoint):
         [0, "unnamed", "a numeric zero is no ticket"],
         ["0", "unnamed", 1.5, "hidden", True, "overridden"],
     )
-    unusable = [("bad.xls", b"junk"), ("plain.xlsx", workbook(["État"], [1])), ("keyless.xlsx", workbook(["Etat"], [1]))]
+    unusable = [
+        ("bad.xls", b"junk"),
+        ("plain.xlsx", workbook(["État"], [1])),
+        ("keyless.xlsx", workbook(["Etat"], [1])),
+    ]
     content = mail(("rows.xlsx", rows), *unusable).as_bytes()
     mails = table_of(spark, "mails", {"mail_id": 1, "received_at": datetime(2025, 7, 1), "content": content})
     archive, topic = archive_table(spark, tmp_path / "archive"), message_folder(spark, tmp_path / "topic")
@@ -182,16 +191,16 @@ def test_importing_a_real_folder(spark, tmp_path, checkpoint):
         (folder / name).write_bytes(content)
         os.utime(folder / name, (1_700_000_000 + age,) * 2)
     tickets = ticket_table(spark, tmp_path / "tickets")
-    ingest_workbooks(stream_folder(spark, str(folder)), tickets, checkpoint)
+    import_folder(str(folder), tickets, checkpoint)
 
     shown = "numero_ticket", "client", "gtr_respectee"
     assert rows_of(tickets.read(), *shown) == [("1", "first", 0), ("3", "stateless", None)]
     assert rows_of(tickets.companion("rejected_rows").read(), "file_name", "reason") == [("é 100% new.xlsx", "no_key")]
-    skipped = rows_of(tickets.companion("skipped_files").read(), "file_name", "reason")
+    skipped = rows_of(tickets.companion("imported_files").read().where("reason IS NOT NULL"), "file_name", "reason")
     assert skipped == [("junk.xlsx", "unreadable"), ("keyless.xlsx", "no_key_column")]
 
     tickets.upsert(tickets.read().withColumn("client", F.lit("corrected")))
-    ingest_workbooks(stream_folder(spark, str(folder)), tickets, str(tmp_path / "fresh-checkpoint"))
+    import_folder(str(folder), tickets, str(tmp_path / "fresh-checkpoint"))
     assert rows_of(tickets.read(), *shown) == [("1", "corrected", 0), ("3", "corrected", None)]
 
 
@@ -202,10 +211,21 @@ def test_a_file_with_an_old_modification_time_is_still_imported(spark, tmp_path,
         path = folder / f"{number}.xlsx"
         path.write_bytes(workbook(["Titre"], [], [], ["N° ticket"], [number]))
         os.utime(path, (modified, modified))
-        ingest_workbooks(stream_folder(spark, str(folder)), tickets, checkpoint)
+        import_folder(str(folder), tickets, checkpoint)
     assert rows_of(tickets.read(), "numero_ticket") == [("ancient",), ("recent",)]
 
 
+def test_a_file_that_is_replaced_under_its_name_is_imported_again_once(spark, tmp_path, checkpoint):
+    path, tickets = tmp_path / "drop" / "export.xlsx", ticket_table(spark, tmp_path / "tickets")
+    path.parent.mkdir()
+    for modified, client in ((1_700_000_000, "first"), (1_700_000_001, "second"), (1_700_000_001, "second")):
+        path.write_bytes(workbook(["Titre"], [], [], ["N° ticket", "Client"], ["T1", client]))
+        os.utime(path, (modified, modified))
+        import_folder(str(path.parent), tickets, checkpoint)
+        assert rows_of(tickets.read(), "client") == [(client,)]
+    assert tickets.companion("imported_files").read().count() == 2
+
+
 def test_sla_counts_with_late_updates_and_a_stop(spark, data_dir, arrive, tmp_path, checkpoint):
     early, middle, late = thirds(data_dir, "ticket_updates", "arrival")
     updates, tickets = arrive("ticket_updates", middle, late, early), read_table(spark, data_dir, "tickets")
@@ -244,7 +264,11 @@ def test_a_late_rejection_takes_a_renumbering_back(spark, arrive, tmp_path, chec
     queue = table_of(spark, "edit_queue", {"id": 1, "status": "PENDING", **images})
     corrected = ticket_table(spark, tmp_path / "corrected")
     corrected.replace(originals)
-    for decision_id, verdict, expected in ((5, "approve", ("T9", "b")), (6, "reject", ("T9", "b")), (4, "reject", ("T1", "a"))):
+    for decision_id, verdict, expected in (
+        (5, "approve", ("T9", "b")),
+        (6, "reject", ("T9", "b")),
+        (4, "reject", ("T1", "a")),
+    ):
         decision = table_of(spark, "edit_decisions", {"decision_id": decision_id, "edit_id": 1, "verdict": verdict})
         follow_decisions(arrive("edit_decisions", decision.toArrow()), queue, originals, corrected, checkpoint)
         assert rows_of(corrected.read(), "numero_ticket", "client") == [expected]

@@ -46,7 +46,9 @@ def test_unique_keys_keep_the_greatest_ticket_number(spark):
 
 
 def test_a_refreshed_fact_equals_a_rebuilt_one(spark, data_dir, tmp_path):
-    fact, updates = build.warehouse_table(spark, str(tmp_path), build.FACT), read_table(spark, data_dir, "ticket_updates")
+    fact, updates = build.warehouse_table(spark, str(tmp_path), build.FACT), read_table(
+        spark, data_dir, "ticket_updates"
+    )
     fact.replace(models.fct_tickets(models.stg_tickets(read_table(spark, data_dir, "tickets"))))
     assert not build.refresh_fact(updates, fact).isEmpty()
     assert build.refresh_fact(updates, fact).isEmpty()
@@ -58,7 +60,9 @@ def test_a_refresh_stops_at_a_broken_stage_and_then_resumes(spark, data_dir, tmp
     tickets, lake, csv_folder = working_tickets(spark, data_dir), tmp_path / "lake", tmp_path / "csv"
 
     def refresh():
-        return run_refresh(stream_table(spark, data_dir, "mails"), tickets, str(csv_folder), str(lake), STANDARD_RUN_TIME)
+        return run_refresh(
+            stream_table(spark, data_dir, "mails"), tickets, str(csv_folder), str(lake), STANDARD_RUN_TIME
+        )
 
     with pytest.raises(FileNotFoundError, match="stopped at its lookups stage"):
         refresh()

@@ -113,12 +113,16 @@ def test_which_parts_count_as_attachments(spark):
         (2, 1, "clôture.xlsx", b"3"),
         (3, 1, "brut é.xlsx", b"3"),
     ]
-    assert rows_of(mail_attachments(mails.where("mail_id = 0"), [".xlsx"], any_case=False)) == [(0, 1, "last.xlsx", b"")]
+    assert rows_of(
+        mail_attachments(mails.where("mail_id = 0"), [".xlsx"], any_case=False)
+    ) == [(0, 1, "last.xlsx", b"")]
 
 
 def test_the_archive_keeps_files_that_share_a_key(spark, tmp_path):
     content = mail(("a.xlsx", b"one"), ("a.xlsx", b"two")).as_bytes()
-    mails = table_of(spark, "mails", {"mail_id": 1, "received_at": datetime(2025, 7, 2, 3, 4, 5, 6), "content": content})
+    mails = table_of(
+        spark, "mails", {"mail_id": 1, "received_at": datetime(2025, 7, 2, 3, 4, 5, 6), "content": content}
+    )
     originals = archive.archive_table(spark, tmp_path)
     archive.archive_files(mail_attachments(mails), originals)
     assert rows_of(archive.retrieve(originals, "20250702_030405_a.xlsx"), "content") == [(b"one",), (b"two",)]
@@ -174,6 +178,8 @@ def test_clients_with_like_names_get_their_own_workbooks(spark, tmp_path):
     tickets = tickets_of(spark, *[{"client": name} for name in ("A/B", "a/b", "A B", "", "..")], year_cloture=2024)
     export_client_workbooks(tickets, Scope(), str(tmp_path))
     assert len({path.name.lower() for path in tmp_path.glob("*.xlsx")}) == 5
+    with pytest.raises(FileExistsError):
+        export_client_workbooks(tickets, Scope(), str(tmp_path))
     with pytest.raises(EmptySelectionError):
         export_client_workbooks(tickets, Scope(years=[1999]), str(tmp_path))
 

@@ -26,11 +26,11 @@ from ticketlake.schema import TABLE_SCHEMAS, TICKET_KEY
 from ticketlake.session import build_session
 from ticketlake.sources import lookups, messages
 from ticketlake.sources.database import DatabaseTable
+from ticketlake.sources.mail import stream_mail_folder
 from ticketlake.sources.stored import StoredTable, queue_table, ticket_table
 from ticketlake.sources.tables import stream_files
-from ticketlake.sources.workbooks import stream_folder
 from ticketlake.streaming import decisions, mailbox, monitoring
-from ticketlake.streaming.tickets import ingest_stream, ingest_workbooks
+from ticketlake.streaming.tickets import import_folder, ingest_stream
 from ticketlake.warehouse import build
 
 CHECKS_FAILED = 3
@@ -41,6 +41,7 @@ Job = Callable[[SparkSession, argparse.Namespace], bool | None]
 TICKETS = "tickets: Parquet data or a stored table"
 STORED_TICKETS = "folder of the stored ticket table"
 TICKET_TARGET = f"{STORED_TICKETS}, or jdbc:<url>#<table>"
+SNAPSHOT = "Parquet snapshot of the tickets that the stream starts from"
 CHECKPOINT = "folder in which the stream keeps its progress"
 MAILS = "Parquet files of mail_id, received_at and content"
 UPDATES = "Parquet files of typed ticket versions with their arrival"
@@ -58,6 +59,8 @@ OPTIONS = {
     "unique_keys": {"action": "store_true", "help": "keep one row per key in every dimension"},
     "column_types": {"type": json.loads, "default": {}, "help": 'type overrides, such as {"code": "string"}'},
     "login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
+    "quarantine": {"help": "folder of the table of rejected rows (default: inside the stored ticket table)"},
+    "raw_mails": {"action": "store_true", "help": "the source is a folder of raw mails named like 42.eml"},
     "keys": {"nargs": "*", "default": [TICKET_KEY], "help": "the table's key columns; none for a log"},
     "cluster_by": {"nargs": "+", "default": (), "help": "columns that reads filter on"},
     "save_to": {"help": "new folder to write the result to as Parquet (default: print its first rows)"},
@@ -108,6 +111,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @command(
     *STREAM_OPTIONS,
+    "raw_mails",
     source=MAILS,
     archive="folder of the archive",
     output="message folder, or kafka://host:port/topic",
@@ -116,13 +120,13 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def mail_to_messages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive mailed spreadsheets and publish their rows as messages."""
     archive, topic = archive_table(spark, args.archive), messages.message_sink(spark, args.output)
-    mailbox.publish_mailed_sheets(_stream(spark, args, "mails"), archive, topic, args.checkpoint, args.every)
+    mailbox.publish_mailed_sheets(_mails(spark, args), archive, topic, args.checkpoint, args.every)
 
 
-@command(*STREAM_OPTIONS, source=MAILS, folder="the drop folder", checkpoint=CHECKPOINT)
+@command(*STREAM_OPTIONS, "raw_mails", source=MAILS, folder="the drop folder", checkpoint=CHECKPOINT)
 def mail_to_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the newest mailed workbook of each name in the drop folder."""
-    mailbox.fill_drop_folder(_stream(spark, args, "mails"), args.folder, args.checkpoint, args.every)
+    mailbox.fill_drop_folder(_mails(spark, args), args.folder, args.checkpoint, args.every)
 
 
 @command(
@@ -130,29 +134,29 @@ def mail_to_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     "run_time",
     "format",
     "login",
+    "quarantine",
     source="message files, or kafka://host:port/topic",
     table=TICKET_TARGET,
-    quarantine="folder of the table of rejected messages",
     checkpoint=CHECKPOINT,
 )
 def ingest_messages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the closed tickets on the message topic."""
     source = messages.message_stream(spark, args.source, args.format, args.files_per_batch)
-    quarantine = StoredTable(spark, args.quarantine)
+    quarantine = StoredTable(spark, _quarantine_path(args, "rejected_messages"))
     ingest_stream(source, _target(spark, args), quarantine, args.checkpoint, args.run_time, args.every)
 
 
 @command(*STREAM_OPTIONS, "run_time", folder="the drop folder", table=STORED_TICKETS, checkpoint=CHECKPOINT)
 def import_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace tickets by the closed rows of the workbooks in the drop folder."""
-    files = stream_folder(spark, args.folder, args.files_per_batch)
-    ingest_workbooks(files, ticket_table(spark, args.table), args.checkpoint, args.run_time, args.every)
+    tickets = ticket_table(spark, args.table)
+    import_folder(args.folder, tickets, args.checkpoint, args.run_time, args.every, args.files_per_batch)
 
 
-@command("login", source=UPDATES, table=TICKET_TARGET, quarantine="folder of the table of rejected versions")
+@command("login", "quarantine", source=UPDATES, table=TICKET_TARGET)
 def load_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a batch of closed ticket versions, all or nothing."""
-    quarantine = StoredTable(spark, args.quarantine, ["arrival"])
+    quarantine = StoredTable(spark, _quarantine_path(args, "rejected_updates"), ["arrival"])
     batches.load_closed_tickets(spark.read.parquet(args.source), _target(spark, args), quarantine)
 
 
@@ -175,7 +179,7 @@ def report_pack(spark: SparkSession, args: argparse.Namespace) -> None:
     write_report_pack(_tickets(spark, args.source), _scope(args), args.output, args.reports)
 
 
-@command("years", "clients", "periods", source=TICKETS, output="folder for the workbooks")
+@command("years", "clients", "periods", source=TICKETS, output="new folder for the workbooks")
 def export_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a selection as workbooks, separately for each client."""
     exports.export_client_workbooks(_tickets(spark, args.source), _scope(args), args.output).show(truncate=False)
@@ -205,7 +209,7 @@ def review_edits(spark: SparkSession, args: argparse.Namespace) -> None:
     *STREAM_OPTIONS,
     source="Parquet files of decisions",
     queue="Parquet snapshot of the edit queue",
-    snapshot="Parquet snapshot of the tickets",
+    snapshot=SNAPSHOT,
     output="folder of the corrected ticket table",
     checkpoint=CHECKPOINT,
 )
@@ -219,18 +223,18 @@ def follow_decisions(spark: SparkSession, args: argparse.Namespace) -> None:
     decisions.follow_decisions(stream, *snapshots, corrected, args.checkpoint, args.every)
 
 
-@command(*STREAM_OPTIONS, source=UPDATES, snapshot=TICKETS, output="folder of the counts", checkpoint=CHECKPOINT)
+@command(*STREAM_OPTIONS, source=UPDATES, snapshot=SNAPSHOT, output="folder of the counts", checkpoint=CHECKPOINT)
 def sla_counts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep monthly ticket and breach counts current."""
     updates, counts = _stream(spark, args, "ticket_updates"), monitoring.sla_count_table(spark, args.output)
-    monitoring.maintain_sla_counts(updates, _tickets(spark, args.snapshot), counts, args.checkpoint, args.every)
+    monitoring.maintain_sla_counts(updates, spark.read.parquet(args.snapshot), counts, args.checkpoint, args.every)
 
 
-@command(*STREAM_OPTIONS, source=UPDATES, snapshot=TICKETS, output="folder of the alerts", checkpoint=CHECKPOINT)
+@command(*STREAM_OPTIONS, source=UPDATES, snapshot=SNAPSHOT, output="folder of the alerts", checkpoint=CHECKPOINT)
 def breach_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise and clear breach alerts."""
     updates, alerts = _stream(spark, args, "ticket_updates"), monitoring.alert_table(spark, args.output)
-    monitoring.raise_breach_alerts(updates, _tickets(spark, args.snapshot), alerts, args.checkpoint, args.every)
+    monitoring.raise_breach_alerts(updates, spark.read.parquet(args.snapshot), alerts, args.checkpoint, args.every)
 
 
 @command(
@@ -269,6 +273,7 @@ def refresh_fact(spark: SparkSession, args: argparse.Namespace) -> None:
 @command(
     "run_time",
     "files_per_batch",
+    "raw_mails",
     source=MAILS,
     table=STORED_TICKETS,
     lookups="folder of CSV files",
@@ -276,7 +281,7 @@ def refresh_fact(spark: SparkSession, args: argparse.Namespace) -> None:
 )
 def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the whole chain, from new mail to a checked warehouse."""
-    mails, tickets = _stream(spark, args, "mails"), ticket_table(spark, args.table)
+    mails, tickets = _mails(spark, args), ticket_table(spark, args.table)
     return run_refresh(mails, tickets, args.lookups, args.lake, args.run_time).checks_passed
 
 
@@ -309,6 +314,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFr
     return stream_files(spark, args.source, TABLE_SCHEMAS[table], files_per_batch=args.files_per_batch)
 
 
+def _mails(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.raw_mails:
+        return stream_mail_folder(spark, args.source, args.files_per_batch)
+    return _stream(spark, args, "mails")
+
+
+def _quarantine_path(args: argparse.Namespace, name: str) -> str:
+    if not args.quarantine and args.table.startswith("jdbc:"):
+        PARSER.error("a database table needs a --quarantine folder")
+    return args.quarantine or f"{args.table}/{name}"
+
+
 def _tickets(spark: SparkSession, path: str) -> DataFrame:
     stored = ticket_table(spark, path)
     return stored.read() if stored.exists() else spark.read.parquet(path)

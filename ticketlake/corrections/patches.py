@@ -55,7 +55,9 @@ def merge_patches(edits: DataFrame, id_column: str) -> DataFrame:
     """One patch per ticket, in which the edit with the highest id decides each cell."""
     cells = edits.select(TICKET_KEY, id_column, F.explode("patch").alias("field", "value"))
     decided = cells.groupBy(TICKET_KEY, "field").agg(F.max_by("value", id_column).alias("value"))
-    return decided.groupBy(TICKET_KEY).agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("patch"))
+    # However many edits a ticket has, at most one entry per column is left to collect.
+    patch = F.map_from_entries(F.collect_list(F.struct("field", "value")))
+    return decided.groupBy(TICKET_KEY).agg(patch.alias("patch"))
 
 
 def patched(rows: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:

@@ -20,6 +20,7 @@ from ticketlake.operators.merge import upserted_rows
 from ticketlake.operators.ordering import with_position
 from ticketlake.schema import TICKET_KEY
 from ticketlake.session import in_parallel
+from ticketlake.sources.folders import Location
 from ticketlake.sources.stored import StoredTable
 
 ADMIN_ROLE = "admin"
@@ -49,9 +50,10 @@ def route_requests(requests: DataFrame, tickets: DataFrame) -> DataFrame:
 
 def first_verdicts(decisions: DataFrame) -> DataFrame:
     """Each edit's ``first_approval`` and ``first_rejection``. Nothing else about its decisions matters."""
-    approval, rejection = (F.when(F.col("verdict") == verdict, F.col("decision_id")) for verdict in ("approve", "reject"))
+    verdict, decision_id = F.col("verdict"), F.col("decision_id")
     return decisions.groupBy("edit_id").agg(
-        F.min(approval).alias("first_approval"), F.min(rejection).alias("first_rejection")
+        F.min(F.when(verdict == "approve", decision_id)).alias("first_approval"),
+        F.min(F.when(verdict == "reject", decision_id)).alias("first_rejection"),
     )
 
 
@@ -132,7 +134,8 @@ def submit_edits(requests: DataFrame, tickets: StoredTable, queue: StoredTable)
         is_queued = F.col("outcome") == "queued"
         images = fresh.select("request_id", F.struct("utilisateur", "old_row", "new_row").alias("edit"))
         routed = route_requests(fresh, tickets.read()).join(images, "request_id")
-        numbered = with_position(routed.withColumn("edit", F.when(is_queued, F.col("edit"))), [~is_queued, "request_id"])
+        slim = routed.withColumn("edit", F.when(is_queued, F.col("edit")))
+        numbered = with_position(slim, [is_queued.desc(), "request_id"])
         last_id = queue.read().agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         return numbered.withColumn("edit", F.col("edit").withField("id", last_id + F.col("position"))).drop("position")
 
@@ -185,10 +188,18 @@ def _journaled(
     carry_out: Callable[[DataFrame, str], None],
 ) -> DataFrame:
     """Complete the journal's last entry, then decide on and carry out the items that it does not hold yet."""
-    if earlier := journal.labels():
-        carry_out(journal.read_batch(earlier[-1]), earlier[-1])
-        items = items.join(journal.read().select(id_column), id_column, "left_anti")
-    label = uuid.uuid4().hex
-    journal.append(decide(items), label)
-    carry_out(journal.read_batch(label), label)
+    notes = Location(journal.spark, journal.path)
+
+    def complete(label: str) -> None:
+        if not notes.holds(f"_completed-{label}"):
+            carry_out(journal.read_batch(label), label)
+            notes.write_note(f"_completed-{label}", "")
+
+    if journal.exists():
+        for last_label in journal.labels()[-1:]:
+            complete(last_label)
+        items = attach(items, journal.read().select(id_column), [id_column], "left_anti")
+    new_label = uuid.uuid4().hex
+    journal.append(decide(items), new_label)
+    complete(new_label)
     return journal.read()

@@ -128,6 +128,12 @@ def timestamp_literal(moment: datetime | None) -> Column:
     return F.localtimestamp() if moment is None else F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """An instant as the ``timestamp_ntz`` that a UTC clock showed, which never runs backwards."""
+    since_epoch = F.unix_micros(as_column(instant)) * F.expr("INTERVAL 1 MICROSECOND")
+    return timestamp_literal(datetime(1970, 1, 1)) + since_epoch
+
+
 def interval(count: int, datepart: str) -> Column:
     """``count`` seconds, minutes, hours, days, weeks, months, quarters or years, to add to a time."""
     if datepart in MONTHS_IN:

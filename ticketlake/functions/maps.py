@@ -36,7 +36,8 @@ def values_at(fields: Column, keys: Sequence[str]) -> Column:
 
     Looking up dozens of keys one by one would generate a method too long for the JVM to compile.
     """
-    return let(fields, lambda bound: F.when(bound.isNotNull(), F.transform(literal_array(keys), lambda key: bound[key])))
+    wanted = literal_array(keys)
+    return let(fields, lambda bound: F.when(bound.isNotNull(), F.transform(wanted, lambda key: bound[key])))
 
 
 def json_entries(text: ColumnOrName) -> Column:

@@ -27,11 +27,12 @@ def reopened_tickets(tickets: DataFrame, updates: DataFrame, rules: Rules = DEFA
     ``client`` and ``date_cloture`` are those of the last closed version, and ``n_open_versions`` counts
     the versions since. A ticket's stored row, if it has one, comes before all its updates.
     """
-    open_versions = updates.where(~is_closed(rules) & F.col(TICKET_KEY).isNotNull()).select(TICKET_KEY, "etat", "arrival")
+    open_versions = updates.where(~is_closed(rules)).select(TICKET_KEY, "etat", "arrival")
     versions = matching(tickets, open_versions, [TICKET_KEY]).unionByName(updates, allowMissingColumns=True)
     closings = versions.where(is_closed(rules)).selectExpr(TICKET_KEY, "client", "date_cloture", "arrival AS closed_at")
-    since_closing = attach(open_versions, latest_per_key(closings, [TICKET_KEY], ["closed_at"]), [TICKET_KEY], "inner")
-    return since_closing.where("closed_at IS NULL OR arrival > closed_at").groupBy(TICKET_KEY, "client", "date_cloture").agg(
+    paired = attach(open_versions, latest_per_key(closings, [TICKET_KEY], ["closed_at"]), [TICKET_KEY], "inner")
+    since_closing = paired.where("closed_at IS NULL OR arrival > closed_at")
+    return since_closing.groupBy(TICKET_KEY, "client", "date_cloture").agg(
         F.max_by("etat", "arrival").alias("latest_etat"),
         F.max("arrival").alias("latest_arrival"),
         F.count("*").alias("n_open_versions"),

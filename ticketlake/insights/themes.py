@@ -47,8 +47,11 @@ def client_themes(tickets: DataFrame, k: int = 10, min_tickets: int = MIN_THEME_
 
 def _clauses(text: Column) -> Column:
     """The distinct clauses of a text as lower-case words, without the numbers that vary between alarms."""
-    pieces = F.split(F.lower(text), _CLAUSE_BREAK)
-    return F.array_distinct(F.transform(pieces, lambda piece: F.array_join(F.regexp_extract_all(piece, F.lit(_WORD), 0), " ")))
+
+    def words_of(piece: Column) -> Column:
+        return F.array_join(F.regexp_extract_all(piece, F.lit(_WORD), 0), " ")
+
+    return F.array_distinct(F.transform(F.split(F.lower(text), _CLAUSE_BREAK), words_of))
 
 
 def _clause_id() -> Column:
@@ -79,7 +82,7 @@ def _themes(phrases: DataFrame, tickets: DataFrame, min_tickets: int) -> DataFra
     has_family = F.col("famille_probleme") != ""
     labelled = tickets.where(has_family)
     families = labelled.groupBy("famille_probleme").agg(F.count("*").alias("family_size"))
-    priors = families.select("famille_probleme", (F.col("family_size") / labelled.agg(F.count("*")).scalar()).alias("prior"))
+    priors = families.withColumn("prior", F.col("family_size") / labelled.agg(F.count("*")).scalar())
     uses = phrases.where(has_family).groupBy("phrase", "n_words", "famille_probleme").agg(F.sum("count").alias("n"))
     n, total = F.col("n"), F.sum("n")
     scored = attach(uses, priors, ["famille_probleme"]).groupBy("phrase", "n_words").agg(

@@ -22,7 +22,16 @@ from ticketlake.rules import DEFAULT_RULES, Rules
 from ticketlake.schema import SLA_DURATION, TICKET_KEY
 
 # What is known of a ticket at its opening, apart from the time.
-OPENING_COLUMNS = ("criticite", "engagement", "acces_last_mile", "service", "type_produit", "type_ticket", "categ", "rsp")
+OPENING_COLUMNS = (
+    "criticite",
+    "engagement",
+    "acces_last_mile",
+    "service",
+    "type_produit",
+    "type_ticket",
+    "categ",
+    "rsp",
+)
 FEATURES = (*OPENING_COLUMNS, "shift")
 OFFICE_HOURS = (8, 18)
 HASHED_FEATURES = 1 << 14
@@ -55,7 +64,8 @@ def predict_overrun(model: PipelineModel | None, tickets: DataFrame, rules: Rule
 def fit_restore_model(history: DataFrame) -> PipelineModel | None:
     """A linear model of the logarithm of the restore time, whose long tail would swamp a plain fit."""
     labelled = _with_features(history).where(_restore_minutes().isNotNull())
-    examples = labelled.groupBy(*FEATURES).agg(F.avg(F.log(_restore_minutes())).alias("label"), F.count("*").alias("count"))
+    mean_log = F.avg(F.log(_restore_minutes()))
+    examples = labelled.groupBy(*FEATURES).agg(mean_log.alias("label"), F.count("*").alias("count"))
     return _fit(LinearRegression(solver="l-bfgs", weightCol="count", regParam=0.01, maxIter=20, tol=1e-4), examples)
 
 

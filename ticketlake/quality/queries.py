@@ -146,9 +146,8 @@ def check_orphan_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_equal_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's yearly tickets as reports count them, by stored year, against the warehouse's dates."""
     tickets = read_table(spark, data_dir, "tickets")
-    stored, dated = (
-        tickets.select("client", year.alias("year")).dropna() for year in (F.col("year_cloture"), F.year("date_cloture"))
-    )
+    stored = tickets.select("client", F.col("year_cloture").alias("year")).dropna()
+    dated = tickets.select("client", F.year("date_cloture").alias("year")).dropna()
     return tables.check_equal_rowcount(stored, dated, by=["client", "year"])
 
 

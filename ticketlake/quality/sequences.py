@@ -19,14 +19,16 @@ def check_sequential_values(
 ) -> DataFrame:
     """Values that are not the ``previous_value`` plus ``interval``, a number or a number of dateparts.
 
-    A group's first value passes, a repeated value fails, and nulls are ignored.
+    A group's first value passes and nulls are ignored. The repeats of a value fail, as they follow that
+    same value; they are listed once, with ``n_rows`` counting them.
     """
-    step = F.lit(interval) if datepart is None else dates.interval(interval, datepart)
-    values = rows.select(*map(quoted, by), quoted(column)).where(as_column(column).isNotNull())
-    # Equal values are interchangeable; numbering them lets a long run of them spread over several tasks.
-    numbered = values.withColumn("_copy", F.monotonically_increasing_id())
-    paired = with_previous(numbered, by, [column, "_copy"], previous_value=column).drop("_copy")
-    return paired.where(as_column(column) != F.col("previous_value") + step)
+    value, step = as_column(column), F.lit(interval) if datepart is None else dates.interval(interval, datepart)
+    counts = rows.where(value.isNotNull()).groupBy(*map(quoted, by), value).agg(F.count("*").alias("_n"))
+    first = F.struct(F.col("_previous"), (value != F.col("_previous") + step).cast("bigint"))
+    repeats = F.struct(value.alias("_previous"), F.col("_n") - 1)
+    findings = F.inline(F.array(first, repeats)).alias("previous_value", "n_rows")
+    paired = with_previous(counts, by, [column], _previous=column)
+    return paired.select(*map(quoted, by), value, findings).where("n_rows > 0")
 
 
 def check_exclusive_ranges(

@@ -77,7 +77,7 @@ TABLE_CHECKS: dict[str, Callable[..., DataFrame]] = {
     "not_constant": _counting(groups.check_not_constant),
     "not_null_proportion": _counting(_proportion),
     "recency": _counting(_recency),
-    "sequential_values": _counting(sequences.check_sequential_values),
+    "sequential_values": _counting(sequences.check_sequential_values, "sum(n_rows)"),
     "exclusive_ranges": _counting(sequences.check_exclusive_ranges),
     "relationships": _counting(_orphans, "sum(_rows)"),
     "equal_rowcount": _counting(tables.check_equal_rowcount, "sum(diff_count)"),

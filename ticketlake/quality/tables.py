@@ -48,7 +48,8 @@ def check_fewer_rows_than(
 def check_cardinality_equality(rows: DataFrame, column: str, to: DataFrame, field: str) -> DataFrame:
     """Values that the tables hold a different number of times, with the count ``n`` on each ``side``, a or b."""
     counts = _counts_on_both_sides(rows, to.select(as_column(field).alias(column)), [column], missing_as_zero=True)
-    sides = counts.where("count_a != count_b").selectExpr(quoted(column), "stack(2, 'a', count_a, 'b', count_b) AS (_side, _n)")
+    differing = counts.where("count_a != count_b")
+    sides = differing.selectExpr(quoted(column), "stack(2, 'a', count_a, 'b', count_b) AS (_side, _n)")
     return sides.where("_n > 0").toDF(column, "side", "n")
 
 
@@ -68,7 +69,7 @@ def check_equality(
         raise ValueError("Give the columns to compare or those to exclude, not both")
 
     def comparable(table: DataFrame) -> DataFrame:
-        chosen = table.select(*map(quoted, compare_columns)) if compare_columns else select_except(table, exclude_columns)
+        chosen = select_except(table.select(*map(quoted, compare_columns or table.columns)), exclude_columns)
         fractional = [field.name for field in chosen.schema if precision and isinstance(field.dataType, FractionalType)]
         return chosen.withColumns({name: F.round(as_column(name), precision) for name in fractional})
 

@@ -21,6 +21,6 @@ def embedded_ticket_table(spark: SparkSession, folder: str) -> DatabaseTable:
 
 
 def _column_type(field: TicketField) -> str:
-    """Derby measures text in UTF-16 units, of which a character may need two."""
-    text = f"VARCHAR({2 * field.limit})" if field.limit else "CLOB"
+    """Derby would count a limit in UTF-16 units, so its longest type is used and the jobs check the lengths."""
+    text = "VARCHAR(32672)" if field.limit else "CLOB"
     return {INTEGER: "INTEGER", TIMESTAMP: "TIMESTAMP"}.get(field.type, text)

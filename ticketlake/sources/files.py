@@ -1,4 +1,4 @@
-"""Work on whole files inside tasks: take them apart into rows, or write them under a name of their own."""
+"""Whole files as rows: read a folder of them, take them apart, or write them under names of their own."""
 
 import hashlib
 import re
@@ -9,15 +9,43 @@ from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketlake.sources.folders import Location
+from ticketlake.functions.dates import utc_wall_clock
+from ticketlake.sources.folders import Location, literal_path
+from ticketlake.sources.tables import stream_files
 
 # Path separators, characters that Hadoop or Windows paths refuse, and prefixes that hide a file from Spark.
 _UNSAFE_IN_NAME = re.compile(r'[\x00-\x1f/\\:*?"<>|]|^[._]')
 MAX_NAME_BYTES = 240
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A folder's files as a stream of ``file_name``, ``modified_at`` (UTC) and ``content``.
+
+    Spark delivers each name once, and leaves out files that are hidden or have no bytes at all.
+    """
+    return _described(stream_files(spark, folder, _BINARY_FILE, "binaryFile", files_per_batch))
+
+
+def replaced_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame | None:
+    """The files that a stream misses, if any: those with a ``known`` name but a new ``modified_at``."""
+    files = spark.read.load(literal_path(folder), "binaryFile")
+
+    def changed(listing: DataFrame) -> DataFrame:
+        return listing.join(known, "file_name", "left_semi").join(known, ["file_name", "modified_at"], "left_anti")
+
+    times = _described(files, F.unix_millis("modificationTime").alias("millis"))
+    (earliest,) = changed(times).agg(F.min("millis")).first()
+    if earliest is None:
+        return None
+    # The reader applies this filter itself, and so does not open the older files.
+    return changed(_described(files.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(earliest)))))
+
 
 def explode_content(files: DataFrame, read: Callable[[bytes], Iterable[pa.RecordBatch]], fields: str) -> DataFrame:
     """Replace the ``content`` column by the ``fields`` of the rows that ``read`` finds in it.
@@ -53,6 +81,13 @@ def name_digest(name: str) -> str:
     return hashlib.sha256(name.encode()).hexdigest()[:24]
 
 
+def prepared_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder for ``new_file``, and return its path in the form that executors need."""
+    location = Location(spark, folder)
+    location.make_folder()
+    return location.absolute()
+
+
 @contextmanager
 def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Open a file in a shared folder from inside a task.
@@ -60,7 +95,6 @@ def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     It takes its name only once it is complete, so a lost or repeated task leaves no partial file in sight.
     """
     files, root = _file_system(folder)
-    files.create_dir(root)
     draft = f"{root}/.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream
@@ -69,7 +103,7 @@ def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` into the folder under its ``file_name``, straight from the executors."""
-    folder = Location(files.sparkSession, folder).absolute()
+    folder = prepared_folder(files.sparkSession, folder)
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,6 +116,11 @@ def write_files(files: DataFrame, folder: str) -> None:
     written.write.save(format="noop", mode="append")
 
 
+def _described(files: DataFrame, *extra_columns: Column) -> DataFrame:
+    name, modified_at = F.substring_index("path", "/", -1), utc_wall_clock("modificationTime")
+    return files.select(name.alias("file_name"), modified_at.alias("modified_at"), "content", *extra_columns)
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system for a path as Spark writes it."""
     local_path = re.sub(r"^file:(//)?", "", folder)

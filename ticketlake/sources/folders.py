@@ -25,6 +25,10 @@ class Location:
         """Whether a folder exists at this path."""
         return self._files.isDirectory(self._path)
 
+    def make_folder(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.is_folder():

@@ -5,7 +5,7 @@ from string import ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql import types as T
 
 from ticketlake.functions.columns import as_column, literal_array
 from ticketlake.functions.dates import timestamp_literal
@@ -24,24 +24,24 @@ _FORBIDDEN = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 _RESERVED = r"[&<>\r]"
 
 
-def header_xml(schema: StructType) -> Column:
+def header_xml(schema: T.StructType) -> Column:
     """The first row of a sheet, with the column names."""
     return _row(literal_array(schema.names), [TEXT] * len(schema), F.lit(1))
 
 
-def row_xml(schema: StructType, number: Column) -> Column:
+def row_xml(schema: T.StructType, number: Column) -> Column:
     """The schema's columns as the typed cells of the sheet's row ``number``. Null and NaN are left empty."""
     kinds, values = zip(*map(_stored_value, schema))
     return _row(F.array(*values), kinds, number)
 
 
-def _stored_value(field: StructField) -> tuple[str, Column]:
+def _stored_value(field: T.StructField) -> tuple[str, Column]:
     value = as_column(field.name)
-    if isinstance(field.dataType, NumericType):
+    if isinstance(field.dataType, T.NumericType):
         return NUMBER, F.when(~F.isnan(value - value), value.cast("string"))
-    if isinstance(field.dataType, BooleanType):
+    if isinstance(field.dataType, T.BooleanType):
         return BOOLEAN, value.cast("int").cast("string")
-    if isinstance(field.dataType, (DateType, TimestampType, TimestampNTZType)):
+    if isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         seconds = (value.cast("timestamp_ntz") - timestamp_literal(EPOCH_1900)).cast("decimal(18,6)")
         return DATE, (seconds.cast("double") / 86_400).cast("string")
     return TEXT, value.cast("string")

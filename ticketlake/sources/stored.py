@@ -28,6 +28,7 @@ from ticketlake.sources.records import JSON_OPTIONS
 
 _VERSION_FOLDER = re.compile(r"(\d{8,})-(full|changes)-([\w.-]+)-[0-9a-f]{8}")
 _ORIGIN_NOTE = "_origin"
+_NO_LABEL = "unlabelled"
 
 
 class _Version(NamedTuple):
@@ -79,8 +80,8 @@ class StoredTable:
         return any(self._live_paths())
 
     def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [version.label for version in self._versions()]
+        """The labels of the finished writes that had one, oldest first."""
+        return [version.label for version in self._versions() if version.label != _NO_LABEL]
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -138,7 +139,10 @@ class StoredTable:
         self._write(rows, "full", number, None)
 
     def superseded(self) -> list[str]:
-        """The subfolders whose rows reads no longer need, for a retention policy to expire."""
+        """The subfolders whose rows reads no longer need, for a retention policy to expire.
+
+        Their names are what recognises a replay, so keep those that a stopped job may yet write again.
+        """
         live = {path for paths in self._live_paths() for path in paths}
         return [version.path for version in self._versions() if version.path not in live]
 
@@ -177,7 +181,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, number: int, label: str | None) -> None:
         if label in self.labels():
             return
-        name = f"{number:08d}-{kind}-{label or 'unlabelled'}-{uuid.uuid4().hex[:8]}"
+        name = f"{number:08d}-{kind}-{label or _NO_LABEL}-{uuid.uuid4().hex[:8]}"
         if not _VERSION_FOLDER.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', not {label!r}")
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}

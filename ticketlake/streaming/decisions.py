@@ -7,7 +7,7 @@ from ticketlake.corrections.changes import pending
 from ticketlake.corrections.patches import merge_patches, store_patches
 from ticketlake.corrections.workflow import assess_queue, first_verdicts
 from ticketlake.operators import execution
-from ticketlake.operators.joins import attach, matching
+from ticketlake.operators.joins import matching
 from ticketlake.schema import TICKET_KEY
 from ticketlake.sources.stored import StoredTable
 from ticketlake.streaming.batches import run_batches
@@ -34,8 +34,8 @@ def follow_decisions(
     def rebuild(batch: DataFrame, label: str) -> None:
         received.append(batch, label)
         concerned = matching(edits, batch, ["edit_id"]).select(TICKET_KEY).distinct()
-        related = attach(edits, concerned, [TICKET_KEY], "left_semi")
-        verdicts = first_verdicts(received.read())
+        related = matching(edits, concerned, [TICKET_KEY])
+        verdicts = first_verdicts(matching(received.read(), related, ["edit_id"]))
         approved = verdicts.where("first_approval <= coalesce(first_rejection, first_approval)")
         in_force = merge_patches(related.join(approved, "edit_id", "left_semi"), "edit_id")
         with execution.cached(concerned.join(in_force, TICKET_KEY, "left")) as patches:

@@ -41,7 +41,8 @@ def publish_mailed_sheets(
             cached(sheets.locate_key(sheets.dedupe_headers(sheets.detect_header(grid, ATTACHMENT_KEYS)))) as headers,
         ):
             messages = _row_messages(sheets.sheet_records(grid, headers, ATTACHMENT_KEYS))
-            unusable = sheets.skipped_files(grid, headers, ATTACHMENT_KEYS, has_key=F.col("key_index") >= 0)
+            outcomes = sheets.file_outcomes(grid, headers, ATTACHMENT_KEYS, has_key=F.col("key_index") >= 0)
+            unusable = outcomes.where("reason IS NOT NULL")
             writes = [lambda: topic.append(messages, label), lambda: skipped.append(unusable, label)]
             in_parallel(batch.sparkSession, writes)
 

@@ -72,7 +72,8 @@ def maintain_sla_counts(
     only the groups that it touches. A version older than the current one changes nothing.
     """
     states = _SlaStates(tickets, checkpoint, rules)
-    counts.replace(_total(_contributions(states.initial, 1)), label="initial")
+    if not counts.exists():
+        counts.replace(_total(_contributions(states.initial, 1)))
 
     def adjust(batch: DataFrame, label: str) -> None:
         with cached(states.before(batch)) as old:

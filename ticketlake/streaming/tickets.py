@@ -1,6 +1,8 @@
 """The two ways in which tickets reach the table: the message topic and the drop folder."""
 
+import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from ticketlake.rules import DEFAULT_RULES, Rules
 from ticketlake.schema import SHEET_HEADERS, TICKET_KEY
 from ticketlake.session import in_parallel
 from ticketlake.sources.database import DatabaseTable
+from ticketlake.sources.files import replaced_files, stream_folder
 from ticketlake.sources.messages import MessageStream
 from ticketlake.sources.stored import StoredTable
 from ticketlake.sources.workbooks import read_workbooks
@@ -61,29 +64,44 @@ def ingest_workbooks(
 ) -> None:
     """Replace stored tickets by the closed rows of the ``.xlsx`` files in a stream of dropped files.
 
-    The last row by modification time, file name and row number wins. The side tables ``skipped_files``
-    and ``rejected_rows`` account for the rest. Imported rows are remembered with the table, so even a
-    fresh checkpoint does not import them again over later corrections.
+    The last row by modification time, file name and row number wins. The side tables ``imported_files``
+    and ``rejected_rows`` give the reason for every file and row that was left out. Imported rows are
+    remembered with the table, so even a fresh checkpoint does not import them over later corrections.
     """
-    order = [*FILE_ORDER, "row_idx"]
-    versions = VersionLog(tickets.companion("imported_rows"), [TICKET_KEY], order)
-    skipped, quarantine = tickets.companion("skipped_files"), tickets.companion("rejected_rows")
+    workbooks = files.where(F.col("file_name").endswith(".xlsx"))
+    run_batches(workbooks, partial(_import_workbooks, tickets, as_of), checkpoint, every)
 
-    def store(batch: DataFrame, label: str) -> None:
-        with (
-            cached(read_workbooks(batch)) as grid,
-            cached(sheets.detect_header(grid, FILE_ORDER, fixed_row=TEMPLATE_HEADER_ROW)) as headers,
-        ):
-            has_key = _has_column(TICKET_KEY)
-            rows = _closed_rows(sheets.rename_columns(grid, headers.where(has_key), FILE_ORDER, SHEET_HEADERS))
-            writes = [
-                lambda: _store_winners(rows.where("reason IS NULL"), tickets, versions, as_of, label),
-                lambda: quarantine.append(rows.where("reason IS NOT NULL"), label),
-                lambda: skipped.append(sheets.skipped_files(grid, headers, FILE_ORDER, has_key), label),
-            ]
-            in_parallel(batch.sparkSession, writes)
 
-    run_batches(files.where(F.col("file_name").endswith(".xlsx")), store, checkpoint, every)
+def import_folder(
+    folder: str,
+    tickets: StoredTable,
+    checkpoint: str,
+    as_of: datetime | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """``ingest_workbooks`` for a drop folder. Each start also takes in the files that were replaced in place."""
+    imported = tickets.companion("imported_files")
+    replaced = replaced_files(tickets.spark, folder, imported.read()) if imported.exists() else None
+    if replaced is not None:
+        _import_workbooks(tickets, as_of, replaced, label=uuid.uuid4().hex)
+    ingest_workbooks(stream_folder(tickets.spark, folder, files_per_batch), tickets, checkpoint, as_of, every)
+
+
+def _import_workbooks(tickets: StoredTable, as_of: datetime | None, files: DataFrame, label: str) -> None:
+    versions = VersionLog(tickets.companion("imported_rows"), [TICKET_KEY], [*FILE_ORDER, "row_idx"])
+    with (
+        cached(read_workbooks(files)) as grid,
+        cached(sheets.detect_header(grid, FILE_ORDER, fixed_row=TEMPLATE_HEADER_ROW)) as headers,
+    ):
+        has_key = _has_column(TICKET_KEY)
+        rows = _closed_rows(sheets.rename_columns(grid, headers.where(has_key), FILE_ORDER, SHEET_HEADERS))
+        writes = [
+            lambda: _store_winners(rows.where("reason IS NULL"), tickets, versions, as_of, label),
+            lambda: tickets.companion("rejected_rows").append(rows.where("reason IS NOT NULL"), label),
+        ]
+        in_parallel(files.sparkSession, writes)
+        tickets.companion("imported_files").append(sheets.file_outcomes(grid, headers, FILE_ORDER, has_key), label)
 
 
 def _store_winners(

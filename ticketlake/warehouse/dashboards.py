@@ -16,7 +16,8 @@ def quarterly_summary(staged: DataFrame, dim_client: DataFrame, dim_date: DataFr
     that join than a quiet one. It is on the natural key, as two sites can share a hash, and the service is
     the ticket's own, as that dimension repeats its keys: either would count a ticket twice.
     """
-    dated = staged.join(dim_date, F.to_date("date_creation") == F.col("dim_date_id"))
+    # The calendar has one row per day, however many tickets there are.
+    dated = staged.join(F.broadcast(dim_date), F.to_date("date_creation") == F.col("dim_date_id"))
     measures = {
         "n_tickets": F.count("*"),
         "n_working_day": F.count_if("est_jour_ouvre"),
