@@ -33,7 +33,7 @@ def decisions_of(spark, *clicks):
 @pytest.fixture
 def tickets(spark, tmp_path):
     table = ticket_table(spark, tmp_path / "tickets")
-    table.replace(tickets_of(spark, {}, {}, {}, client="a", service="s"))
+    table.upsert(tickets_of(spark, {}, {}, {}, client="a", service="s"))
     return table
 
 

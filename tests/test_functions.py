@@ -115,6 +115,15 @@ def test_timestamps_must_be_iso(spark):
     assert_maps(spark, parsing.parse_timestamp, readable | dict.fromkeys(unreadable))
 
 
+def test_further_timestamp_formats(spark):
+    expected = {
+        "31/03/2024 02:30": datetime(2024, 3, 31, 2, 30),
+        "2024-01-02": datetime(2024, 1, 2),
+        "31/02/2024 00:00": None,
+    }
+    assert_maps(spark, lambda text: parsing.parse_timestamp(text, ["dd/MM/yyyy HH:mm"]), expected)
+
+
 def test_integers_are_truncated_and_never_throw(spark):
     readable = {"2024.0": 2024, " 12 ": 12, "-7.9": -7, "1e3": 1000, "2147483647": 2**31 - 1}
     unreadable = ["12,5", "NaN", "Infinity", "12d", "0x10", "2147483648", "1e999", "-", "", None]

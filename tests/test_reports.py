@@ -25,6 +25,7 @@ def tickets(spark):
         {"client": "A ", "date_cloture": None, "description": "Débit à 10% du_lien"},
         {"client": None, "date_cloture": datetime(2024, 1, 5), **BREACH},
         {"client": "B", "date_cloture": datetime(2024, 1, 5), "year_cloture": 2023},
+        {"client": "A", "year_cloture": None},
         year_cloture=2024,
         type_ticket="Incident",
     )
@@ -74,14 +75,14 @@ def test_browsing_filters_on_the_stored_year_but_shows_that_of_the_date(tickets)
     shown = "numero_ticket", "year_cloture", "month_clos"
     assert rows_of(selection.browse_tickets(tickets, Scope(years=[2023])), *shown) == [("T6", 2024, "Janvier")]
     sizes = [selection.browse_tickets(tickets, Scope(periods=periods)).count() for periods in ([], ["Année"], ["t1"])]
-    assert sizes == [6, 5, 0]
+    assert sizes == [7, 5, 0]
 
 
 def test_search_is_literal_and_ignores_only_case(tickets):
     def found(**filters):
         return selection.search_columns(tickets, filters).count()
 
-    assert [found(description=text) for text in ("DÉBIT", "debit", "0% d", "1%u", "")] == [1, 0, 1, 0, 6]
+    assert [found(description=text) for text in ("DÉBIT", "debit", "0% d", "1%u", "")] == [1, 0, 1, 0, 7]
     assert found(year_cloture="023", client="b") == 1
 
 
@@ -113,4 +114,4 @@ def test_odd_requests(spark, tickets):
     answers = rows_of(requests.answer_report_requests(logged, tickets), "selection_id", "status", "n_tickets")
     expected = [("ok", 3), ("ok", 0), ("bad_request", 0), ("bad_request", 0), ("bad_request", 0), ("no_data", 0)]
     assert [answer[1:] for answer in answers] == expected
-    assert [size[1] for size in rows_of(requests.size_browse_requests(logged, tickets))] == [3, 1, 0, 0, 6, 0]
+    assert [size[1] for size in rows_of(requests.size_browse_requests(logged, tickets))] == [3, 1, 0, 0, 7, 0]

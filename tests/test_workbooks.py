@@ -103,7 +103,11 @@ def test_which_parts_count_as_attachments(spark):
         mail(("shown.xlsx", b"i"), disposition="inline").as_bytes(),
         plain.replace(b"NAME", b"=?utf-8?q?cl=C3=B4ture.xlsx?="),
         plain.replace(b"NAME", "brut é.xlsx".encode()),
+        # Deliberately malformed mails, made up for the test.
         b"\xff not a mail",
+        plain.replace(b'filename="NAME"', b"filename*=a.xlsx; filename*1=b.xlsx"),
+        plain.replace(b"boundary=", b"boundary*=a; boundary*1="),
+        plain.replace(b"NAME", b"=?utf-7?q?+2AA-.xlsx?="),
     ]
     mails = spark.createDataFrame(list(enumerate(contents)), "mail_id long, content binary")
     assert rows_of(mail_attachments(mails)) == [
@@ -112,6 +116,7 @@ def test_which_parts_count_as_attachments(spark):
         (0, 3, "last.xlsx", b""),
         (2, 1, "clôture.xlsx", b"3"),
         (3, 1, "brut é.xlsx", b"3"),
+        (7, 1, "?.xlsx", b"3"),
     ]
     assert rows_of(
         mail_attachments(mails.where("mail_id = 0"), [".xlsx"], any_case=False)

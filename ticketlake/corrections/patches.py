@@ -84,7 +84,11 @@ def store_patches(
 
     ``vacated`` lists further ticket numbers to remove.
     """
-    corrected = patched(originals.join(patches, TICKET_KEY))
-    given_up = patches.where(F.map_contains_key("patch", TICKET_KEY)).select(TICKET_KEY)
-    removed = (given_up if vacated is None else given_up.union(vacated)).withColumn("is_removed", F.lit(True))
-    table.upsert(corrected.unionByName(removed, allowMissingColumns=True), label, deleted=F.col("is_removed"))
+    is_removed, is_renumbered = F.col("is_removed"), F.map_contains_key("patch", TICKET_KEY)
+    # A renumbered ticket is written twice: patched, and as it was with the mark that removes its old number.
+    marks = F.when(is_renumbered, F.lit([False, True])).otherwise(F.lit([False]))
+    marked = originals.join(patches, TICKET_KEY).withColumn("is_removed", F.explode(marks))
+    rows = patched(marked.withColumn("patch", F.when(~is_removed, F.col("patch"))))
+    if vacated is not None:
+        rows = rows.unionByName(vacated.withColumn("is_removed", F.lit(True)), allowMissingColumns=True)
+    table.upsert(rows, label, deleted=is_removed)

@@ -1,18 +1,28 @@
 """Read typed values from hand-entered text. Whatever cannot be read becomes null; nothing throws."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import ColumnOrName, as_column
+from ticketlake.functions.dates import utc_wall_clock
 
 # A bare cast would also accept "45356" as a year and "12d" or "NaN" as numbers.
 ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?\z"
 PADDED_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 
-def parse_timestamp(text: ColumnOrName) -> Column:
-    """Read ``yyyy-MM-dd``, optionally with ``T`` or a space, ``HH:mm:ss`` and a fraction."""
-    return F.regexp_extract(as_column(text), ISO_TIMESTAMP, 0).try_cast("timestamp_ntz")
+def parse_timestamp(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
+    """Read ``yyyy-MM-dd``, optionally with ``T`` or a space, ``HH:mm:ss`` and a fraction.
+
+    Other text is tried against ``formats``, Spark datetime patterns such as ``dd/MM/yyyy HH:mm``, in order.
+    """
+    text = as_column(text)
+    iso = F.regexp_extract(text, ISO_TIMESTAMP, 0).try_cast("timestamp_ntz")
+    # Reading the text as UTC keeps the session's daylight-saving gaps out of it.
+    in_utc = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")) for pattern in formats]
+    return F.coalesce(iso, *map(utc_wall_clock, in_utc)) if formats else iso
 
 
 def parse_number(text: ColumnOrName) -> Column:

@@ -5,9 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.columns import ColumnOrName, as_column, index_in
+from ticketlake.functions.columns import ColumnOrName, as_column, index_in, literal_map
 from ticketlake.functions.dates import month_label, period_months
-from ticketlake.rules import Scope
+from ticketlake.operators.reshape import union_all
+from ticketlake.reports.service import COUNTED_REPORTS
+from ticketlake.rules import DEFAULT_RULES, Rules, Scope
+
+# The title that each report's chart is shown under.
+CHART_TITLES = {
+    "monthly_incidents": "Évolution globale",
+    "monthly_by_severity": "Évolution par criticité",
+    "severity_distribution": "Distribution Criticité",
+    "monthly_by_responsibility": "Évolution responsabilités",
+    "responsibility_distribution": "Répartition responsabilités",
+    "top_services": "Top 5 Services Impactés",
+    "top_resolution_levels": "Niveaux de traitement",
+    "sla_compliance": "Taux de respect GTR",
+    "top_sites": "Top Sites Récurrents",
+    "top_problems": "Top Problèmes Récurrents",
+}
+# These charts list their labels in order; the other ones without months put the largest count first.
+SORTED_BY_LABEL = ("severity_distribution", "responsibility_distribution")
 
 
 def interleave_years(monthly: DataFrame, scope: Scope) -> DataFrame:
@@ -45,15 +63,33 @@ def report_series(
     )
 
 
-def category_series(report: DataFrame, title: str, label: str, order: Sequence[ColumnOrName]) -> DataFrame:
+def category_series(
+    report: DataFrame, title: Column | str, label: str, order: Sequence[ColumnOrName], by: Sequence[str] = ("client",)
+) -> DataFrame:
     """Fold a top list or a distribution into one chart per client: ``labels`` and their ``data``."""
-    return report.groupBy("client").agg(
+    return report.groupBy(*by).agg(
         F.lit(title).alias("title"),
         _ordered_list(label, *order, label).alias("labels"),
         _ordered_list("n", *order, label).alias("data"),
     )
 
 
+def dashboard_charts(pack: DataFrame, scope: Scope, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every chart of every client in a stored report pack, all in the form of ``report_series``."""
+    report = F.col("report")
+    categories = pack.where(report.isin([name for name, counted in COUNTED_REPORTS.items() if not counted.monthly]))
+    place = F.when(report.isin(*SORTED_BY_LABEL), 0).otherwise(-F.col("n"))
+    folded = category_series(categories, literal_map(CHART_TITLES)[report], "label", [place], by=["client", "report"])
+    dataset = F.struct(F.col("title").alias("label"), F.lit(None).cast("string").alias("stack"), "data")
+    charts = [folded.withColumn("datasets", F.array(dataset)).drop("data")]
+    for name, counted in COUNTED_REPORTS.items():
+        if counted.monthly:
+            series = ("label", counted.grid(scope, rules)[counted.label]) if counted.label else ()
+            chart = report_series(pack.where(report == name), CHART_TITLES[name], *series)
+            charts.append(chart.withColumn("report", F.lit(name)))
+    return union_all(charts)
+
+
 def _ordered_list(value: ColumnOrName, *order: ColumnOrName) -> Column:
     keys = [as_column(key).alias(f"key_{index}") for index, key in enumerate(order)]
     return F.sort_array(F.collect_list(F.struct(*keys, as_column(value).alias("value"))))["value"]

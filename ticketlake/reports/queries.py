@@ -86,13 +86,19 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stacked chart per client of who was responsible in the first half-years."""
     scope = Scope(years=STANDARD_SCOPE.years, periods=("S1",))
     monthly = service.monthly_by_responsibility(read_table(spark, data_dir, "tickets"), scope)
-    parties = DEFAULT_RULES.responsibilities
-    return charts.report_series(monthly, "Évolution responsabilités", "responsibility", parties)
+    title = charts.CHART_TITLES["monthly_by_responsibility"]
+    return charts.report_series(monthly, title, "responsibility", DEFAULT_RULES.responsibilities)
 
 
 def top_sites_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar chart per client of its ten most troubled sites."""
-    return charts.category_series(top_sites(spark, data_dir), "Top Sites Récurrents", "site_client", ["position"])
+    title = charts.CHART_TITLES["top_sites"]
+    return charts.category_series(top_sites(spark, data_dir), title, "site_client", ["position"])
+
+
+def client_dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten charts of each client's dashboard, ready to draw."""
+    return charts.dashboard_charts(client_report_pack(spark, data_dir), STANDARD_SCOPE)
 
 
 def report_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def size_browse_requests(requests: DataFrame, tickets: DataFrame) -> DataFrame:
         )
     )
     selected = F.col("any_month") | F.array_contains("months", F.col("month_no"))
-    matched = attach(asked, totals, ["any_client", "client", "any_year", "year_cloture"])
+    selectable = totals.where("any_year OR year_cloture IS NOT NULL")
+    matched = attach(asked, selectable, ["any_client", "client", "any_year", "year_cloture"])
     return matched.groupBy("selection_id").agg(*_extent_where(selected))
 
 

@@ -16,8 +16,12 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the following operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark delete the checkpoints of finished micro-batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, and generated code for 37 columns easily is.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One micro-batch generates more classes than the default 100, and would compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Without a limit, a stream starts one task per new file just to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording a Python call site for every expression triples the time it takes to build wide plans.
@@ -34,17 +38,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ticketlake-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="ticketlake-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
