@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
-from ticketlake.operators.joins import attach, matching
+from ticketlake.operators.joins import MAX_LISTED_KEYS, attach, look_up, matching
 from ticketlake.plans.named import named_queries
 from ticketlake.quality.tables import check_relationships
 from ticketlake.reports.pack import report_pack
@@ -87,6 +87,14 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, settings, join):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("size", "is_pushed"), [(20, True), (MAX_LISTED_KEYS + 1, False)])
+def test_only_a_small_batch_hands_its_keys_to_the_scan(spark, tmp_path, size, is_pushed):
+    spark.range(5_000).write.parquet(str(tmp_path / "table"))
+    found = look_up(spark.read.parquet(str(tmp_path / "table")), spark.range(size), ["id"])
+    assert len(found.collect()) == size
+    assert ("PushedFilters: [In(id" in plan_of(found)) == is_pushed
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

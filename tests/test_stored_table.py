@@ -27,8 +27,10 @@ def test_later_upserts_win_and_deleted_keys_vanish(spark, table, frame):
     table.replace(frame(a=1, b=2, c=3))
     table.upsert(frame(d=2, e=4))
     table.upsert(frame(f=2, gone=3), deleted=F.col("v") == "gone")
-    reopened = StoredTable(spark, table.path, ["k"])
+    reopened = StoredTable(spark, table.path)
     assert rows_of(table.read()) == rows_of(reopened.read()) == [("a", 1), ("e", 4), ("f", 2)]
+    with pytest.raises(ValueError, match="is keyed on"):
+        StoredTable(spark, table.path, ["v"])
 
 
 def test_a_replayed_label_writes_nothing(table, frame):
@@ -74,6 +76,14 @@ def test_compaction_keeps_the_rows_and_removes_nothing(table, frame):
     assert [Path(path).is_dir() for path in table.superseded()] == [True, True]
 
 
+def test_a_table_can_compact_itself_and_still_knows_its_labels(spark, frame, tmp_path):
+    table = StoredTable(spark, tmp_path, compact_after=2)
+    for label in ("a", "b", "c", "b"):
+        table.append(frame(**{label: 1}), label)
+    assert rows_of(table.read()) == [("a", 1), ("b", 1), ("c", 1)]
+    assert len(table.superseded()) == 2
+
+
 def test_a_log_keeps_every_row(spark, frame, tmp_path):
     log = StoredTable(spark, tmp_path / "log")
     with pytest.raises(FileNotFoundError):

@@ -17,10 +17,11 @@ from ticketlake.definitions import sql_definition
 from ticketlake.ingest.archive import archive_table
 from ticketlake.rules import STANDARD_RUN_TIME
 from ticketlake.schema import SLA_DURATION, TABLE_SCHEMAS
-from ticketlake.sources.messages import kafka_messages, message_folder, message_stream
+from ticketlake.sources.messages import MAILED_ORDER, kafka_messages, kafka_records, message_folder, message_stream
 from ticketlake.sources.stored import ticket_table
 from ticketlake.sources.tables import read_table, stream_files, working_tickets
 from ticketlake.streaming import mailbox, monitoring, queries
+from ticketlake.streaming.batches import run_batches
 from ticketlake.streaming.decisions import follow_decisions
 from ticketlake.streaming.tickets import import_folder, ingest_stream, ingest_workbooks
 
@@ -35,6 +36,12 @@ def arrive(spark, tmp_path):
     return stream
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    """Make the streams compact their state within the few batches that a test runs."""
+    monkeypatch.setattr("ticketlake.streaming.batches.BATCHES_PER_COMPACTION", 2)
+
+
 @pytest.fixture
 def checkpoint(tmp_path):
     return str(tmp_path / "checkpoint")
@@ -88,12 +95,33 @@ def test_a_reopened_or_unfit_version_does_not_displace_a_good_one(spark, tmp_pat
     assert rows_of(quarantine.read(), "reason", "bad_column", "payload") == expected
 
 
-def test_kafka_records_are_ordered_by_time_before_offset(spark):
-    records = [(b"later", 0, 1, datetime(2025, 1, 2)), (b"earlier", 1, 9, datetime(2025, 1, 1))]
-    source = kafka_messages(
-        spark.createDataFrame(records, "value binary, partition int, offset long, timestamp timestamp")
-    )
-    assert [row.payload for row in source.messages.orderBy(*source.order).collect()] == ["earlier", "later"]
+def test_kafka_records_can_be_put_back_in_order(spark):
+    sent = [(10, 1, 0, "b", 1, 9, datetime(2025, 1, 1)), (9, 2, 5, "a", 0, 1, datetime(2025, 1, 2))]
+    messages = spark.createDataFrame(sent, [*MAILED_ORDER, "payload", "partition", "offset", "timestamp"])
+    records = kafka_records(messages).join(messages.drop(*MAILED_ORDER), F.col("value") == F.col("payload"))
+    for mailed, expected in ((True, ["a", "b"]), (False, ["b", "a"])):
+        source = kafka_messages(records, mailed)
+        assert [row.payload for row in source.messages.orderBy(*source.order).collect()] == expected
+
+
+def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        message_stream(spark, str(tmp_path / "misspelt"))
+
+
+def test_a_continuous_job_takes_in_what_arrives_later(spark, data_dir, arrive, checkpoint):
+    first, *later = thirds(data_dir, "edit_decisions", "decision_id")
+    expected, sizes = [part.num_rows for part in (first, *later)], []
+
+    def count_and_send_more(batch, label):
+        sizes.append(batch.count())
+        if not later:
+            raise EOFError("everything has arrived")
+        arrive("edit_decisions", later.pop(0))
+
+    with pytest.raises(StreamingQueryException, match="everything has arrived"):
+        run_batches(arrive("edit_decisions", first), count_and_send_more, checkpoint, every="100 milliseconds")
+    assert sizes == expected
 
 
 def published(frame):

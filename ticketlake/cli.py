@@ -54,14 +54,13 @@ OPTIONS = {
     "clients": {"nargs": "+", "default": (), "help": "exact client names (default: all)"},
     "periods": {"nargs": "+", "default": (), "help": "quarters T1 to T4 or half-years S1, S2 (default: all)"},
     "reports": {"nargs": "+", "default": REPORT_NAMES, "choices": REPORT_NAMES, "metavar": "REPORT"},
-    "format": {"default": "parquet", "choices": messages.FOLDER_FORMATS, "help": "format of a source folder"},
+    "format": {"default": "parquet", "choices": messages.MESSAGE_FORMATS, "help": "format of the source"},
     "mode": {"default": "upsert", "choices": ("upsert", "replace"), "help": "keep or reset the other columns"},
     "unique_keys": {"action": "store_true", "help": "keep one row per key in every dimension"},
     "column_types": {"type": json.loads, "default": {}, "help": 'type overrides, such as {"code": "string"}'},
     "login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "quarantine": {"help": "folder of the table of rejected rows (default: inside the stored ticket table)"},
     "raw_mails": {"action": "store_true", "help": "the source is a folder of raw mails named like 42.eml"},
-    "keys": {"nargs": "*", "default": [TICKET_KEY], "help": "the table's key columns; none for a log"},
     "cluster_by": {"nargs": "+", "default": (), "help": "columns that reads filter on"},
     "save_to": {"help": "new folder to write the result to as Parquet (default: print its first rows)"},
 }
@@ -101,10 +100,10 @@ def start_table(spark: SparkSession, args: argparse.Namespace) -> None:
     StoredTable(spark, args.table).start_from(args.source)
 
 
-@command("keys", "cluster_by", table="folder of a stored table")
+@command("cluster_by", table="folder of a stored table")
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold a stored table's changes into one version, and print the subfolders that may now expire."""
-    table = StoredTable(spark, args.table, args.keys)
+    table = StoredTable(spark, args.table)
     table.compact(args.cluster_by)
     print(*table.superseded(), sep="\n")
 
@@ -176,19 +175,19 @@ def extract_database(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("years", "clients", "periods", "reports", source=TICKETS, output="folder for the reports and breaches")
 def report_pack(spark: SparkSession, args: argparse.Namespace) -> None:
     """Produce the service reports for a selection."""
-    write_report_pack(_tickets(spark, args.source), _scope(args), args.output, args.reports)
+    write_report_pack(_read(spark, args.source), _scope(args), args.output, args.reports)
 
 
 @command("years", "clients", "periods", source=TICKETS, output="new folder for the workbooks")
 def export_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a selection as workbooks, separately for each client."""
-    exports.export_client_workbooks(_tickets(spark, args.source), _scope(args), args.output).show(truncate=False)
+    exports.export_client_workbooks(_read(spark, args.source), _scope(args), args.output).show(truncate=False)
 
 
 @command("years", "clients", "periods", source=TICKETS, output="new folder for the records")
 def export_records(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a selection as JSON records."""
-    exports.export_ticket_records(_tickets(spark, args.source), _scope(args), args.output)
+    exports.export_ticket_records(_read(spark, args.source), _scope(args), args.output)
 
 
 @command(source="Parquet files of edit requests", table=STORED_TICKETS, queue="folder of the stored edit queue")
@@ -260,7 +259,7 @@ def refresh_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("unique_keys", source=TICKETS, warehouse="folder of the warehouse")
 def build_warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild and check the star schema."""
-    return report_failures(build.build_warehouse(_tickets(spark, args.source), args.warehouse, args.unique_keys))
+    return report_failures(build.build_warehouse(_read(spark, args.source), args.warehouse, args.unique_keys))
 
 
 @command(source=UPDATES, warehouse="folder of the warehouse")
@@ -285,11 +284,11 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     return run_refresh(mails, tickets, args.lookups, args.lake, args.run_time).checks_passed
 
 
-@command(suite='JSON file: {"tables": {name: Parquet path}, "checks": [the fields of a Check]}')
+@command(suite='JSON file: {"tables": {name: path}, "checks": [the fields of a Check]}')
 def check(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a declared suite of data checks."""
     suite = json.loads(Path(args.suite).read_text(encoding="utf-8"))
-    tables = {name: spark.read.parquet(path) for name, path in suite["tables"].items()}
+    tables = {name: _read(spark, path) for name, path in suite["tables"].items()}
     return report_failures(run_checks(tables, [Check(**fields) for fields in suite["checks"]]))
 
 
@@ -326,8 +325,8 @@ def _quarantine_path(args: argparse.Namespace, name: str) -> str:
     return args.quarantine or f"{args.table}/{name}"
 
 
-def _tickets(spark: SparkSession, path: str) -> DataFrame:
-    stored = ticket_table(spark, path)
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    stored = StoredTable(spark, path)
     return stored.read() if stored.exists() else spark.read.parquet(path)
 
 

@@ -12,10 +12,14 @@ from ticketlake.session import shared_folder
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
-    An input that already has a partition for every core is left unshuffled.
+    A few files may yield a partition per core of which only one holds a row group, so those are dealt out
+    too. An input with a file per core, or more partitions than cores, is left unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming:
+        return rows
+    partitions = rows.rdd.getNumPartitions()
+    if partitions > cores or (partitions == cores and len(rows.inputFiles()) >= cores):
         return rows
     return rows.repartition(cores)
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from ticketlake.functions.columns import all_of, as_column
 
+# At most this many of a batch's keys are collected and turned into a scan filter.
+MAX_LISTED_KEYS = 2_000
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a per-key summary to the rows, with null as a key like any other.
@@ -27,3 +30,14 @@ def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     """
     has_key = all_of([as_column(key).isNotNull() for key in keys])
     return attach(table, batch.where(has_key).select(*keys).distinct(), keys, "left_semi")
+
+
+def look_up(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``matching`` for a stream's batch, which is often tiny and should not cost a pass over the table.
+
+    A batch with few values of the first key hands them to the scan, which then skips the files and pages
+    that hold none of them. A larger batch is only joined.
+    """
+    listed = [value for (value,) in batch.select(keys[0]).distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+    candidates = table.where(as_column(keys[0]).isin(listed)) if len(listed) <= MAX_LISTED_KEYS else table
+    return matching(candidates, batch, keys)

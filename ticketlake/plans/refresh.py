@@ -43,7 +43,7 @@ def run_refresh(
         archive, topic = archive_table(spark, f"{lake}/archive"), message_folder(spark, f"{lake}/messages")
         publish_mailed_sheets(mails, archive, topic, f"{lake}/checkpoints/mailbox")
     with _stage("tickets"):
-        source = message_stream(spark, topic.path, folder_format="mailed")
+        source = message_stream(spark, topic.path, message_format="mailed")
         ingest_stream(source, tickets, tickets.companion("rejected_mailed_rows"), f"{lake}/checkpoints/tickets", as_of)
     with _stage("lookups"):
         refresh_lookups(spark, csv_folder, f"{lake}/lookups")

@@ -14,13 +14,18 @@ class Location:
     """A path on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
         """The path with its scheme and from its root, so that it means the same in every process."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or a folder at this path."""
+        return self._files.exists(self._path)
+
     def is_folder(self) -> bool:
         """Whether a folder exists at this path."""
         return self._files.isDirectory(self._path)
@@ -33,7 +38,10 @@ class Location:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.is_folder():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joined on the JVM's side, since fetching thousands of entries one by one takes seconds.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def holds(self, relative_path: str) -> bool:
         """Whether something exists at a path below this one."""

@@ -11,6 +11,7 @@ label is already there is skipped, so a replayed batch changes nothing. Nothing
 DataFrame stays valid after later writes.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -28,6 +29,7 @@ from ticketlake.sources.records import JSON_OPTIONS
 
 _VERSION_FOLDER = re.compile(r"(\d{8,})-(full|changes)-([\w.-]+)-[0-9a-f]{8}")
 _ORIGIN_NOTE = "_origin"
+_KEYS_NOTE = "_keys"
 _NO_LABEL = "unlabelled"
 
 
@@ -43,7 +45,9 @@ class _Version(NamedTuple):
 class StoredTable:
     """A table in a folder. With ``keys`` it holds one row per non-null key; without, it is a log.
 
-    Give the ``schema`` of a table that may be read before its first write. One job writes at a time.
+    A table remembers its keys from its first upsert. Give the ``schema`` of one that may be read before
+    any write. With ``compact_after``, it compacts itself once that many changes have piled up. One job
+    writes at a time.
     """
 
     def __init__(
@@ -53,20 +57,25 @@ class StoredTable:
         keys: Sequence[str] = (),
         schema: StructType | str | None = None,
         file_format: str = "parquet",
+        compact_after: int | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
+        self.compact_after = compact_after
         self._folder = Location(spark, self.path)
         self._finished: dict[str, _Version] = {}
+        self._companions: dict[str, StoredTable] = {}
+        self.keys = json.loads(self._folder.read_note(_KEYS_NOTE)) if self._folder.holds(_KEYS_NOTE) else list(keys)
+        if keys and list(keys) != self.keys:
+            raise ValueError(f"{self.path} is keyed on {self.keys}, not on {list(keys)}")
 
-    def companion(
-        self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None
-    ) -> "StoredTable":
-        """A side table, such as the quarantine, kept in a named subfolder of this one."""
-        return StoredTable(self.spark, f"{self.path}/{name}", keys, schema)
+    def companion(self, name: str) -> "StoredTable":
+        """A side log, such as the quarantine, kept in a named subfolder of this table."""
+        if name not in self._companions:
+            self._companions[name] = StoredTable(self.spark, f"{self.path}/{name}")
+        return self._companions[name]
 
     def start_from(self, source_path: str) -> Self:
         """Let existing files be the first contents of a new table. They are read in place, not copied."""
@@ -122,6 +131,8 @@ class StoredTable:
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; append to it instead")
+        if not self._folder.holds(_KEYS_NOTE):
+            self._folder.write_note(_KEYS_NOTE, json.dumps(self.keys))
         number = self._last_number() + 1
         is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
         marks = F.lit(number).cast("long").alias("_version"), is_deleted.alias("_deleted")
@@ -130,13 +141,13 @@ class StoredTable:
     def compact(self, cluster_by: Sequence[str] = ()) -> None:
         """Fold the changes into a new full version, so that reads have nothing left to merge.
 
-        Clustering lets filters on those columns skip whole files. The version takes the number of the
-        last change that it is sure to include, so a stream may go on upserting meanwhile.
+        Rows are sorted by ``cluster_by`` and the keys, or else by the first column, so that filters on
+        those skip whole files. The version takes the number of the last change that it is sure to include,
+        so a stream may go on writing meanwhile.
         """
         number, rows = self._last_number(), self.read()
-        if cluster_by:
-            rows = rows.repartitionByRange(*cluster_by, *self.keys).sortWithinPartitions(*cluster_by, *self.keys)
-        self._write(rows, "full", number, None)
+        order = [quoted(name) for name in [*cluster_by, *self.keys] or rows.columns[:1]]
+        self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), "full", number, None)
 
     def superseded(self) -> list[str]:
         """The subfolders whose rows reads no longer need, for a retention policy to expire.
@@ -188,6 +199,8 @@ class StoredTable:
         if self.file_format == "json":
             options |= JSON_OPTIONS
         rows.write.save(f"{self.path}/{name}", self.file_format, **options)
+        if self.compact_after and len(self._live_paths()[1]) >= self.compact_after:
+            self.compact()
 
 
 def ticket_table(spark: SparkSession, path: str) -> StoredTable:

@@ -49,7 +49,10 @@ def stream_files(
     reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Location(spark, path).is_folder():
+    source = Location(spark, path)
+    if not source.exists():
+        raise FileNotFoundError(f"There is nothing to stream at {path}")
+    if source.is_folder():
         return reader.load(path)
     # A file stream takes only folders and patterns, so a single file is given as a pattern that matches it.
     return reader.load(re.sub(r"[^/]+$", r"{\g<0>}", path))

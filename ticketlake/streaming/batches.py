@@ -6,13 +6,21 @@ and the second keep a ticket's earliest version. What they must remember lives i
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import all_of
 from ticketlake.operators.merge import latest_per_key
 from ticketlake.sources.stored import StoredTable
 
+# A stream folds the changes to a table of its own after this many batches, which keeps its lookups quick.
+BATCHES_PER_COMPACTION = 100
+
+
+def state_table(spark: SparkSession, path: str, keys: Sequence[str] = (), schema: str | None = None) -> StoredTable:
+    """A table that a stream reads and writes in every batch."""
+    return StoredTable(spark, path, keys, schema, compact_after=BATCHES_PER_COMPACTION)
+
 
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, every: str | None = None
@@ -42,8 +50,8 @@ def run_batches(
 class VersionLog:
     """The keys and order values that a stream has taken in, so that a late, older version cannot win."""
 
-    def __init__(self, table: StoredTable, keys: Sequence[str], order: Sequence[str]):
-        self.table, self.keys, self.order = table, list(keys), list(order)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
+        self.table, self.keys, self.order = state_table(spark, path), list(keys), list(order)
 
     def unseen(self, versions: DataFrame) -> DataFrame:
         """The versions that are newer than every recorded version of their key.
@@ -51,7 +59,7 @@ class VersionLog:
         Only entries from the batch's earliest order value onwards can matter. That filter reaches the
         Parquet scan, so as long as batches arrive in order the log's rows are not read at all.
         """
-        if not self.table.labels():
+        if not self.table.exists():
             return versions
         leading = versions.schema[self.order[0]]
         (earliest,) = versions.agg(F.min(leading.name).cast("string")).first()
@@ -67,4 +75,4 @@ class VersionLog:
 
     def record(self, versions: DataFrame, label: str) -> None:
         """Note the versions as taken in. Call this last, once their effects are stored."""
-        self.table.append(versions.select(*self.keys, *self.order), label)
+        self.table.append(versions.select(*self.order, *self.keys), label)

@@ -7,10 +7,10 @@ from ticketlake.corrections.changes import pending
 from ticketlake.corrections.patches import merge_patches, store_patches
 from ticketlake.corrections.workflow import assess_queue, first_verdicts
 from ticketlake.operators import execution
-from ticketlake.operators.joins import matching
+from ticketlake.operators.joins import look_up, matching
 from ticketlake.schema import TICKET_KEY
 from ticketlake.sources.stored import StoredTable
-from ticketlake.streaming.batches import run_batches
+from ticketlake.streaming.batches import run_batches, state_table
 
 
 def follow_decisions(
@@ -29,7 +29,7 @@ def follow_decisions(
     """
     sound = pending(assess_queue(queue, originals)).where("refusal IS NULL")
     edits = execution.checkpoint(sound.select("edit_id", TICKET_KEY, "patch"))
-    received = StoredTable(corrected.spark, f"{checkpoint}/decisions")
+    received = state_table(corrected.spark, f"{checkpoint}/decisions")
 
     def rebuild(batch: DataFrame, label: str) -> None:
         received.append(batch, label)
@@ -40,7 +40,7 @@ def follow_decisions(
         in_force = merge_patches(related.join(approved, "edit_id", "left_semi"), "edit_id")
         with execution.cached(concerned.join(in_force, TICKET_KEY, "left")) as patches:
             vacated = _new_numbers(related).subtract(_new_numbers(patches))
-            store_patches(corrected, originals, patches, label, vacated)
+            store_patches(corrected, look_up(originals, patches, [TICKET_KEY]), patches, label, vacated)
 
     run_batches(decisions.select("decision_id", "edit_id", "verdict"), rebuild, checkpoint, every)
 

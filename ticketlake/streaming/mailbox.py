@@ -14,7 +14,7 @@ from ticketlake.sources.mail import mail_attachments
 from ticketlake.sources.messages import MessageSink
 from ticketlake.sources.stored import StoredTable
 from ticketlake.sources.workbooks import read_workbooks
-from ticketlake.streaming.batches import run_batches
+from ticketlake.streaming.batches import run_batches, state_table
 
 ATTACHMENT_ORDER = ("mail_id", "attachment_no")
 ATTACHMENT_KEYS = (*ATTACHMENT_ORDER, "archive_key")
@@ -54,7 +54,7 @@ def fill_drop_folder(mails: DataFrame, folder: str, checkpoint: str, every: str
 
     The index tells which mail brought each file and how many versions of it have been received.
     """
-    index = StoredTable(mails.sparkSession, f"{checkpoint}/index", ["file_name"], FOLDER_INDEX_SCHEMA)
+    index = state_table(mails.sparkSession, f"{checkpoint}/index", ["file_name"], FOLDER_INDEX_SCHEMA)
 
     def deliver(batch: DataFrame, label: str) -> None:
         files = mail_attachments(batch, [".xlsx"], any_case=False).withColumnRenamed("source_file", "file_name")

@@ -12,13 +12,14 @@ from ticketlake.functions.maps import json_object
 from ticketlake.functions.tickets import is_breach
 from ticketlake.ingest.cleaning import closed_versions
 from ticketlake.operators.execution import cached, spread, with_computed
-from ticketlake.operators.joins import attach, matching
+from ticketlake.operators.joins import attach, look_up, matching
 from ticketlake.operators.merge import latest_per_key
 from ticketlake.operators.ordering import with_previous
+from ticketlake.operators.reshape import union_all
 from ticketlake.rules import DEFAULT_RULES, Rules
 from ticketlake.schema import SLA_DURATION, TICKET_KEY
 from ticketlake.sources.stored import StoredTable
-from ticketlake.streaming.batches import run_batches
+from ticketlake.streaming.batches import run_batches, state_table
 
 SLA_GROUP = ("client", "year_cloture", "month_no")
 _SLA_GROUP_SCHEMA = "client string, year_cloture int, month_no int"
@@ -26,7 +27,7 @@ _SLA_GROUP_SCHEMA = "client string, year_cloture int, month_no int"
 
 def sla_count_table(spark: SparkSession, path: str) -> StoredTable:
     """Tickets and breaches per client, stored year and closing month."""
-    return StoredTable(spark, path, SLA_GROUP, f"{_SLA_GROUP_SCHEMA}, n_tickets bigint, n_breaches bigint")
+    return state_table(spark, path, SLA_GROUP, f"{_SLA_GROUP_SCHEMA}, n_tickets bigint, n_breaches bigint")
 
 
 def alert_table(spark: SparkSession, path: str) -> StoredTable:
@@ -38,7 +39,7 @@ def alert_table(spark: SparkSession, path: str) -> StoredTable:
 def feed_health_table(spark: SparkSession, path: str) -> StoredTable:
     """The message topic's figures per hour."""
     schema = "hour_start timestamp_ntz, n_messages bigint, n_malformed bigint, n_resent bigint, n_files bigint"
-    return StoredTable(spark, path, ["hour_start"], schema)
+    return state_table(spark, path, ["hour_start"], schema)
 
 
 class _SlaStates:
@@ -46,7 +47,7 @@ class _SlaStates:
 
     def __init__(self, tickets: DataFrame, checkpoint: str, rules: Rules):
         schema = f"{TICKET_KEY} string, arrival bigint, {_SLA_GROUP_SCHEMA}, breached boolean"
-        self.updated = StoredTable(tickets.sparkSession, f"{checkpoint}/states", [TICKET_KEY], schema)
+        self.updated = state_table(tickets.sparkSession, f"{checkpoint}/states", [TICKET_KEY], schema)
         self.derived = {"month_no": F.month("date_cloture"), "breached": is_breach(rules)}
         self.initial = self.of(tickets.withColumn("arrival", F.lit(None).cast("bigint")))
 
@@ -54,7 +55,7 @@ class _SlaStates:
         return versions.withColumns(self.derived).select(*self.updated.schema.names, *extra_columns)
 
     def before(self, batch: DataFrame) -> DataFrame:
-        known = matching(self.initial.unionByName(self.updated.read()), batch, [TICKET_KEY])
+        known = look_up(self.initial.unionByName(self.updated.read()), batch, [TICKET_KEY])
         return latest_per_key(known, [TICKET_KEY], ["arrival"])
 
 
@@ -77,9 +78,10 @@ def maintain_sla_counts(
 
     def adjust(batch: DataFrame, label: str) -> None:
         with cached(states.before(batch)) as old:
-            new = latest_per_key(old.unionByName(batch), [TICKET_KEY], ["arrival"])
-            moves = _total(_contributions(new, 1).unionByName(_contributions(old, -1)))
-            totals = _total(moves.unionByName(matching(counts.read(), moves, SLA_GROUP)))
+            versions = old.unionByName(batch)
+            new = latest_per_key(versions, [TICKET_KEY], ["arrival"])
+            stored = look_up(counts.read(), versions, SLA_GROUP)
+            totals = _total(union_all([stored, _contributions(new, 1), _contributions(old, -1)]))
             counts.upsert(totals, label, deleted=F.col("n_tickets") == 0)
             states.updated.upsert(new, label)
 
@@ -118,7 +120,7 @@ def watch_feed_health(messages: DataFrame, health: StoredTable, checkpoint: str,
     Distinct counts do not add up across batches. So each batch logs a digest of its payloads, and the
     hours that it touches are recounted from that log.
     """
-    digests = StoredTable(health.spark, f"{checkpoint}/digests")
+    digests = state_table(health.spark, f"{checkpoint}/digests")
 
     def recount(batch: DataFrame, label: str) -> None:
         digests.append(_payload_digests(batch), label)

@@ -1,8 +1,8 @@
 """The two ways in which tickets reach the table: the message topic and the drop folder."""
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def ingest_stream(
     the stream is cut into batches and in whatever order those arrive.
     """
     messages, order = source
-    versions = VersionLog(StoredTable(tickets.spark, f"{checkpoint}/versions"), [TICKET_KEY], order)
+    versions = VersionLog(tickets.spark, f"{checkpoint}/versions", [TICKET_KEY], order)
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(screen_messages(batch, order, rules)) as screened:
@@ -69,7 +69,7 @@ def ingest_workbooks(
     remembered with the table, so even a fresh checkpoint does not import them over later corrections.
     """
     workbooks = files.where(F.col("file_name").endswith(".xlsx"))
-    run_batches(workbooks, partial(_import_workbooks, tickets, as_of), checkpoint, every)
+    run_batches(workbooks, _workbook_importer(tickets, as_of), checkpoint, every)
 
 
 def import_folder(
@@ -84,24 +84,29 @@ def import_folder(
     imported = tickets.companion("imported_files")
     replaced = replaced_files(tickets.spark, folder, imported.read()) if imported.exists() else None
     if replaced is not None:
-        _import_workbooks(tickets, as_of, replaced, label=uuid.uuid4().hex)
+        _workbook_importer(tickets, as_of)(replaced, uuid.uuid4().hex)
     ingest_workbooks(stream_folder(tickets.spark, folder, files_per_batch), tickets, checkpoint, as_of, every)
 
 
-def _import_workbooks(tickets: StoredTable, as_of: datetime | None, files: DataFrame, label: str) -> None:
-    versions = VersionLog(tickets.companion("imported_rows"), [TICKET_KEY], [*FILE_ORDER, "row_idx"])
-    with (
-        cached(read_workbooks(files)) as grid,
-        cached(sheets.detect_header(grid, FILE_ORDER, fixed_row=TEMPLATE_HEADER_ROW)) as headers,
-    ):
-        has_key = _has_column(TICKET_KEY)
-        rows = _closed_rows(sheets.rename_columns(grid, headers.where(has_key), FILE_ORDER, SHEET_HEADERS))
-        writes = [
-            lambda: _store_winners(rows.where("reason IS NULL"), tickets, versions, as_of, label),
-            lambda: tickets.companion("rejected_rows").append(rows.where("reason IS NOT NULL"), label),
-        ]
-        in_parallel(files.sparkSession, writes)
-        tickets.companion("imported_files").append(sheets.file_outcomes(grid, headers, FILE_ORDER, has_key), label)
+def _workbook_importer(tickets: StoredTable, as_of: datetime | None) -> Callable[[DataFrame, str], None]:
+    versions = VersionLog(tickets.spark, f"{tickets.path}/imported_rows", [TICKET_KEY], [*FILE_ORDER, "row_idx"])
+    quarantine, imported = tickets.companion("rejected_rows"), tickets.companion("imported_files")
+
+    def store(files: DataFrame, label: str) -> None:
+        with (
+            cached(read_workbooks(files)) as grid,
+            cached(sheets.detect_header(grid, FILE_ORDER, fixed_row=TEMPLATE_HEADER_ROW)) as headers,
+        ):
+            has_key = _has_column(TICKET_KEY)
+            rows = _closed_rows(sheets.rename_columns(grid, headers.where(has_key), FILE_ORDER, SHEET_HEADERS))
+            writes = [
+                lambda: _store_winners(rows.where("reason IS NULL"), tickets, versions, as_of, label),
+                lambda: quarantine.append(rows.where("reason IS NOT NULL"), label),
+            ]
+            in_parallel(files.sparkSession, writes)
+            imported.append(sheets.file_outcomes(grid, headers, FILE_ORDER, has_key), label)
+
+    return store
 
 
 def _store_winners(
