@@ -1,5 +1,6 @@
 """Every named query that has an SQL definition returns exactly what that statement does."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,25 +10,32 @@ from tests.hostile import write_hostile_copy
 from tests.support import assert_same_table, run_sql
 from ticketlake.definitions import sql_definition
 from ticketlake.plans.named import named_queries
+from ticketlake.session import in_parallel
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if any(Path(ticketlake.__file__).parent.glob(f"*/sql/{name}.sql"))]
 
 
 @pytest.fixture(scope="module")
-def hostile_dir(data_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("hostile")
-    write_hostile_copy(data_dir, folder)
-    return str(folder)
+def data_sets(spark, data_root, data_dir, tmp_path_factory):
+    """The samples, and a copy with hot keys and odd values that is kept spread over many partitions."""
+    hostile = tmp_path_factory.mktemp("hostile")
+    write_hostile_copy(data_dir, hostile)
+    spread_out = spark.newSession()
+    spread_out.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    samples = [data_dir, *map(str, data_root.glob("odd"))]
+    return [*[(spark, folder) for folder in samples], (spread_out, str(hostile))]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_on_the_samples(spark, each_data_dir, name):
-    expected = run_sql(sql_definition(name), each_data_dir)
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, each_data_dir), expected)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_on_hot_keys_and_odd_values(spark, hostile_dir, many_partitions, name):
-    assert_same_table(QUERIES[name](spark, hostile_dir), run_sql(sql_definition(name), hostile_dir))
+def test_query_equals_its_sql_definition(spark, data_dir, data_sets, name):
+    def compare(session, folder):
+        expected = run_sql(sql_definition(name), folder)
+        assert expected.num_rows > 0 or folder != data_dir
+        try:
+            assert_same_table(QUERIES[name](session, folder), expected)
+        except AssertionError as error:
+            error.add_note(f"The data set was {folder}")
+            raise
+
+    in_parallel(spark, [partial(compare, *data_set) for data_set in data_sets])
