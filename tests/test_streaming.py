@@ -254,6 +254,18 @@ def test_a_file_that_is_replaced_under_its_name_is_imported_again_once(spark, tm
     assert tickets.companion("imported_files").read().count() == 2
 
 
+def test_an_empty_file_is_recorded_and_imported_once_it_has_been_filled(spark, tmp_path, checkpoint):
+    path, tickets = tmp_path / "drop" / "export.xlsx", ticket_table(spark, tmp_path / "tickets")
+    path.parent.mkdir()
+    path.touch()
+    for _ in range(2):
+        import_folder(str(path.parent), tickets, checkpoint)
+    assert rows_of(tickets.companion("imported_files").read(), "file_name", "reason") == [("export.xlsx", "unreadable")]
+    path.write_bytes(workbook(["Titre"], [], [], ["N° ticket"], ["T1"]))
+    import_folder(str(path.parent), tickets, checkpoint)
+    assert rows_of(tickets.read(), "numero_ticket") == [("T1",)]
+
+
 def test_sla_counts_with_late_updates_and_a_stop(spark, data_dir, arrive, tmp_path, checkpoint):
     early, middle, late = thirds(data_dir, "ticket_updates", "arrival")
     updates, tickets = arrive("ticket_updates", middle, late, early), read_table(spark, data_dir, "tickets")

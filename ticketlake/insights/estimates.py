@@ -43,5 +43,5 @@ def frequent_client_problems(tickets: DataFrame, min_share: float = 0.005) -> Da
     """
     pairs = tickets.select("client", "famille_probleme").dropna()
     counts = pairs.groupBy("client", "famille_probleme").agg(F.count("*").alias("approx_n"))
-    totalled = counts.withColumn("n_total", pairs.agg(F.count("*")).scalar())
+    totalled = counts.withColumn("n_total", counts.agg(F.sum("approx_n")).scalar())
     return totalled.where(F.col("approx_n") / F.col("n_total") >= min_share)

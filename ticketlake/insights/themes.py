@@ -80,9 +80,8 @@ def _themes(phrases: DataFrame, tickets: DataFrame, min_tickets: int) -> DataFra
     symptom beat its fragments.
     """
     has_family = F.col("famille_probleme") != ""
-    labelled = tickets.where(has_family)
-    families = labelled.groupBy("famille_probleme").agg(F.count("*").alias("family_size"))
-    priors = families.withColumn("prior", F.col("family_size") / labelled.agg(F.count("*")).scalar())
+    families = tickets.where(has_family).groupBy("famille_probleme").agg(F.count("*").alias("family_size"))
+    priors = families.withColumn("prior", F.col("family_size") / families.agg(F.sum("family_size")).scalar())
     uses = phrases.where(has_family).groupBy("phrase", "n_words", "famille_probleme").agg(F.sum("count").alias("n"))
     n, total = F.col("n"), F.sum("n")
     scored = attach(uses, priors, ["famille_probleme"]).groupBy("phrase", "n_words").agg(

@@ -74,7 +74,7 @@ def category_series(
     )
 
 
-def dashboard_charts(pack: DataFrame, scope: Scope, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def dashboard_charts(pack: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every chart of every client in a stored report pack, all in the form of ``report_series``."""
     report = F.col("report")
     categories = pack.where(report.isin([name for name, counted in COUNTED_REPORTS.items() if not counted.monthly]))
@@ -84,8 +84,8 @@ def dashboard_charts(pack: DataFrame, scope: Scope, rules: Rules = DEFAULT_RULES
     charts = [folded.withColumn("datasets", F.array(dataset)).drop("data")]
     for name, counted in COUNTED_REPORTS.items():
         if counted.monthly:
-            series = ("label", counted.grid(scope, rules)[counted.label]) if counted.label else ()
-            chart = report_series(pack.where(report == name), CHART_TITLES[name], *series)
+            series = "label" if counted.label else None
+            chart = report_series(pack.where(report == name), CHART_TITLES[name], series, counted.series(rules))
             charts.append(chart.withColumn("report", F.lit(name)))
     return union_all(charts)
 

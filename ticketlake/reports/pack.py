@@ -10,7 +10,7 @@ from ticketlake.operators.execution import with_computed
 from ticketlake.operators.ordering import top_per_group
 from ticketlake.operators.reshape import union_all
 from ticketlake.operators.series import zero_filled_counts
-from ticketlake.reports.service import COUNTED_REPORTS, CountedReport, classified, sla_breaches
+from ticketlake.reports.service import COUNTED_REPORTS, CountedReport, classified, month_axes, sla_breaches
 from ticketlake.rules import DEFAULT_RULES, Rules, Scope
 from ticketlake.schema import TICKET_KEY
 from ticketlake.session import in_parallel
@@ -31,7 +31,12 @@ def report_pack(
     if not names or set(names) - set(REPORT_NAMES):
         raise ValueError(f"Choose reports from {list(REPORT_NAMES)}, not {list(names)}")
     reports = {name: report for name, report in COUNTED_REPORTS.items() if name in names}
-    parts = _laid_out(_counts(tickets, scope, reports, rules), scope, reports, rules) if reports else []
+    counts = _counts(tickets, scope, reports, rules) if reports else None
+    parts = []
+    if monthly := {name: report for name, report in reports.items() if report.monthly}:
+        parts.append(_zero_filled(counts, scope, monthly, rules))
+    if listings := {name: report for name, report in reports.items() if not report.monthly}:
+        parts.append(_cut_to_length(counts, listings))
     if BREACH_REPORT in names:
         entry = _entry(BREACH_REPORT, TICKET_KEY, monthly=False, n=F.lit(1))
         parts.append(sla_breaches(tickets, scope, rules).select("client", F.inline(F.array(entry))))
@@ -66,7 +71,7 @@ def _entry(report: str, label: str | None, monthly: bool, n: Column) -> Column:
 def _counts(tickets: DataFrame, scope: Scope, reports: Mapping[str, CountedReport], rules: Rules) -> DataFrame:
     """The raw counts of all reports.
 
-    Filters on ``report`` are kept from sinking below the aggregation, so that all layouts read the same
+    Filters on ``report`` are kept from sinking below the aggregation, so that both layouts read the same
     shuffle instead of each scanning the tickets.
     """
     entries = [
@@ -78,19 +83,22 @@ def _counts(tickets: DataFrame, scope: Scope, reports: Mapping[str, CountedRepor
     return with_computed(counts.withColumnRenamed("report", "name"), report=F.col("name")).drop("name")
 
 
-def _laid_out(
-    counts: DataFrame, scope: Scope, reports: Mapping[str, CountedReport], rules: Rules
-) -> list[DataFrame]:
-    """The counts as the reports show them: as they are, cut to top lists, or filled with zeros."""
-    complete = [name for name, report in reports.items() if not (report.monthly or report.top)]
-    parts = [counts.where(F.col("report").isin(complete))]
-    if lengths := {name: report.top for name, report in reports.items() if report.top}:
-        candidates = counts.where(F.col("report").isin(*lengths))
-        ranked = top_per_group(candidates, ["client", "report"], [F.desc("n"), "label"], max(lengths.values()))
-        parts.append(ranked.where(F.col("position") <= literal_map(lengths)[F.col("report")]))
-    for name, report in reports.items():
-        if report.monthly:
-            axes = {"label" if axis == report.label else axis: on for axis, on in report.grid(scope, rules).items()}
-            own = counts.where(F.col("report") == name)
-            parts.append(zero_filled_counts(own, ["client", "report"], axes, F.col("n")))
-    return parts
+def _zero_filled(counts: DataFrame, scope: Scope, reports: Mapping[str, CountedReport], rules: Rules) -> DataFrame:
+    """Unfold one grid with the labels of all monthly reports, of which each keeps its own."""
+    report, no_label = F.col("report"), ""
+    series = {name: monthly.series(rules) or [no_label] for name, monthly in reports.items()}
+    axes = month_axes(scope) | {"label": sorted({label for labels in series.values() for label in labels})}
+    labelled = counts.where(report.isin(*reports)).fillna({"label": no_label})
+    grid = zero_filled_counts(labelled, ["client", "report"], axes, F.col("n"))
+    is_own = F.array_contains(literal_map(series, "array<string>")[report], F.col("label"))
+    return grid.where(is_own).withColumn("label", F.nullif("label", F.lit(no_label)))
+
+
+def _cut_to_length(counts: DataFrame, reports: Mapping[str, CountedReport]) -> DataFrame:
+    """Shorten the top lists. In a report without a limit each label is ranked alone, and so is kept."""
+    report = F.col("report")
+    length = literal_map({name: listing.top for name, listing in reports.items()}, "int")[report]
+    lists = counts.where(report.isin(*reports)).withColumn("alone", F.when(length.isNull(), F.col("label")))
+    longest = max(listing.top or 1 for listing in reports.values())
+    ranked = top_per_group(lists, ["client", "report", "alone"], [F.desc("n"), "label"], longest)
+    return ranked.where(length.isNull() | (F.col("position") <= length))

@@ -98,7 +98,7 @@ def top_sites_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten charts of each client's dashboard, ready to draw."""
-    return charts.dashboard_charts(client_report_pack(spark, data_dir), STANDARD_SCOPE)
+    return charts.dashboard_charts(client_report_pack(spark, data_dir))
 
 
 def report_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,17 +45,16 @@ class CountedReport:
         """What an included ticket adds to its count."""
         return F.when(F.col("is_incident"), 1).otherwise(0) if self.incidents_only else F.lit(1)
 
-    def grid(self, scope: Scope, rules: Rules) -> dict[str, list]:
-        """The values along each axis of a monthly report."""
-        series = {"criticite": rules.severities, "responsibility": rules.responsibilities}
-        axes = {"year": scope.sorted_years, "month_no": period_months(scope.periods)}
-        return axes | ({self.label: list(series[self.label])} if self.label else {})
+    def series(self, rules: Rules) -> tuple[str, ...]:
+        """The labels that a monthly report shows, in order; none if it is not split by a label."""
+        return {None: (), "criticite": rules.severities, "responsibility": rules.responsibilities}[self.label]
 
     def compute(self, tickets: DataFrame, scope: Scope, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """The report on its own."""
         rows = classified(tickets, scope, rules).where(self.includes())
         if self.monthly:
-            return zero_filled_counts(rows, ["client"], self.grid(scope, rules), self.weight())
+            axes = month_axes(scope) | ({self.label: self.series(rules)} if self.label else {})
+            return zero_filled_counts(rows, ["client"], axes, self.weight())
         counts = rows.groupBy("client", self.label).agg(F.count("*").alias("n"))
         if self.top is None:
             return counts
@@ -77,6 +76,11 @@ COUNTED_REPORTS = {
 }
 
 
+def month_axes(scope: Scope) -> dict[str, list[int]]:
+    """The years and months that a monthly report has a count for."""
+    return {"year": scope.sorted_years, "month_no": period_months(scope.periods)}
+
+
 def classified(tickets: DataFrame, scope: Scope, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The scope's tickets with everything that reports group by. Spark drops what a report leaves unused."""
     return reportable(tickets, scope).withColumns(

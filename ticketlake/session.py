@@ -11,21 +11,26 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
+# Settings that only take effect when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Let Spark delete the checkpoints of finished micro-batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch generates more classes than the default 100, and would compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression triples the time it takes to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that give way to any value in the cluster's own configuration.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the following operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark delete the checkpoints of finished micro-batches.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, and generated code for 37 columns easily is.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # One micro-batch generates more classes than the default 100, and would compile them all again each time.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Without a limit, a stream starts one task per new file just to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Recording a Python call site for every expression triples the time it takes to build wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_PARALLEL_JOBS = 8
@@ -33,8 +38,13 @@ MAX_PARALLEL_JOBS = 8
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also runs on any session of your own."""
-    builder = SparkSession.builder.appName("ticketlake").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ticketlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if not configured.contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -32,6 +32,17 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None
     return _described(stream_files(spark, folder, _BINARY_FILE, "binaryFile", files_per_batch))
 
 
+def empty_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The files without a single byte, if any, in the form of ``stream_folder``. Spark's readers omit them."""
+    files, root = _file_system(Location(spark, folder).absolute())
+    empty = [entry for entry in files.get_file_info(fs.FileSelector(root)) if entry.is_file and entry.size == 0]
+    if not empty:
+        return None
+    listing = pa.table({"path": [entry.path for entry in empty], "nanos": [entry.mtime_ns for entry in empty]})
+    columns = {"modificationTime": F.expr("timestamp_millis(nanos div 1000000)"), "content": F.lit(b"")}
+    return _described(spark.createDataFrame(listing).withColumns(columns))
+
+
 def replaced_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame | None:
     """The files that a stream misses, if any: those with a ``known`` name but a new ``modified_at``."""
     files = spark.read.load(literal_path(folder), "binaryFile")

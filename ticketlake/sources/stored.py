@@ -71,10 +71,10 @@ class StoredTable:
         if keys and list(keys) != self.keys:
             raise ValueError(f"{self.path} is keyed on {self.keys}, not on {list(keys)}")
 
-    def companion(self, name: str) -> "StoredTable":
+    def companion(self, name: str, schema: str | None = None) -> "StoredTable":
         """A side log, such as the quarantine, kept in a named subfolder of this table."""
         if name not in self._companions:
-            self._companions[name] = StoredTable(self.spark, f"{self.path}/{name}")
+            self._companions[name] = StoredTable(self.spark, f"{self.path}/{name}", schema=schema)
         return self._companions[name]
 
     def start_from(self, source_path: str) -> Self:

@@ -17,7 +17,7 @@ from ticketlake.rules import DEFAULT_RULES, Rules
 from ticketlake.schema import SHEET_HEADERS, TICKET_KEY
 from ticketlake.session import in_parallel
 from ticketlake.sources.database import DatabaseTable
-from ticketlake.sources.files import replaced_files, stream_folder
+from ticketlake.sources.files import empty_files, replaced_files, stream_folder
 from ticketlake.sources.messages import MessageStream
 from ticketlake.sources.stored import StoredTable
 from ticketlake.sources.workbooks import read_workbooks
@@ -27,6 +27,7 @@ from ticketlake.streaming.batches import VersionLog, run_batches
 TEMPLATE_HEADER_ROW = 3
 TEMPLATE_CLOSED_STATE = "Clos"
 FILE_ORDER = ("modified_at", "file_name")
+IMPORTED_FILES_SCHEMA = "modified_at timestamp_ntz, file_name string, reason string, error string"
 
 
 def ingest_stream(
@@ -68,8 +69,7 @@ def ingest_workbooks(
     and ``rejected_rows`` give the reason for every file and row that was left out. Imported rows are
     remembered with the table, so even a fresh checkpoint does not import them over later corrections.
     """
-    workbooks = files.where(F.col("file_name").endswith(".xlsx"))
-    run_batches(workbooks, _workbook_importer(tickets, as_of), checkpoint, every)
+    run_batches(_only_workbooks(files), _workbook_importer(tickets, as_of), checkpoint, every)
 
 
 def import_folder(
@@ -80,17 +80,28 @@ def import_folder(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """``ingest_workbooks`` for a drop folder. Each start also takes in the files that were replaced in place."""
-    imported = tickets.companion("imported_files")
-    replaced = replaced_files(tickets.spark, folder, imported.read()) if imported.exists() else None
-    if replaced is not None:
+    """``ingest_workbooks`` for a drop folder, after catching up on what a file stream cannot see.
+
+    Those are files that were replaced under their name, and empty ones. An empty file is put on record as
+    unreadable, so it counts as replaced if it was only still being copied.
+    """
+    spark, imported = tickets.spark, tickets.companion("imported_files", IMPORTED_FILES_SCHEMA)
+    if imported.exists() and (replaced := replaced_files(spark, folder, imported.read())) is not None:
         _workbook_importer(tickets, as_of)(replaced, uuid.uuid4().hex)
-    ingest_workbooks(stream_folder(tickets.spark, folder, files_per_batch), tickets, checkpoint, as_of, every)
+    if (empty := empty_files(spark, folder)) is not None:
+        unrecorded = _only_workbooks(empty).join(imported.read(), list(FILE_ORDER), "left_anti")
+        imported.append(unrecorded.withColumns({"reason": F.lit("unreadable"), "error": F.lit("The file is empty")}))
+    ingest_workbooks(stream_folder(spark, folder, files_per_batch), tickets, checkpoint, as_of, every)
+
+
+def _only_workbooks(files: DataFrame) -> DataFrame:
+    return files.where(F.col("file_name").endswith(".xlsx"))
 
 
 def _workbook_importer(tickets: StoredTable, as_of: datetime | None) -> Callable[[DataFrame, str], None]:
     versions = VersionLog(tickets.spark, f"{tickets.path}/imported_rows", [TICKET_KEY], [*FILE_ORDER, "row_idx"])
-    quarantine, imported = tickets.companion("rejected_rows"), tickets.companion("imported_files")
+    quarantine = tickets.companion("rejected_rows")
+    imported = tickets.companion("imported_files", IMPORTED_FILES_SCHEMA)
 
     def store(files: DataFrame, label: str) -> None:
         with (
