@@ -1,11 +1,12 @@
 """Every job runs from the command line."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from tests.files import mail, workbook
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, rows_of, run_sql, tickets_of
 from ticketlake.cli import CHECKS_FAILED, main
 from ticketlake.definitions import sql_definition
 from ticketlake.sources.embedded import embedded_ticket_table
@@ -103,6 +104,17 @@ def test_database_jobs(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "copy")).count() > loaded > 0
 
 
+def test_charts_from_a_database_under_other_rules(spark, run, tmp_path):
+    database = embedded_ticket_table(spark, tmp_path / "database")
+    closed = {"client": "a", "year_cloture": 2024, "date_cloture": datetime(2024, 5, 1)}
+    database.upsert(tickets_of(spark, {"famille_probleme": "Eux"}, {"famille_probleme": "CLIENTS"}, {}, **closed))
+    (tmp_path / "rules.json").write_text(json.dumps({"provider_label": "Nous", "client_families": ["Eux"]}))
+    options = "--years 2024 --reports responsibility_distribution --rules ./rules.json --charts"
+    assert run(f"report-pack --source {database.url}#tickets --output ./pack {options}") == 0
+    charts = StoredTable(spark, tmp_path / "pack" / "charts").read()
+    assert rows_of(charts, "labels", "datasets.data") == [(["Client", "Nous"], [[1, 2]])]
+
+
 def test_failed_checks_set_the_exit_status(run, small_dir, tmp_path):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "teams.csv").write_text("team\nnord\n")

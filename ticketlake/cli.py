@@ -18,10 +18,10 @@ from ticketlake.ingest.archive import archive_table
 from ticketlake.plans.named import named_queries
 from ticketlake.plans.refresh import run_refresh
 from ticketlake.quality.suite import Check, report_failures, run_checks
-from ticketlake.reports import exports
+from ticketlake.reports import charts, exports
 from ticketlake.reports.pack import REPORT_NAMES, write_report_pack
-from ticketlake.reports.selection import scan_database
-from ticketlake.rules import Scope
+from ticketlake.reports.selection import DATABASE_SPLIT_COLUMN, scan_database
+from ticketlake.rules import DEFAULT_RULES, Rules, Scope
 from ticketlake.schema import TABLE_SCHEMAS, TICKET_KEY
 from ticketlake.session import build_session
 from ticketlake.sources import lookups, messages
@@ -38,7 +38,7 @@ CHECKS_FAILED = 3
 # A job returns False if it ran to its end but found failing data checks.
 Job = Callable[[SparkSession, argparse.Namespace], bool | None]
 
-TICKETS = "tickets: Parquet data or a stored table"
+TICKETS = "tickets: Parquet data, a stored table, or jdbc:<url>#<table>"
 STORED_TICKETS = "folder of the stored ticket table"
 TICKET_TARGET = f"{STORED_TICKETS}, or jdbc:<url>#<table>"
 SNAPSHOT = "Parquet snapshot of the tickets that the stream starts from"
@@ -59,12 +59,15 @@ OPTIONS = {
     "unique_keys": {"action": "store_true", "help": "keep one row per key in every dimension"},
     "column_types": {"type": json.loads, "default": {}, "help": 'type overrides, such as {"code": "string"}'},
     "login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
+    "rules": {"type": Rules.from_file, "default": DEFAULT_RULES, "help": "JSON file of business rules to override"},
+    "charts": {"action": "store_true", "help": "also store each client's charts"},
     "quarantine": {"help": "folder of the table of rejected rows (default: inside the stored ticket table)"},
     "raw_mails": {"action": "store_true", "help": "the source is a folder of raw mails named like 42.eml"},
     "cluster_by": {"nargs": "+", "default": (), "help": "columns that reads filter on"},
     "save_to": {"help": "new folder to write the result to as Parquet (default: print its first rows)"},
 }
 STREAM_OPTIONS = ("every", "files_per_batch")
+SELECTION_OPTIONS = ("years", "clients", "periods", "login")
 
 PARSER = argparse.ArgumentParser(prog="ticketlake", description=__doc__)
 _COMMANDS = PARSER.add_subparsers(required=True, metavar="JOB")
@@ -134,6 +137,7 @@ def mail_to_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     "format",
     "login",
     "quarantine",
+    "rules",
     source="message files, or kafka://host:port/topic",
     table=TICKET_TARGET,
     checkpoint=CHECKPOINT,
@@ -142,7 +146,7 @@ def ingest_messages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the closed tickets on the message topic."""
     source = messages.message_stream(spark, args.source, args.format, args.files_per_batch)
     quarantine = StoredTable(spark, _quarantine_path(args, "rejected_messages"))
-    ingest_stream(source, _target(spark, args), quarantine, args.checkpoint, args.run_time, args.every)
+    ingest_stream(source, _target(spark, args), quarantine, args.checkpoint, args.run_time, args.every, args.rules)
 
 
 @command(*STREAM_OPTIONS, "run_time", folder="the drop folder", table=STORED_TICKETS, checkpoint=CHECKPOINT)
@@ -152,11 +156,11 @@ def import_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     import_folder(args.folder, tickets, args.checkpoint, args.run_time, args.every, args.files_per_batch)
 
 
-@command("login", "quarantine", source=UPDATES, table=TICKET_TARGET)
+@command("login", "quarantine", "rules", source=UPDATES, table=TICKET_TARGET)
 def load_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a batch of closed ticket versions, all or nothing."""
     quarantine = StoredTable(spark, _quarantine_path(args, "rejected_updates"), ["arrival"])
-    batches.load_closed_tickets(spark.read.parquet(args.source), _target(spark, args), quarantine)
+    batches.load_closed_tickets(spark.read.parquet(args.source), _target(spark, args), quarantine, args.rules)
 
 
 @command("mode", "run_time", source=f"{UPDATES}, with any of the columns", table=STORED_TICKETS)
@@ -169,25 +173,29 @@ def merge_columns(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("years", "clients", "login", table="jdbc:<url>#<table>", output="new folder for the Parquet copy")
 def extract_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the report columns of some clients and years out of the operational database."""
-    scan_database(_database(spark, args), Scope(args.years, args.clients)).write.parquet(args.output)
+    scan_database(_database(spark, args.table, args.login), Scope(args.years, args.clients)).write.parquet(args.output)
 
 
-@command("years", "clients", "periods", "reports", source=TICKETS, output="folder for the reports and breaches")
+@command(*SELECTION_OPTIONS, "reports", "rules", "charts", source=TICKETS, output="folder for the result tables")
 def report_pack(spark: SparkSession, args: argparse.Namespace) -> None:
     """Produce the service reports for a selection."""
-    write_report_pack(_read(spark, args.source), _scope(args), args.output, args.reports)
+    pack = write_report_pack(_read(spark, args.source, args.login), _scope(args), args.output, args.reports, args.rules)
+    if args.charts:
+        StoredTable(spark, f"{args.output}/charts").replace(charts.dashboard_charts(pack, args.rules))
 
 
-@command("years", "clients", "periods", source=TICKETS, output="new folder for the workbooks")
+@command(*SELECTION_OPTIONS, source=TICKETS, output="new folder for the workbooks")
 def export_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a selection as workbooks, separately for each client."""
-    exports.export_client_workbooks(_read(spark, args.source), _scope(args), args.output).show(truncate=False)
+    exports.export_client_workbooks(
+        _read(spark, args.source, args.login), _scope(args), args.output
+    ).show(truncate=False)
 
 
-@command("years", "clients", "periods", source=TICKETS, output="new folder for the records")
+@command(*SELECTION_OPTIONS, source=TICKETS, output="new folder for the records")
 def export_records(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a selection as JSON records."""
-    exports.export_ticket_records(_read(spark, args.source), _scope(args), args.output)
+    exports.export_ticket_records(_read(spark, args.source, args.login), _scope(args), args.output)
 
 
 @command(source="Parquet files of edit requests", table=STORED_TICKETS, queue="folder of the stored edit queue")
@@ -222,18 +230,24 @@ def follow_decisions(spark: SparkSession, args: argparse.Namespace) -> None:
     decisions.follow_decisions(stream, *snapshots, corrected, args.checkpoint, args.every)
 
 
-@command(*STREAM_OPTIONS, source=UPDATES, snapshot=SNAPSHOT, output="folder of the counts", checkpoint=CHECKPOINT)
+@command(
+    *STREAM_OPTIONS, "rules", source=UPDATES, snapshot=SNAPSHOT, output="folder of the counts", checkpoint=CHECKPOINT
+)
 def sla_counts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep monthly ticket and breach counts current."""
     updates, counts = _stream(spark, args, "ticket_updates"), monitoring.sla_count_table(spark, args.output)
-    monitoring.maintain_sla_counts(updates, spark.read.parquet(args.snapshot), counts, args.checkpoint, args.every)
+    snapshot = spark.read.parquet(args.snapshot)
+    monitoring.maintain_sla_counts(updates, snapshot, counts, args.checkpoint, args.every, args.rules)
 
 
-@command(*STREAM_OPTIONS, source=UPDATES, snapshot=SNAPSHOT, output="folder of the alerts", checkpoint=CHECKPOINT)
+@command(
+    *STREAM_OPTIONS, "rules", source=UPDATES, snapshot=SNAPSHOT, output="folder of the alerts", checkpoint=CHECKPOINT
+)
 def breach_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise and clear breach alerts."""
     updates, alerts = _stream(spark, args, "ticket_updates"), monitoring.alert_table(spark, args.output)
-    monitoring.raise_breach_alerts(updates, spark.read.parquet(args.snapshot), alerts, args.checkpoint, args.every)
+    snapshot = spark.read.parquet(args.snapshot)
+    monitoring.raise_breach_alerts(updates, snapshot, alerts, args.checkpoint, args.every, args.rules)
 
 
 @command(
@@ -256,23 +270,26 @@ def refresh_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
     lookups.profile_lookups(spark, tables).show(truncate=False)
 
 
-@command("unique_keys", source=TICKETS, warehouse="folder of the warehouse")
+@command("unique_keys", "login", source=TICKETS, warehouse="folder of the warehouse")
 def build_warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild and check the star schema."""
-    return report_failures(build.build_warehouse(_read(spark, args.source), args.warehouse, args.unique_keys))
+    return report_failures(
+        build.build_warehouse(_read(spark, args.source, args.login), args.warehouse, args.unique_keys)
+    )
 
 
-@command(source=UPDATES, warehouse="folder of the warehouse")
+@command("rules", source=UPDATES, warehouse="folder of the warehouse")
 def refresh_fact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge ticket versions into the fact without a rebuild."""
     fact = build.warehouse_table(spark, args.warehouse, build.FACT)
-    build.refresh_fact(spark.read.parquet(args.source), fact).groupBy("change").count().show()
+    build.refresh_fact(spark.read.parquet(args.source), fact, args.rules).groupBy("change").count().show()
 
 
 @command(
     "run_time",
     "files_per_batch",
     "raw_mails",
+    "rules",
     source=MAILS,
     table=STORED_TICKETS,
     lookups="folder of CSV files",
@@ -281,14 +298,14 @@ def refresh_fact(spark: SparkSession, args: argparse.Namespace) -> None:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the whole chain, from new mail to a checked warehouse."""
     mails, tickets = _mails(spark, args), ticket_table(spark, args.table)
-    return run_refresh(mails, tickets, args.lookups, args.lake, args.run_time).checks_passed
+    return run_refresh(mails, tickets, args.lookups, args.lake, args.run_time, args.rules).checks_passed
 
 
-@command(suite='JSON file: {"tables": {name: path}, "checks": [the fields of a Check]}')
+@command("login", suite='JSON file: {"tables": {name: path}, "checks": [the fields of a Check]}')
 def check(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a declared suite of data checks."""
     suite = json.loads(Path(args.suite).read_text(encoding="utf-8"))
-    tables = {name: _read(spark, path) for name, path in suite["tables"].items()}
+    tables = {name: _read(spark, path, args.login) for name, path in suite["tables"].items()}
     return report_failures(run_checks(tables, [Check(**fields) for fields in suite["checks"]]))
 
 
@@ -325,18 +342,23 @@ def _quarantine_path(args: argparse.Namespace, name: str) -> str:
     return args.quarantine or f"{args.table}/{name}"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    stored = StoredTable(spark, path)
-    return stored.read() if stored.exists() else spark.read.parquet(path)
+def _read(spark: SparkSession, location: str, login: Path | None) -> DataFrame:
+    if location.startswith("jdbc:"):
+        table = _database(spark, location, login)
+        return table.read(DATABASE_SPLIT_COLUMN if DATABASE_SPLIT_COLUMN in table.read().columns else None)
+    stored = StoredTable(spark, location)
+    return stored.read() if stored.exists() else spark.read.parquet(location)
 
 
-def _database(spark: SparkSession, args: argparse.Namespace) -> DatabaseTable:
-    url, _, name = args.table.rpartition("#")
+def _database(spark: SparkSession, location: str, login: Path | None) -> DatabaseTable:
+    url, _, name = location.rpartition("#")
     if not url:
         PARSER.error("give a database table as jdbc:<url>#<table>")
-    login = json.loads(args.login.read_text(encoding="utf-8")) if args.login else {}
-    return DatabaseTable(spark, url, name, [TICKET_KEY], login)
+    properties = json.loads(login.read_text(encoding="utf-8")) if login else {}
+    return DatabaseTable(spark, url, name, [TICKET_KEY], properties)
 
 
 def _target(spark: SparkSession, args: argparse.Namespace) -> StoredTable | DatabaseTable:
-    return _database(spark, args) if args.table.startswith("jdbc:") else ticket_table(spark, args.table)
+    if args.table.startswith("jdbc:"):
+        return _database(spark, args.table, args.login)
+    return ticket_table(spark, args.table)

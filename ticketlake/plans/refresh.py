@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from ticketlake.ingest.archive import archive_table
 from ticketlake.quality.suite import report_failures
+from ticketlake.rules import DEFAULT_RULES, Rules
 from ticketlake.sources.lookups import refresh_lookups
 from ticketlake.sources.messages import message_folder, message_stream
 from ticketlake.sources.stored import StoredTable
@@ -30,7 +31,12 @@ class RefreshResult:
 
 
 def run_refresh(
-    mails: DataFrame, tickets: StoredTable, csv_folder: str, lake: str, as_of: datetime | None = None
+    mails: DataFrame,
+    tickets: StoredTable,
+    csv_folder: str,
+    lake: str,
+    as_of: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> RefreshResult:
     """Take in new mail, reload the lookup tables, and rebuild and check the warehouse, in that order.
 
@@ -44,7 +50,8 @@ def run_refresh(
         publish_mailed_sheets(mails, archive, topic, f"{lake}/checkpoints/mailbox")
     with _stage("tickets"):
         source = message_stream(spark, topic.path, message_format="mailed")
-        ingest_stream(source, tickets, tickets.companion("rejected_mailed_rows"), f"{lake}/checkpoints/tickets", as_of)
+        quarantine = tickets.companion("rejected_mailed_rows")
+        ingest_stream(source, tickets, quarantine, f"{lake}/checkpoints/tickets", as_of, rules=rules)
     with _stage("lookups"):
         refresh_lookups(spark, csv_folder, f"{lake}/lookups")
     with _stage("warehouse"):

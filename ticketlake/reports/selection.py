@@ -30,6 +30,9 @@ REPORT_COLUMNS = (
     "year_cloture",
 )
 
+# Closing weeks divide any selection of clients and years about evenly among parallel database reads.
+DATABASE_SPLIT_COLUMN = "week_cloture"
+
 
 def of_clients_and_years(tickets: DataFrame, scope: Scope) -> DataFrame:
     """Apply the scope's client and stored-year filters, which Parquet and database scans both take over."""
@@ -37,7 +40,7 @@ def of_clients_and_years(tickets: DataFrame, scope: Scope) -> DataFrame:
     return tickets.where(all_of([F.col(name).isin(*values) for name, values in wanted.items() if values]))
 
 
-def scan_database(tickets: DatabaseTable, scope: Scope, split_by: str | None = "week_cloture") -> DataFrame:
+def scan_database(tickets: DatabaseTable, scope: Scope, split_by: str | None = DATABASE_SPLIT_COLUMN) -> DataFrame:
     """Fetch the report columns of the scope's clients and years, and nothing else, from the database."""
     fetched = of_clients_and_years(tickets.read(split_by), scope).select(*REPORT_COLUMNS)
     # A database may ignore case or trailing spaces when it compares names, so Spark compares them again.

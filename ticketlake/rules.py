@@ -1,8 +1,11 @@
 """Business settings: how tickets are classified, and which ones a job looks at."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from pathlib import Path
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,12 @@ class Rules:
         "Hors Responsabilité Groupe Opérateur",
     )
 
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        """The default rules with the fields that a JSON file overrides."""
+        fields = json.loads(Path(path).read_text(encoding="utf-8"))
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})
+
     @property
     def responsibilities(self) -> tuple[str, str, str]:
         """The responsible parties in the order that charts stack them."""
