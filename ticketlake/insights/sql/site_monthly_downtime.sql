@@ -12,12 +12,12 @@ moments AS (
     FROM months
 ),
 swept AS (
-    SELECT *, sum(step) OVER site AS n_active, epoch(lead(moment) OVER site - moment) / 60 AS minutes
+    SELECT *, sum(step) OVER site AS n_active, epoch(lead(moment) OVER site - moment) AS seconds
     FROM moments
     WINDOW site AS (PARTITION BY client, site_client, month ORDER BY moment)
 )
 SELECT client, site_client, month::DATE AS month_start, count(*) // 2 AS n_outages,
-       sum(minutes) FILTER (n_active > 0) AS down_minutes,
+       sum(seconds) FILTER (n_active > 0) / 60 AS down_minutes,
        1 - down_minutes / (1440 * day(last_day(month))) AS availability
 FROM swept
 GROUP BY client, site_client, month

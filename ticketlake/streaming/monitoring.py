@@ -52,9 +52,11 @@ class _SlaStates:
         self.initial = self.of(tickets.withColumn("arrival", F.lit(None).cast("bigint")))
 
     def of(self, versions: DataFrame, *extra_columns: str) -> DataFrame:
+        """The state that each ticket version stands for."""
         return versions.withColumns(self.derived).select(*self.updated.schema.names, *extra_columns)
 
     def before(self, batch: DataFrame) -> DataFrame:
+        """The current state of those tickets in a batch that have one."""
         known = look_up(self.initial.unionByName(self.updated.read()), batch, [TICKET_KEY])
         return latest_per_key(known, [TICKET_KEY], ["arrival"])
 
