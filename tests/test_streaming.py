@@ -70,7 +70,14 @@ def test_messages_in_any_order_and_with_a_stop(spark, data_dir, tmp_path, checkp
     assert rows_of(quarantine.read(), "message_offset", "reason") == expected
 
 
-def test_a_reopened_or_unfit_version_does_not_displace_a_good_one(spark, tmp_path, checkpoint):
+@pytest.mark.parametrize(
+    ("message_format", "line"),
+    [
+        ("json", lambda offset, text: json.dumps({"message_offset": offset, "payload": text})),
+        ("text", lambda offset, text: f"{offset}\t{text}"),
+    ],
+)
+def test_a_reopened_or_unfit_version_does_not_displace_a_good_one(spark, tmp_path, checkpoint, message_format, line):
     sent = [
         payload("A", Client="old", Service="Voix"),
         payload(
@@ -82,11 +89,10 @@ def test_a_reopened_or_unfit_version_does_not_displace_a_good_one(spark, tmp_pat
     ]
     source = tmp_path / "source"
     source.mkdir()
-    lines = [json.dumps({"message_offset": offset, "payload": text}) for offset, text in enumerate(sent)]
-    (source / "messages.json").write_text("\n".join(lines))
+    (source / "messages").write_text("\n".join(line(*message) for message in enumerate(sent)), encoding="utf-8")
     tickets = ticket_table(spark, tmp_path / "tickets")
     quarantine = tickets.companion("rejected")
-    ingest_stream(message_stream(spark, str(source), "json"), tickets, quarantine, checkpoint)
+    ingest_stream(message_stream(spark, str(source), message_format), tickets, quarantine, checkpoint)
 
     stored = rows_of(tickets.read(), "etat", "client", "service", SLA_DURATION, "gtr_respectee")
     assert stored == [(" Clos ", "😀" * 255, None, 241, 1)]
