@@ -100,7 +100,8 @@ def test_components_of_long_chains_a_hub_and_random_edges(spark, settings, many_
         groups.update(dict.fromkeys(united, united))
 
     found = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), chunk_edges=200)
+    for node, component in labels.collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(groups.values())))
     assert all(component in nodes for component, nodes in found.items())

@@ -8,7 +8,8 @@ edges, so a pass merges whole chains instead of single hops, and a hub's edges n
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from ticketlake.operators.execution import checkpoint
 from ticketlake.operators.joins import attach
 
-# A task resolves this many Arrow batches together: two million edges at Spark's default batch size.
-BATCHES_PER_CHUNK = 200
+# A task resolves about this many edges together.
+EDGES_PER_CHUNK = 500_000
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:
     """Label every ``node`` of a two-column table of non-null edges with its ``component``.
 
     The label is one of the component's nodes, but not any particular one.
@@ -37,13 +38,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     merges = []
     for seed in count():
-        roots = checkpoint(_local_roots(edges, seed))
-        merge = roots.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("component"))
-        merges.append(merge)
-        edges = checkpoint(_remaining_edges(roots, merge))
-        if edges.isEmpty():
+        edges = checkpoint(edges, free_shuffles=True)
+        n_chunks = max(1, ceil(edges.count() / chunk_edges))
+        roots = checkpoint(_local_roots(edges.coalesce(n_chunks), seed, chunk_edges))
+        if n_chunks == 1:
             break
-    labels = merges.pop()
+        merges.append(roots.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("component")))
+        edges = _remaining_edges(roots, merges[-1])
+    labels = roots.select("node", F.col("root").alias("component"))
     for merge in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         merged = attach(merge, later, ["component"])
@@ -51,11 +53,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+def _local_roots(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     """For each chunk of edges, its nodes with the lowest-ranked ``root`` they reach inside the chunk."""
     node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    return ranked.mapInArrow(_resolve_chunks, f"node {node_type}, root {node_type}, rank bigint")
+    schema = f"node {node_type}, root {node_type}, rank bigint"
+    return ranked.mapInArrow(lambda batches: _resolve_chunks(batches, chunk_edges), schema)
 
 
 def _remaining_edges(roots: DataFrame, merge: DataFrame) -> DataFrame:
@@ -64,19 +67,27 @@ def _remaining_edges(roots: DataFrame, merge: DataFrame) -> DataFrame:
     return attach(from_node, merge.toDF("root", "b"), ["root"]).where("a != b").select("a", "b").distinct()
 
 
-def _resolve_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+def _next_chunk(batches: Iterator[pa.RecordBatch], size: int) -> list[pa.RecordBatch]:
+    chunk = []
+    while size > 0 and (batch := next(batches, None)) is not None:
+        chunk.append(batch)
+        size -= len(batch)
+    return chunk
+
+
+def _resolve_chunks(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
+    while chunk := _next_chunk(batches, chunk_edges):
         ends = pa.concat_tables(
             pa.table({"rank": batch[f"rank_{end}"], "node": batch[end]}) for end in "ab" for batch in chunk
         )
         nodes = ends.group_by(["rank", "node"], use_threads=False).aggregate([])
         nodes = nodes.sort_by([("rank", "ascending"), ("node", "ascending")])
         a, b = pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1)
-        roots = nodes.take(_least_connected(len(nodes), a, b))
+        roots = nodes.take(least_connected(len(nodes), a, b))
         yield from pa.table({"node": nodes["node"], "root": roots["node"], "rank": roots["rank"]}).to_batches()
 
 
-def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``size - 1``, the least node that the edges connect each with."""
     parent = np.arange(size)
     while (apart := parent[a] != parent[b]).any():

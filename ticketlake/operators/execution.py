@@ -2,26 +2,35 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.session import shared_folder
+from ticketlake.session import shared_folder, work_folder
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_SETTING_LOCK = Lock()
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
-    A few files may yield a partition per core of which only one holds a row group, so those are dealt out
-    too. An input with a file per core, or more partitions than cores, is left unshuffled.
+    An input with a file per core, or with more than a full split per core, is left unshuffled. That is
+    read from the plan, so no job is started.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming:
-        return rows
-    partitions = rows.rdd.getNumPartitions()
-    if partitions > cores or (partitions == cores and len(rows.inputFiles()) >= cores):
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(cores)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows if estimated_bytes(rows) > cores * split_bytes else rows.repartition(cores)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size; huge if it has none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -33,12 +42,28 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder, where they outlive any executor.
+
+    Shuffle files normally stay until some later garbage collection. With ``free_shuffles`` Spark releases
+    those behind these rows at once, so that a chain of large steps needs only the disk of its largest.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    if free_shuffles:
+        # A DataFrame takes this setting over when it is made.
+        with _setting(spark, SHUFFLE_CLEANUP, "true"):
+            rows = rows.select("*")
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: compressed, and later read column by column."""
+    path = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the writes inside the ``with`` block. Lost blocks are recomputed."""
@@ -47,3 +72,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _SETTING_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)

@@ -18,7 +18,10 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     split only a join that reads both sides straight from a shuffle; the null-safe condition ensures
     that, whereas a plain one would reuse the summary's own aggregation stage.
     """
-    renamed = {key: f"_summary_key_{index}" for index, key in enumerate(keys)}
+    prefix, taken = "_summary_key_", [name.lower() for name in (*rows.columns, *summary.columns)]
+    while any(name.startswith(prefix) for name in taken):
+        prefix += "_"
+    renamed = {key: f"{prefix}{index}" for index, key in enumerate(keys)}
     same_key = all_of([as_column(key).eqNullSafe(as_column(other)) for key, other in renamed.items()])
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import PurePosixPath
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,7 +35,7 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame | None:
     """The files without a single byte, if any, in the form of ``stream_folder``. Spark's readers omit them."""
-    files, root = _file_system(Location(spark, folder).absolute())
+    files, root = file_system(Location(spark, folder).absolute())
     empty = [entry for entry in files.get_file_info(fs.FileSelector(root)) if entry.is_file and entry.size == 0]
     if not empty:
         return None
@@ -99,13 +100,21 @@ def prepared_folder(spark: SparkSession, folder: str) -> str:
     return location.absolute()
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system for a path as Spark writes it, and the path within it."""
+    scheme, authority, path = re.fullmatch(r"(?:([A-Za-z][\w+.-]*):(?://([^/]*))?)?(.*)", folder, re.DOTALL).groups("")
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
+
+
 @contextmanager
 def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Open a file in a shared folder from inside a task.
 
     It takes its name only once it is complete, so a lost or repeated task leaves no partial file in sight.
     """
-    files, root = _file_system(folder)
+    files, root = file_system(folder)
     draft = f"{root}/.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream
@@ -130,11 +139,3 @@ def write_files(files: DataFrame, folder: str) -> None:
 def _described(files: DataFrame, *extra_columns: Column) -> DataFrame:
     name, modified_at = F.substring_index("path", "/", -1), utc_wall_clock("modificationTime")
     return files.select(name.alias("file_name"), modified_at.alias("modified_at"), "content", *extra_columns)
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a path as Spark writes it."""
-    local_path = re.sub(r"^file:(//)?", "", folder)
-    if "://" not in local_path:
-        return fs.LocalFileSystem(), local_path
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", folder))
