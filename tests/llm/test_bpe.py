@@ -17,7 +17,7 @@ from ticketlake.llm.codec import Codec
 from ticketlake.llm.queries import standard_tokenizer, token_round_trip
 
 # Pieces whose tokens depend on their neighbours, some over a long distance.
-TRICKY = [" ", "\n", *"a ab the 's ' ! 7 \u0301 \u0316 \u1100 \u1161 Σ <|endoftext|>".split()]
+TRICKY = [" ", "\n", *"a ab the 's ' ! ~ 7 \u0301 \u0316 \u1100 \u1161 Σ <|endoftext|>".split()]
 RUNS = st.tuples(st.sampled_from(TRICKY), st.sampled_from([1, 1, 1, 2, 7, 131])).map(lambda run: run[0] * run[1])
 
 

@@ -1,7 +1,7 @@
 """A tokenizer of the ``tokenizers`` library, applied to Arrow arrays inside tasks."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +12,20 @@ from tokenizers import Tokenizer
 
 from ticketlake.llm.words import as_lists, offsets_of, runs_of, split_words
 
-IDS_TYPE = pa.list_(pa.int32())
+# The ids of several texts in a row, and how many each has.
+FlatIds = tuple[np.ndarray, np.ndarray]
 
 # A worker remembers the ids of words up to this size, then forgets the later half.
 MAX_CACHE_BYTES = 64 << 20
 
+# Each run of texts is matched against all remembered words, so runs should be about this long.
+RUN_BYTES = 5 << 20
+
 # The library needs far more memory than the text it encodes, so it gets this much at a time.
-CALL_BYTES = 64 << 10
+CALL_BYTES = 4 << 10
+
+# New words are encoded as one text with this rare one-token word after each, which is quicker than one by one.
+_SEPARATOR = "~"
 
 # A tokenizer that drops white space gives this text the ids of its words, one after the other.
 _PROBE = "  The cat 's\tlong-\n\nterm  plan ,\v\f\r1 2 \u0301e ! "
@@ -39,17 +46,17 @@ class Codec:
         self._tokenizer.no_padding()
         self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self.id_limit)), pa.string())
-        self._by_word = self._encodes_word_by_word()
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], IDS_TYPE)
+        self._by_word, self._separator_ids = self._encodes_word_by_word(), self.encode_one(_SEPARATOR)
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode_one(self, text: str) -> np.ndarray:
         """The ids of one text."""
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
         if not self._by_word:
-            return self._encode_each(texts.fill_null(""))
+            return _encode_in_calls(texts.fill_null(""), self._encode_each)
         words = split_words(texts)
         ids = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
         return as_lists(ids.flatten(), np.diff(ids.offsets.to_numpy()[offsets_of(words.counts)]))
@@ -72,13 +79,16 @@ class Codec:
         by_word = np.concatenate([self.encode_one(word) for word in _PROBE.split()])
         return all(token.split() == [token] for token in added) and np.array_equal(self.encode_one(_PROBE), by_word)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        raw, parts = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False), [pa.array([], IDS_TYPE)]
-        for start, stop in runs_of(pc.binary_length(texts).to_numpy(), CALL_BYTES):
-            strings = [text.decode(errors="replace") for text in raw[start:stop]]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], IDS_TYPE))
-        return pa.concat_arrays(parts)
+    def _encode_each(self, texts: Sequence[bytes]) -> FlatIds:
+        encoded = [self.encode_one(text.decode(errors="replace")) for text in texts]
+        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+
+    def _encode_words(self, words: Sequence[bytes]) -> FlatIds:
+        ids = self.encode_one(f" {_SEPARATOR} ".encode().join([*words, b""]).decode(errors="replace"))
+        ends = np.flatnonzero(ids == self._separator_ids) if len(self._separator_ids) == 1 else ()
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
@@ -88,7 +98,7 @@ class Codec:
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._words) + np.arange(len(new))
         words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        ids = pa.concat_arrays([self._word_ids, self._encode_each(vocabulary.take(new))])
+        ids = pa.concat_arrays([self._word_ids, _encode_in_calls(vocabulary.take(new), self._encode_words)])
         remembered = len(words) if words.nbytes + ids.nbytes <= MAX_CACHE_BYTES else len(self._words) // 2
         self._words, self._word_ids = words[:remembered], ids[:remembered]
         return ids.take(slots)
@@ -107,3 +117,10 @@ def share_codec(spark: SparkSession, tokenizer_path: str) -> Callable[[], Codec]
         return shared.value["codec"]
 
     return codec
+
+
+def _encode_in_calls(texts: pa.Array, encode: Callable[[Sequence[bytes]], FlatIds]) -> pa.ListArray:
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    calls = [encode(raw[start:stop]) for start, stop in runs_of(pc.binary_length(texts).to_numpy(), CALL_BYTES)]
+    ids, counts = zip((np.empty(0, np.int32),) * 2, *calls)
+    return as_lists(np.concatenate(ids), np.concatenate(counts))

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlake.llm.codec import share_codec
+from ticketlake.llm.codec import RUN_BYTES, share_codec
 from ticketlake.llm.corpus import text_bytes, unique_texts
 from ticketlake.llm.words import as_blobs, chunks, offsets_of, runs_of
 from ticketlake.sources.files import file_system
@@ -134,7 +134,7 @@ def write_token_files(
     folder, codec = target.absolute(), share_codec(spark, tokenizer_path)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = chunks(batches)
+        runs = chunks(batches, RUN_BYTES)
         if (first := next(runs, None)) is None:
             return
         files, path = file_system(folder)

@@ -115,8 +115,8 @@ def runs_of(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(sizes)])
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``CHUNK_BYTES`` of ``text``."""
+def chunks(batches: Iterable[pa.RecordBatch], text_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about so many bytes of ``text``."""
     for batch in batches:
-        for start, stop in runs_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), CHUNK_BYTES):
+        for start, stop in runs_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), text_bytes):
             yield batch.slice(start, stop - start)
