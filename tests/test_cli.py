@@ -9,7 +9,7 @@ from tests.files import mail, workbook
 from tests.support import assert_same_table, rows_of, run_sql, tickets_of
 from ticketlake.cli import CHECKS_FAILED, main
 from ticketlake.definitions import sql_definition
-from ticketlake.sources.embedded import embedded_ticket_table
+from tests.embedded_database import embedded_ticket_table
 from ticketlake.sources.stored import StoredTable, queue_table, ticket_table
 from ticketlake.streaming import monitoring
 

@@ -16,7 +16,7 @@ from ticketlake.rules import Scope
 from ticketlake.schema import SLA_DURATION
 from ticketlake.sources.catalog import union_by_pattern
 from ticketlake.sources.database import DatabaseTable
-from ticketlake.sources.embedded import embedded_ticket_table
+from tests.embedded_database import embedded_ticket_table
 from ticketlake.sources.lookups import profile_lookups, refresh_lookups
 from ticketlake.sources.stored import StoredTable
 
