@@ -69,3 +69,12 @@ def test_suggestions_ignore_case_and_cope_with_unseen_words(spark):
     assert rows_of(suggested) == [("T1", "Voix", None), ("T2", "Voix", None), ("T3", "Fibre", None)]
     with pytest.raises(ValueError, match="to learn from"):
         families.fit_family_model(new)
+
+
+def test_every_one_of_many_families_can_be_suggested(spark):
+    own_words = ["".join(chr(ord("a") + int(digit)) for digit in f"{number:04d}") for number in range(400)]
+    rows = [{"description": f"panne {word}", "famille_probleme": word.upper()} for word in own_words]
+    model = families.fit_family_model(tickets_of(spark, *rows, rows[7]))
+    suggested = families.predict_family(model, tickets_of(spark, *rows, {"description": "1234 inconnu"}))
+    expected = [(None, "AAAH"), *((word.upper(),) * 2 for word in own_words)]
+    assert rows_of(suggested, "actual_family", "suggested_family") == expected

@@ -1,48 +1,69 @@
 """Suggest a root-cause family from a ticket's description.
 
 A ticket without a family counts against the provider's SLA, so filling these in matters. Naive Bayes
-suits the job: it trains in one aggregation and shrugs off the share of tickets that are mislabelled.
+suits the job: it trains in one aggregation and shrugs off the share of tickets that are mislabelled. The
+model is two tables and is applied by joins, so it holds any number of families and words.
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.columns import index_in
 from ticketlake.functions.dates import timestamp_literal
 from ticketlake.functions.text import fold_accents
-from ticketlake.operators.execution import spread
-from ticketlake.operators.reshape import column_values
+from ticketlake.operators.execution import checkpoint, spread
+from ticketlake.operators.joins import attach
 from ticketlake.schema import TICKET_KEY
 
-# The model holds a weight per family and hashed word, so both are bounded. Rarer labels are typing errors.
-MAX_FAMILIES = 200
-HASHED_WORDS = 1 << 14
+SMOOTHING = 0.05
 
 
-def fit_family_model(history: DataFrame) -> PipelineModel:
-    """Learn which words go with which family from the tickets that have both."""
-    labelled = _described(history).where(_family().isNotNull()).select("description", "famille_probleme")
-    families = [row[0] for row in column_values(labelled, "famille_probleme", max_records=MAX_FAMILIES).collect()]
-    if not families:
-        raise ValueError("No ticket has both a description and a root-cause family to learn from")
-    examples = spread(labelled).withColumn("label", index_in("famille_probleme", families)).dropna(subset="label")
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-        NaiveBayes(smoothing=0.05),
-        IndexToString(inputCol="prediction", outputCol="suggested_family", labels=families),
-    ]
-    return Pipeline(stages=stages).fit(_with_words(examples))
+class FamilyModel(NamedTuple):
+    """Each family's ``log_prior`` and ``log_unseen``, the log-likelihood of a word that it never had, and the
+    ``gain`` over that for each word that it did have."""
+
+    families: DataFrame
+    words: DataFrame
+    commonest: str
 
 
-def predict_family(model: PipelineModel, tickets: DataFrame) -> DataFrame:
-    """The ``suggested_family`` of each ticket that has a description, next to its ``actual_family``."""
-    scored = model.transform(_with_words(_described(tickets)))
-    return scored.select(TICKET_KEY, "suggested_family", _family().alias("actual_family"))
+def fit_family_model(history: DataFrame) -> FamilyModel:
+    """Learn which words go with which family from all the tickets that have both."""
+    labelled = spread(_described(history).select("description", _family().alias("family")).dropna())
+    sizes = checkpoint(labelled.groupBy("family").agg(F.log(F.count("*")).alias("log_prior")))
+    commonest = sizes.orderBy(F.desc("log_prior"), "family").first()
+    if commonest is None:
+        raise ValueError("No ticket has both a description and a root-cause family to learn from")
+    counts = checkpoint(labelled.select("family", F.explode(_words()).alias("word")).groupBy("family", "word").count())
+    spare_mass = SMOOTHING * counts.select("word").distinct().count()
+    log_unseen = F.log(SMOOTHING / (F.sum("count") + spare_mass))
+    return FamilyModel(
+        counts.groupBy("family").agg(log_unseen.alias("log_unseen")).join(sizes, "family"),
+        counts.select("word", "family", F.log1p(F.col("count") / SMOOTHING).alias("gain")),
+        commonest.family,
+    )
+
+
+def predict_family(model: FamilyModel, tickets: DataFrame) -> DataFrame:
+    """The ``suggested_family`` of each ticket that has a description, next to its ``actual_family``.
+
+    Each distinct set of words is scored once, against the families that share a word with it. A description
+    without any known word gets the commonest family.
+    """
+    described = spread(_described(tickets).select(TICKET_KEY, "description", _family().alias("actual_family")))
+    worded = checkpoint(described.withColumn("words", _words()).drop("description"))
+    worded = worded.withColumn("wording", F.unhex(F.md5(F.array_join("words", " "))))
+    uses = worded.dropDuplicates(["wording"]).select("wording", F.explode("words").alias("word"))
+    n_known = attach(uses, model.words.select("word").distinct(), ["word"], "left_semi").groupBy("wording").count()
+    gains = attach(uses, model.words, ["word"], "inner").groupBy("wording", "family").agg(F.sum("gain").alias("gain"))
+    # Sums of doubles vary in their last bits with the order of addition, which must not decide a tie.
+    loss = -F.expr("log_prior + count * log_unseen + gain").cast("float")
+    scored = attach(gains, model.families, ["family"]).join(n_known, "wording")
+    best = scored.groupBy("wording").agg(F.min_by("family", F.struct(loss, "family")).alias("family"))
+    suggestion = F.coalesce("family", F.lit(model.commonest)).alias("suggested_family")
+    return attach(worded, best, ["wording"]).select(TICKET_KEY, suggestion, "actual_family")
 
 
 def suggest_families(tickets: DataFrame, cutoff: datetime) -> DataFrame:
@@ -59,6 +80,6 @@ def _described(tickets: DataFrame) -> DataFrame:
     return tickets.where(F.trim("description") != "")
 
 
-def _with_words(tickets: DataFrame) -> DataFrame:
+def _words() -> Column:
     plain = fold_accents(F.upper(F.lower("description")))
-    return tickets.withColumn("words", F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)))
