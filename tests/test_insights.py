@@ -172,3 +172,22 @@ def test_sample_themes_cover_most_tickets_and_refine_the_families(spark, data_di
     assert len(rows) > 0.85 * tickets.count()
     assert 2 * len({row.famille_probleme for row in rows}) < len({row.theme for row in rows}) < 300
     assert sum(row.main_family == row.famille_probleme for row in rows) > 0.6 * len(rows)
+
+
+def test_a_long_theme_and_one_that_nobody_has_classified_come_out_whole(spark):
+    long = "le routeur principal du site redémarre tout seul toutes les dix minutes"
+    rows = [
+        *[{"description": f"{start} {long}", "famille_probleme": "Matériel"} for start in ("", "hier", "encore") * 3],
+        *[{"description": "câble arraché", "famille_probleme": "Fibre"}] * 10,
+        *[{"description": "certificat expiré sur le portail"}] * 200,
+    ]
+    assert rows_of(themes.client_themes(tickets_of(spark, *rows, client="a")), "theme", "main_family", "n_tickets") == [
+        ("certificat expiré sur le portail", None, 200),
+        ("câble arraché", "Fibre", 10),
+        (long, "Matériel", 9),
+    ]
+
+
+def test_rare_phrases_are_never_grown(spark):
+    clauses = spark.createDataFrame([(" ".join(f"w{n}" for n in range(2_000)), 4)], "clause string, count long")
+    assert themes._frequent_phrases(clauses, min_tickets=5).isEmpty()

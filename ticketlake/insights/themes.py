@@ -4,17 +4,19 @@ A description is mostly a symptom wrapped in stock wording ("URGENT", "depuis ce
 frequency cannot tell them apart; but only a symptom says something about the root cause. A theme is
 therefore a phrase whose tickets are spread over the root-cause families unlike tickets at large. Several
 such phrases lead to each family, which makes themes the finer grouping, and they need no stop-word list.
+
+Tickets without a family count as a family of their own, so a new fault that nobody has classified is found too.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.execution import checkpoint, spread
+from ticketlake.operators.execution import checkpoint, spread, with_computed
 from ticketlake.operators.joins import attach
 from ticketlake.operators.ordering import top_per_group
+from ticketlake.operators.reshape import union_all
 from ticketlake.schema import TICKET_KEY
 
-MIN_PHRASE_WORDS, MAX_PHRASE_WORDS = 2, 8
 MIN_THEME_TICKETS = 5
 
 _CLAUSE_BREAK = r"[.,;:!?()\[\]\r\n]+|\s-\s"
@@ -27,10 +29,12 @@ def ticket_themes(tickets: DataFrame, min_tickets: int = MIN_THEME_TICKETS) -> D
     Phrases are mined from the distinct clauses, of which there are far fewer than tickets.
     """
     clause = F.explode(_clauses(F.col("description"))).alias("clause")
-    described = spread(tickets.select(TICKET_KEY, "client", "famille_probleme", "description"))
-    mentions = checkpoint(described.select("*", clause).drop("description").where(F.col("clause").contains(" ")))
-    phrases = checkpoint(_phrases(mentions.groupBy("clause", "famille_probleme").count()))
-    themes = _themes(phrases, tickets, min_tickets)
+    family = F.nullif("famille_probleme", F.lit("")).alias("family")
+    described = tickets.select(TICKET_KEY, "client", "description", family)
+    mentions = checkpoint(spread(described).select("*", clause).drop("description").where("clause LIKE '% %'"))
+    phrases = _frequent_phrases(mentions.groupBy("clause").count(), min_tickets)
+    uses = attach(phrases, mentions.groupBy(_clause_id().alias("clause_id"), "family").count(), ["clause_id"])
+    themes = _themes(uses, described, min_tickets)
     per_clause = attach(phrases, themes, ["phrase"], "inner").groupBy("clause_id").agg(F.max("best").alias("best"))
     candidates = attach(mentions.withColumn("clause_id", _clause_id()), per_clause, ["clause_id"], "inner")
     strongest = candidates.groupBy(TICKET_KEY, "client").agg(F.max("best").alias("best"))
@@ -59,37 +63,69 @@ def _clause_id() -> Column:
     return F.md5("clause")
 
 
-def _phrases(clauses: DataFrame) -> DataFrame:
-    """Every run of consecutive words in each clause, of any length that a theme may have."""
-    words = clauses.withColumns({"words": F.split("clause", " "), "clause_id": _clause_id()})
-    lengths = F.sequence(F.lit(MIN_PHRASE_WORDS), F.least(F.size("words"), F.lit(MAX_PHRASE_WORDS)))
-    starts = F.sequence(F.lit(1), F.size("words") - F.col("n_words") + 1)
-    runs = F.transform(starts, lambda start: F.array_join(F.slice("words", start, "n_words"), " "))
-    return (
-        words.withColumn("n_words", F.explode(lengths))
-        .withColumn("phrase", F.explode(F.array_distinct(runs)))
-        .drop("clause", "words")
+def _frequent_phrases(clauses: DataFrame, min_tickets: int) -> DataFrame:
+    """Each ``clause_id`` with every ``phrase`` in it, of any length, that is mentioned often enough.
+
+    A phrase starts as a pair of words, at its first place in a clause, and grows only while it stays frequent.
+    In each round it also takes in the words that follow it everywhere, so long phrases need few rounds.
+    """
+    words = F.split("clause", " ").alias("words")
+    clauses = checkpoint(clauses.select(_clause_id().alias("clause_id"), words, "count"))
+    places = clauses.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
+    pairs = places.groupBy("clause_id", F.xxhash64(F.slice("words", "start", 2))).agg(F.min("start").alias("start"))
+    growing, rounds = pairs.withColumn("n_words", F.lit(2)), []
+    while not rounds or not growing.isEmpty():
+        rounds.append(checkpoint(_grown(growing, clauses, min_tickets)))
+        growing = rounds[-1].where("words_left > 0").withColumn("n_words", F.col("n_words") + 1)
+    return union_all(rounds)
+
+
+def _grown(candidates: DataFrame, clauses: DataFrame, min_tickets: int) -> DataFrame:
+    """The frequent ones of the candidates, each up to twice as long if all its mentions go on alike."""
+    per_clause = candidates.groupBy("clause_id").agg(F.collect_list(F.struct("start", "n_words")).alias("places"))
+    mentions = clauses.join(per_clause, "clause_id").select("*", F.inline("places")).selectExpr(
+        "clause_id",
+        "count",
+        "start",
+        "n_words",
+        "size(words) - start - n_words + 1 AS words_left",
+        "array_join(slice(words, start, n_words), ' ') AS phrase",
+        "slice(words, start + n_words, n_words) AS ahead",
+    )
+    support = mentions.groupBy("phrase").agg(
+        F.sum("count").alias("n"), F.min("ahead").alias("least"), F.max("ahead").alias("greatest")
+    )
+    agreement = F.array_append(F.zip_with("least", "greatest", lambda one, other: one.eqNullSafe(other)), False)
+    common = F.slice("least", 1, F.array_position(agreement, False) - 1)
+    frequent = with_computed(support.where(F.col("n") >= min_tickets), common=common).select("phrase", "common")
+    return attach(mentions, frequent, ["phrase"], "inner").selectExpr(
+        "clause_id",
+        "start",
+        "n_words + size(common) AS n_words",
+        "words_left - size(common) AS words_left",
+        "concat_ws(' ', phrase, common) AS phrase",
     )
 
 
-def _themes(phrases: DataFrame, tickets: DataFrame, min_tickets: int) -> DataFrame:
+def _themes(uses: DataFrame, tickets: DataFrame, min_tickets: int) -> DataFrame:
     """The phrases that are themes, each with a ``best`` record that sorts by strength.
 
     A phrase's evidence is the log-likelihood gained by knowing its own mix of families, less one per
     family in that mix, which is what chance alone would give. Weighting it by length makes a whole
-    symptom beat its fragments.
+    symptom beat its fragments. Only a phrase with enough classified tickets can be dismissed as stock wording.
     """
-    has_family = F.col("famille_probleme") != ""
-    families = tickets.where(has_family).groupBy("famille_probleme").agg(F.count("*").alias("family_size"))
+    families = tickets.groupBy("family").agg(F.count("*").alias("family_size"))
     priors = families.withColumn("prior", F.col("family_size") / families.agg(F.sum("family_size")).scalar())
-    uses = phrases.where(has_family).groupBy("phrase", "n_words", "famille_probleme").agg(F.sum("count").alias("n"))
-    n, total = F.col("n"), F.sum("n")
-    scored = attach(uses, priors, ["famille_probleme"]).groupBy("phrase", "n_words").agg(
+    mix = uses.groupBy("phrase", "n_words", "family").agg(F.sum("count").alias("n"))
+    n, total, is_unclassified = F.col("n"), F.sum("n"), F.col("family").isNull()
+    scored = attach(mix, priors, ["family"]).groupBy("phrase", "n_words").agg(
         total.alias("total"),
+        F.sum(F.when(is_unclassified, 0).otherwise(n)).alias("n_classified"),
         (F.sum(n * F.log(n / F.col("prior"))) - total * F.log(total) - F.count("*")).alias("evidence"),
-        F.min_by("famille_probleme", F.struct(-n, "famille_probleme")).alias("main_family"),
+        F.min_by("family", F.struct(is_unclassified, -n, "family")).alias("main_family"),
     )
     # Sums of doubles vary in their last bits with the order of addition, which must not decide a tie.
-    strength = (F.col("evidence") * F.col("n_words")).cast("float")
-    best = F.struct(strength.alias("strength"), F.col("phrase").alias("theme"), "main_family")
-    return scored.where((F.col("total") >= min_tickets) & (F.col("evidence") > 0)).select("phrase", best.alias("best"))
+    strength = F.expr("float(greatest(evidence, 0) * n_words) AS strength")
+    best = F.struct(strength, F.expr("total * n_words AS coverage"), F.col("phrase").alias("theme"), "main_family")
+    themes = scored.where((F.col("evidence") > 0) | (F.col("n_classified") < min_tickets))
+    return themes.select("phrase", best.alias("best"))
