@@ -48,11 +48,12 @@ def json_entries(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     exact = F.when(text.rlike(_RESPELT_NUMBER), F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')).otherwise(text)
-    # The reader stops after one value; making it go on to a closing null exposes trailing garbage.
-    wrapped = F.concat(F.lit("["), exact, F.lit(",null]"))
+    # The reader stops after one value. Making it go on to a closing marker exposes trailing garbage, and the
+    # text cannot supply that marker itself, since it is the text's own digest.
+    wrapped = F.concat(F.lit("["), exact, F.lit(',{"end":"'), F.md5(text), F.lit('"}]'))
     return let(
         F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON),
-        lambda values: F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0)),
+        lambda values: F.when(F.get(values, 1)["end"] == F.md5(text), F.get(values, 0)),
     )
 
 

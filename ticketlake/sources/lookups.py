@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType
+from pyspark.sql.types import DecimalType, FractionalType, IntegralType, StringType, StructField, StructType
 
 from ticketlake.functions.columns import as_column, quoted
 from ticketlake.operators.reshape import union_all
@@ -17,7 +17,7 @@ from ticketlake.sources.stored import StoredTable
 # Postal codes look like integers but must keep their leading zeros.
 STANDARD_OVERRIDES = {"code_postal": "string"}
 
-_CSV_OPTIONS = {"header": True, "escape": '"'}
+_CSV_OPTIONS = {"escape": '"', "multiLine": True, "lineSep": "\n"}
 _BIGINT_DIGITS, _DECIMAL_DIGITS = 18, 38
 _PROFILE_SCHEMA = (
     "table_name string, column_name string, position int, kind string, "
@@ -29,12 +29,13 @@ def read_lookup(spark: SparkSession, path: str, column_types: Mapping[str, str]
     """Read a CSV file with a header line, with empty values as null.
 
     Unless ``column_types`` gives its Spark type, a column is the first of integer, decimal, date and
-    boolean that fits all its values, or else text. A value that does not fit a given type is an error.
+    boolean that fits all its values, or else text. A value that does not fit a given type is an error, and
+    so is a header with a blank or repeated name. Numbers too long for any Spark type are kept exactly, as text.
     """
     texts = _read_texts(spark, path)
     evidence = texts.agg(*[_evidence(as_column(name)) for name in texts.columns]).first()
-    types = {name: _inferred_type(found) for name, found in zip(texts.columns, evidence)} | dict(column_types or {})
-    return texts.select(*[as_column(name).cast(types[name]).alias(name) for name in texts.columns])
+    given = {name: as_column(name).cast(kind).alias(name) for name, kind in (column_types or {}).items()}
+    return texts.select(*[given.get(name, _inferred(name, found)) for name, found in zip(texts.columns, evidence)])
 
 
 def refresh_lookups(
@@ -74,9 +75,13 @@ def profile_lookups(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 
 def _read_texts(spark: SparkSession, path: str) -> DataFrame:
     """Spark would take the first line's ending for all lines, so they are cut at LF and a CR is removed."""
-    header = spark.read.csv(literal_path(path), **_CSV_OPTIONS).schema
-    lines = spark.read.csv(literal_path(path), header, multiLine=True, lineSep="\n", **_CSV_OPTIONS)
-    first, last = header.names[0], header.names[-1]
+    header = spark.read.csv(literal_path(path), **_CSV_OPTIONS).first() or [None]
+    names = [(name or "").removesuffix("\r") for name in header]
+    if "" in names or len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"{path} needs a header whose names are not blank and differ in more than case: {names}")
+    schema = StructType([StructField(name, StringType()) for name in names])
+    lines = spark.read.csv(literal_path(path), schema, header=True, **_CSV_OPTIONS)
+    first, last = names[0], names[-1]
     without_return = F.nullif(F.regexp_replace(as_column(last), r"\r\z", ""), F.lit(""))
     return lines.where(~as_column(first).eqNullSafe("\r")).withColumn(last, without_return)
 
@@ -94,17 +99,29 @@ def _evidence(text: Column) -> Column:
     )
 
 
-def _inferred_type(found: Row) -> str:
+def _inferred(name: str, found: Row) -> Column:
+    text = as_column(name)
     if found.integer and found.whole_digits <= _BIGINT_DIGITS:
-        return "bigint"
-    if found.decimal:
-        scale = 0 if found.integer else max(found.decimals, 1)
-        precision = found.whole_digits + scale
-        return f"decimal({precision},{scale})" if precision <= _DECIMAL_DIGITS else "double"
-    return "date" if found.date else "boolean" if found.boolean else "string"
-
-
-def _kind(data_type: DataType) -> str:
+        return text.cast("bigint").alias(name)
+    if not found.decimal:
+        return text.cast("date" if found.date else "boolean" if found.boolean else "string").alias(name)
+    scale = 0 if found.integer else max(found.decimals, 1)
+    if found.whole_digits + scale <= _DECIMAL_DIGITS:
+        return text.cast(DecimalType(found.whole_digits + scale, scale)).alias(name)
+    return _plain_number(text).alias(name, metadata={"kind": "integer" if found.integer else "decimal"})
+
+
+def _plain_number(text: Column) -> Column:
+    """One spelling for each value: no plus sign and no needless zeros."""
+    whole, fraction = F.regexp_extract(text, r"\A[+-]?0*(\d*)", 1), F.regexp_extract(text, r"\.\d*[1-9]", 0)
+    sign = F.regexp_extract(text, r"\A-(?=.*[1-9])", 0)
+    return F.concat(sign, F.when(whole == "", "0").otherwise(whole), fraction)
+
+
+def _kind(field: StructField) -> str:
+    if "kind" in field.metadata:
+        return field.metadata["kind"]
+    data_type = field.dataType
     if isinstance(data_type, IntegralType) or (isinstance(data_type, DecimalType) and data_type.scale == 0):
         return "integer"
     if isinstance(data_type, FractionalType):
@@ -121,7 +138,7 @@ def _cells(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
         F.lit(name).alias("table_name"),
         F.lit(table.columns)[F.col("index")].alias("column_name"),
         (F.col("index") + 1).alias("position"),
-        F.lit([_kind(field.dataType) for field in table.schema])[F.col("index")].alias("kind"),
+        F.lit([_kind(field) for field in table.schema])[F.col("index")].alias("kind"),
         "value",
         "n",
     )
