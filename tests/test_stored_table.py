@@ -1,13 +1,18 @@
 """Stored tables: merging on read, replays, failed writes and compaction."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
+from ticketlake.operators.execution import spread
+from ticketlake.operators.joins import look_up
+from ticketlake.sources.folders import Location
 from ticketlake.sources.stored import StoredTable
+from ticketlake.streaming.batches import run_batches
 
 SCHEMA = "v string, k int"
 
@@ -96,3 +101,68 @@ def test_a_log_keeps_every_row(spark, frame, tmp_path):
         log.upsert(frame(a=1))
     with pytest.raises(ValueError, match="label"):
         log.append(frame(a=1), "../elsewhere")
+
+
+def numbers(spark, n):
+    return spark.range(n).selectExpr("sha2(string(id), 256) AS v", "int(id) AS k")
+
+
+def test_merging_changes_does_not_shuffle_the_compacted_rows(spark, settings, frame, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    table = StoredTable(spark, tmp_path / "an odd 'name' 100%", ["k"], SCHEMA)
+    table.upsert(numbers(spark, 1_000))
+    table.compact()
+    table.upsert(frame(new=7, added=-1))
+    merged = StoredTable(spark, table.path).read()
+    assert plan_of(merged).count("Exchange") == 1 and "Bucketed: true" in plan_of(merged)
+    assert merged.count() == 1_001 and rows_of(merged.where("k = 7")) == [("new", 7)]
+    assert spark.catalog.listTables(pattern="ticketlake_buckets*") == []
+
+
+def test_a_table_whose_path_looks_like_a_pattern_can_be_compacted(spark, frame, tmp_path):
+    table = StoredTable(spark, tmp_path / "table [1]", ["k"], SCHEMA)
+    table.upsert(frame(a=1, b=2))
+    table.compact()
+    table.upsert(frame(c=2))
+    assert rows_of(table.read()) == [("a", 1), ("c", 2)]
+
+
+def test_spreading_a_merged_table_starts_no_job(spark, table, frame):
+    table.replace(frame(a=1))
+    table.upsert(frame(b=2))
+    merged, tracker = table.read(), spark.sparkContext.statusTracker()
+    jobs_before = tracker.getJobIdsForGroup()
+    spread(merged)
+    assert set(tracker.getJobIdsForGroup()) <= set(jobs_before)
+
+
+def test_small_changes_are_folded_without_rewriting_the_rest(spark, frame, tmp_path):
+    rows = numbers(spark, 20_000)
+    table = StoredTable(spark, tmp_path, ["k"], SCHEMA, compact_after=2).seed(rows, rows)
+    for change in (frame(a=1, b=2), frame(c=1, gone=3), frame(d=2)):
+        table.upsert(change, deleted=F.col("v") == "gone")
+    assert rows_of(table.read().where("k BETWEEN 1 AND 3")) == [("c", 1), ("d", 2)]
+    assert (len(list(tmp_path.glob("*-full-*"))), len(list(tmp_path.glob("*-folded-*")))) == (1, 2)
+    table.upsert(rows.where("k > 9000"))
+    assert not table.has_changes() and table.read().count() == 19_999
+
+
+def test_a_small_batch_reads_only_some_pages_of_a_large_table(spark, table, frame):
+    rows = spark.range(2_000_000).selectExpr("'' AS v", "int(id) AS k")
+    found = look_up(table.seed(rows, rows).read_unmerged(), frame(wanted=1_234_567), ["k"])
+    assert len(found.collect()) == 1
+    store = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = store.executionsList().last().stages().mkString(",").split(",")
+    attempts = spark.sparkContext._jsc.sc().statusStore().lastStageAttempt
+    assert sum(attempts(int(stage)).inputRecords() for stage in stages) < 200_000
+
+
+def test_a_stream_takes_only_finished_appends_and_keeps_to_its_batch_limit(spark, frame, tmp_path):
+    log, sizes = StoredTable(spark, tmp_path / "log", schema=SCHEMA), []
+    for key in range(3):
+        log.append(frame(a=key).coalesce(1))
+    with patch.object(Location, "rename", side_effect=OSError("stopped")), pytest.raises(OSError):
+        log.append(frame(unfinished=9))
+    run_batches(log.stream(files_per_batch=2), lambda batch, _: sizes.append(batch.count()), str(tmp_path / "progress"))
+    assert sizes == [2, 1]

@@ -55,6 +55,9 @@ def run_refresh(
     with _stage("lookups"):
         refresh_lookups(spark, csv_folder, f"{lake}/lookups")
     with _stage("warehouse"):
+        # Five models read the tickets, and none of them should have to merge the changes again.
+        if tickets.has_changes():
+            tickets.compact()
         checks = build_warehouse(tickets.read(), f"{lake}/warehouse")
     return RefreshResult(warehouse_table(spark, f"{lake}/warehouse", FACT).read(), checks, report_failures(checks))
 

@@ -57,11 +57,14 @@ class Location:
 
     def write_note(self, name: str, text: str) -> None:
         """Write a new small text file into the folder. It appears whole or not at all."""
-        draft = self._path.suffix(f"/{name}.draft")
-        stream = self._files.create(draft)
+        stream = self._files.create(self._path.suffix(f"/{name}.draft"))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path.suffix(f"/{name}")):
-            raise OSError(f"Could not write {name} in {self._path}")
+        self.rename(f"{name}.draft", name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder a name that is still free."""
+        if not self._files.rename(self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")):
+            raise OSError(f"Could not write {new_name} in {self._path}")

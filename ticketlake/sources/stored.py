@@ -5,16 +5,19 @@ batch would cost too much. So every write goes to a new numbered subfolder, and
 
     tickets/00000001-full-<label>-<attempt>/      the whole table
     tickets/00000002-changes-<label>-<attempt>/   rows that are added, or replace those with their key
+    tickets/00000002-folded-<label>-<attempt>/    all changes so far, with one row per key
 
 A subfolder counts once Spark has marked it ``_SUCCESS``, so readers never see half a write. A write whose
 label is already there is skipped, so a replayed batch changes nothing. Nothing is ever deleted, and a
-DataFrame stays valid after later writes.
+DataFrame stays valid after later writes. Compaction stores the whole table in buckets of its keys, so that
+merging later changes shuffles only those.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,22 +25,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketlake.functions.columns import quoted
+from ticketlake.operators.execution import estimated_bytes
 from ticketlake.operators.merge import latest_per_key
 from ticketlake.schema import TABLE_SCHEMAS, TICKET_KEY, TICKET_SCHEMA
+from ticketlake.sources.buckets import read_bucketed, write_bucketed
 from ticketlake.sources.folders import Location, literal_path
 from ticketlake.sources.records import JSON_OPTIONS
 
-_VERSION_FOLDER = re.compile(r"(\d{8,})-(full|changes)-([\w.-]+)-[0-9a-f]{8}")
+# A table that is kept up to date folds its changes after this many writes, which keeps reads quick.
+WRITES_PER_FOLD = 100
+
+# Folding rewrites the whole table only once the changes have grown to this share of it.
+REWRITE_SHARE = 0.1
+BUCKET_BYTES = 128 << 20
+
+# Each kind of version includes the earlier kinds of the same number.
+_KINDS = ("changes", "folded", "full")
+_VERSION_FOLDER = re.compile(r"(\d{8,})-(changes|folded|full)-([\w.-]+)-[0-9a-f]{8}")
 _ORIGIN_NOTE = "_origin"
 _KEYS_NOTE = "_keys"
+_BUCKETS_NOTE = "_buckets"
 _NO_LABEL = "unlabelled"
 
 
 class _Version(NamedTuple):
-    """A finished write. A full version sorts after the changes of the same number, which it includes."""
+    """A finished write; ``kind`` is a position in ``_KINDS``."""
 
     number: int
-    is_full: bool
+    kind: int
     label: str
     path: str
 
@@ -46,7 +61,7 @@ class StoredTable:
     """A table in a folder. With ``keys`` it holds one row per non-null key; without, it is a log.
 
     A table remembers its keys from its first upsert. Give the ``schema`` of one that may be read before
-    any write. With ``compact_after``, it compacts itself once that many changes have piled up. One job
+    any write. With ``compact_after``, it folds its changes once that many have piled up. One job
     writes at a time.
     """
 
@@ -97,22 +112,36 @@ class StoredTable:
         base_paths, change_paths = self._live_paths()
         if not (self.keys and change_paths):
             return self._load(base_paths + change_paths, self.schema)
-        schema = self.schema and StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
-        changes = self._load(change_paths, schema)
+        changes = self._changes(change_paths)
         latest = changes if len(change_paths) == 1 else latest_per_key(changes, self.keys, ["_version"])
         current = latest.where("NOT _deleted").drop("_version", "_deleted")
         if not base_paths:
             return current
-        base = self._load(base_paths, self.schema)
-        return current.unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))
+        return current.unionByName(self._base(*base_paths).join(changes.select(*self.keys), self.keys, "left_anti"))
+
+    def read_unmerged(self) -> DataFrame:
+        """The current rows among others that they replaced, as a plain scan that every filter reaches.
+
+        This suits a table whose rows themselves tell which is the latest of a key.
+        """
+        base_paths, change_paths = self._live_paths()
+        return self._load(base_paths + change_paths, self.schema).drop("_version", "_deleted")
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that one write appended."""
         return self._load([version.path for version in self._versions() if version.label == label], self.schema)
 
-    def stream(self) -> DataFrame:
-        """The appended rows as a stream, at least once: a write that failed halfway may show twice."""
-        return self.spark.readStream.load(f"{literal_path(self.path)}/*-changes-*", self.file_format, self.schema)
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of all finished appends as a stream."""
+        reader = self.spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
+        return reader.load(f"{literal_path(self.path)}/[0-9]*-changes-*", self.file_format, self.schema)
+
+    def seed(self, rows: DataFrame, sized_like: DataFrame) -> Self:
+        """Fill a new table in buckets of its keys, as many as suit ``sized_like``. One with contents stays as it is."""
+        if not self.exists():
+            size = estimated_bytes(sized_like) if sized_like.inputFiles() else 0
+            self._write(self._aligned(rows), "full", 1, None, _buckets_for(size))
+        return self
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make the rows the table's whole contents."""
@@ -141,13 +170,20 @@ class StoredTable:
     def compact(self, cluster_by: Sequence[str] = ()) -> None:
         """Fold the changes into a new full version, so that reads have nothing left to merge.
 
-        Rows are sorted by ``cluster_by`` and the keys, or else by the first column, so that filters on
-        those skip whole files. The version takes the number of the last change that it is sure to include,
-        so a stream may go on writing meanwhile.
+        A table with keys is stored in buckets of them. With ``cluster_by``, rows are sorted by those columns
+        instead, so that filters on them skip whole files; a log is sorted by its first column. The version takes
+        the number of the last change that it is sure to include, so a stream may go on writing meanwhile.
         """
         number, rows = self._last_number(), self.read()
-        order = [quoted(name) for name in [*cluster_by, *self.keys] or rows.columns[:1]]
-        self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), "full", number, None)
+        if self.keys and not cluster_by:
+            self._write(rows, "full", number, None, _buckets_for(estimated_bytes(self.read_unmerged())))
+        else:
+            order = [quoted(name) for name in [*cluster_by, *self.keys] or rows.columns[:1]]
+            self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), "full", number, None)
+
+    def has_changes(self) -> bool:
+        """Whether anything was written since the last full version."""
+        return bool(self._live_paths()[1])
 
     def superseded(self) -> list[str]:
         """The subfolders whose rows reads no longer need, for a retention policy to expire.
@@ -161,7 +197,7 @@ class StoredTable:
         for name in self._folder.names():
             match = _VERSION_FOLDER.fullmatch(name)
             if match and name not in self._finished and self._folder.holds(f"{name}/_SUCCESS"):
-                self._finished[name] = _Version(int(match[1]), match[2] == "full", match[3], f"{self.path}/{name}")
+                self._finished[name] = _Version(int(match[1]), _KINDS.index(match[2]), match[3], f"{self.path}/{name}")
         return sorted(self._finished.values())
 
     def _last_number(self) -> int:
@@ -172,12 +208,35 @@ class StoredTable:
         base = [self._folder.read_note(_ORIGIN_NOTE)] if self._folder.holds(_ORIGIN_NOTE) else []
         changes = []
         for version in self._versions():
-            if version.is_full:
-                base, changes = [version.path], []
+            if _KINDS[version.kind] != "changes":
+                changes = []
+            if _KINDS[version.kind] == "full":
+                base = [version.path]
             else:
                 changes.append(version.path)
         return base, changes
 
+    def _base(self, path: str) -> DataFrame:
+        rows, folder = self._load([path], self.schema), Location(self.spark, path)
+        if not folder.holds(_BUCKETS_NOTE):
+            return rows
+        n_buckets = int(folder.read_note(_BUCKETS_NOTE))
+        return read_bucketed(self.spark, folder.absolute(), rows.schema, self.keys, n_buckets)
+
+    def _changes(self, paths: list[str]) -> DataFrame:
+        schema = self.schema and StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
+        return self._load(paths, schema)
+
+    def _fold(self) -> None:
+        """Merge the changes with each other; with the rest only if they are large or it has no buckets yet."""
+        base_paths, change_paths = self._live_paths()
+        if base_paths and Location(self.spark, *base_paths).holds(_BUCKETS_NOTE):
+            changes = self._changes(change_paths)
+            if estimated_bytes(changes) < REWRITE_SHARE * estimated_bytes(self._load(base_paths, self.schema)):
+                self._write(latest_per_key(changes, self.keys, ["_version"]), "folded", self._last_number(), None)
+                return
+        self.compact()
+
     def _aligned(self, rows: DataFrame, *marks: Column) -> DataFrame:
         self.schema = self.schema or rows.schema
         return rows.select(*map(quoted, self.schema.names), *marks)
@@ -189,7 +248,7 @@ class StoredTable:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
 
-    def _write(self, rows: DataFrame, kind: str, number: int, label: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, number: int, label: str | None, n_buckets: int = 0) -> None:
         if label in self.labels():
             return
         name = f"{number:08d}-{kind}-{label or _NO_LABEL}-{uuid.uuid4().hex[:8]}"
@@ -198,16 +257,30 @@ class StoredTable:
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if self.file_format == "json":
             options |= JSON_OPTIONS
-        rows.write.save(f"{self.path}/{name}", self.file_format, **options)
-        if self.compact_after and len(self._live_paths()[1]) >= self.compact_after:
-            self.compact()
+        # The catalog would take a path with characters such as [ for a pattern, so such a table has no buckets.
+        if n_buckets and literal_path(folder := self._folder.absolute()) == folder:
+            write_bucketed(rows, f"{folder}/{name}", self.keys, n_buckets, **options)
+            self._folder.write_note(f"{name}/{_BUCKETS_NOTE}", str(n_buckets))
+        elif kind == "changes" and not self.keys:
+            # A stream takes no notice of _SUCCESS, so an append gets its name only once it is complete.
+            rows.write.save(f"{self.path}/draft-{name}", self.file_format, **options)
+            self._folder.rename(f"draft-{name}", name)
+        else:
+            rows.write.save(f"{self.path}/{name}", self.file_format, **options)
+        if kind == "changes" and self.compact_after and len(self._live_paths()[1]) >= self.compact_after:
+            self._fold()
+
+
+def _buckets_for(size: int) -> int:
+    """Spark allows 100,000 buckets by default."""
+    return min(max(ceil(size / BUCKET_BYTES), 8), 100_000)
 
 
 def ticket_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored ticket table in a folder."""
-    return StoredTable(spark, path, [TICKET_KEY], TICKET_SCHEMA)
+    return StoredTable(spark, path, [TICKET_KEY], TICKET_SCHEMA, compact_after=WRITES_PER_FOLD)
 
 
 def queue_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored edit queue in a folder."""
-    return StoredTable(spark, path, ["id"], TABLE_SCHEMAS["edit_queue"])
+    return StoredTable(spark, path, ["id"], TABLE_SCHEMAS["edit_queue"], compact_after=WRITES_PER_FOLD)
