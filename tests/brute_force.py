@@ -126,9 +126,22 @@ def tickets_after_mail(data_dir, run_time):
 
 def tickets_after_folder(data_dir, run_time):
     """The ticket table after the drop folder's workbooks, taken one by one."""
+    files = sorted(load(data_dir, "workbooks"), key=lambda file: (file["modified_at"], file["file_name"]))
+    return _tickets_after_workbooks(data_dir, [file for file in files if file["file_name"].endswith(".xlsx")], run_time)
+
+
+def tickets_after_mailed_workbooks(data_dir, run_time):
+    """The ticket table if the drop folder is imported after each mail."""
+    files = list(attachments(data_dir, lambda name: name.endswith(".xlsx")))
+    last = {(file["mail_id"], file["source_file"]): file for file in files}
+    kept = [file for file in files if last[file["mail_id"], file["source_file"]] is file]
+    return _tickets_after_workbooks(data_dir, kept, run_time)
+
+
+def _tickets_after_workbooks(data_dir, files, run_time):
     versions = []
-    for file in sorted(load(data_dir, "workbooks"), key=lambda file: (file["modified_at"], file["file_name"])):
-        rows = (sheet(file["content"]) or {}) if file["file_name"].endswith(".xlsx") else {}
+    for file in files:
+        rows = sheet(file["content"]) or {}
         header = sorted(rows.get(3, {}).items(), reverse=True)
         columns = {SHEET_HEADERS[cell]: column for column, cell in header if cell in SHEET_HEADERS}
         for index, row in sorted(rows.items()):

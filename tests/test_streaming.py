@@ -4,21 +4,23 @@ import hashlib
 import json
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.files import deliver, mail, payload, thirds, workbook
+from tests.files import deliver, mail, payload, thirds, with_broken_part, workbook
 from tests.support import assert_same_table, failing_write, rows_of, run_sql, table_of, tickets_of
 from ticketlake.definitions import sql_definition
 from ticketlake.ingest.archive import archive_table
 from ticketlake.rules import STANDARD_RUN_TIME
 from ticketlake.schema import SLA_DURATION, TABLE_SCHEMAS
 from ticketlake.sources.messages import MAILED_ORDER, kafka_messages, kafka_records, message_folder, message_stream
-from ticketlake.sources.stored import ticket_table
+from ticketlake.sources.stored import StoredTable, ticket_table
 from ticketlake.sources.tables import read_table, stream_files, working_tickets
 from ticketlake.streaming import mailbox, monitoring, queries
 from ticketlake.streaming.batches import run_batches
@@ -39,7 +41,7 @@ def arrive(spark, tmp_path):
 @pytest.fixture(autouse=True)
 def frequent_compaction(monkeypatch):
     """Make the streams compact their state within the few batches that a test runs."""
-    monkeypatch.setattr("ticketlake.streaming.batches.BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("ticketlake.streaming.batches.WRITES_PER_FOLD", 2)
 
 
 @pytest.fixture
@@ -198,7 +200,7 @@ def test_a_late_mail_does_not_replace_a_newer_file(data_dir, arrive, tmp_path, c
     mails, folder = arrive("mails", middle, late, early), tmp_path / "drop"
     run_with_a_stop(lambda: mailbox.fill_drop_folder(mails, str(folder), checkpoint), "index")
     index, contents = newest_files(data_dir)
-    assert rows_of(mailbox.fill_drop_folder(mails, str(folder), checkpoint)) == index
+    assert rows_of(mailbox.fill_drop_folder(mails, str(folder), checkpoint)) == [(*row, row[0]) for row in index]
     assert {path.name: path.read_bytes() for path in folder.iterdir()} == contents
 
 
@@ -318,3 +320,77 @@ def test_a_late_rejection_takes_a_renumbering_back(spark, arrive, tmp_path, chec
         decision = table_of(spark, "edit_decisions", {"decision_id": decision_id, "edit_id": 1, "verdict": verdict})
         follow_decisions(arrive("edit_decisions", decision.toArrow()), queue, originals, corrected, checkpoint)
         assert rows_of(corrected.read(), "numero_ticket", "client") == [expected]
+
+
+def test_alerts_do_not_depend_on_the_order_of_batches(spark, data_dir, arrive, tmp_path, checkpoint):
+    updates = arrive("ticket_updates", *reversed(thirds(data_dir, "ticket_updates", "arrival")))
+    alerts = monitoring.alert_table(spark, tmp_path / "alerts")
+    monitoring.raise_breach_alerts(updates, read_table(spark, data_dir, "tickets"), alerts, checkpoint)
+    assert_same_table(alerts.read(), run_sql(sql_definition("breach_alert_stream"), data_dir))
+
+
+def test_what_the_ingest_remembers_is_bounded_by_its_tickets(spark, tmp_path, checkpoint):
+    source, tickets = tmp_path / "source", ticket_table(spark, tmp_path / "tickets")
+    source.mkdir()
+    for first in (0, 50):
+        (source / f"from-{first}").write_text("\n".join(f"{n}\t{payload(n % 3)}" for n in range(first, first + 50)))
+    ingest_stream(message_stream(spark, str(source), "text", 1), tickets, tickets.companion("rejected"), checkpoint)
+    remembered = StoredTable(spark, f"{checkpoint}/versions").read_unmerged()
+    assert rows_of(remembered) == [(97, "1"), (98, "2"), (99, "0")]
+
+
+def template(number, client):
+    return workbook(["Titre"], [], [], ["N° ticket", "Client"], [number, client])
+
+
+@contextmanager
+def rounds_with(*pauses):
+    """Do these things in the pauses of a running job, and then stop it."""
+    remaining = list(pauses)
+
+    def pause(_):
+        if not remaining:
+            raise InterruptedError
+        remaining.pop(0)()
+
+    with patch("ticketlake.streaming.batches.time", sleep=pause), pytest.raises(InterruptedError):
+        yield
+
+
+def test_any_name_is_imported_and_so_is_a_file_overwritten_while_the_job_runs(spark, tmp_path, checkpoint):
+    folder, tickets = tmp_path / "drop", ticket_table(spark, tmp_path / "tickets")
+    folder.mkdir()
+    for number, name in enumerate(["_b.xlsx", "GTR ?.xlsx", "Tickets 10:30.xlsx"]):
+        (folder / name).write_bytes(template(number, "first"))
+    with rounds_with(lambda: (folder / "_b.xlsx").write_bytes(template(0, "second"))):
+        import_folder(str(folder), tickets, checkpoint, every="1 second", files_per_batch=2)
+    assert rows_of(tickets.read(), "numero_ticket", "client") == [("0", "second"), ("1", "first"), ("2", "first")]
+
+
+def test_workbooks_of_the_sample_mailbox_reach_the_table(spark, each_data_dir):
+    expected = brute_force.tickets_after_mailed_workbooks(each_data_dir, STANDARD_RUN_TIME)
+    assert_same_table(queries.mailed_workbook_auto_import(spark, each_data_dir), expected)
+
+
+def test_the_mailed_import_loses_no_version_and_no_mail(spark, arrive, tmp_path, checkpoint):
+    def mails_of(**contents):
+        rows = [{"mail_id": int(name[1:]), "content": content} for name, content in contents.items()]
+        return arrive("mails", table_of(spark, "mails", *rows).toArrow())
+
+    mails_of(
+        m1=mail(("_b.xlsx", template("hidden", "x")), ("_b.xlsx", template("A", "first"))).as_bytes(),
+        m2=with_broken_part(mail(("_b.xlsx", template("B", "second")), ("../up.xlsx", b"junk"))),
+    )
+    mails = mails_of(m3=mail(("GTR ?.xlsx", template("C", "third"))).as_bytes())
+    folder, tickets = tmp_path / "drop", ticket_table(spark, tmp_path / "tickets")
+    with failing_write("tickets", after=1), pytest.raises(StreamingQueryException, match="write failed"):
+        mailbox.import_mailed_workbooks(mails, str(folder), tickets, checkpoint)
+    with rounds_with(lambda: (folder / "_b.xlsx").write_bytes(template("B", "by hand"))):
+        mailbox.import_mailed_workbooks(mails, str(folder), tickets, checkpoint)
+
+    assert rows_of(tickets.read(), "numero_ticket", "client") == [("A", "first"), ("B", "by hand"), ("C", "third")]
+    assert rows_of(tickets.companion("mailed/unreadable_mails").read(), "mail_id") == [(2,)]
+    skipped = tickets.companion("mailed/imported_files").read().where("reason IS NOT NULL")
+    assert rows_of(skipped, "file_name", "reason") == [("../up.xlsx", "unreadable")]
+    stored = dict(rows_of(StoredTable(spark, f"{checkpoint}/index").read(), "stored_name", "file_name"))
+    assert sorted(stored[path.name] for path in folder.iterdir()) == ["../up.xlsx", "GTR ?.xlsx", "_b.xlsx"]

@@ -16,7 +16,7 @@ from ticketlake.reports.exports import EmptySelectionError, export_client_workbo
 from ticketlake.reports.selection import browse_tickets
 from ticketlake.rules import Scope
 from ticketlake.schema import TICKET_COLUMNS
-from ticketlake.sources.files import safe_file_name
+from ticketlake.sources.files import stored_name
 from ticketlake.sources.mail import mail_attachments
 from ticketlake.sources.records import export_records
 from ticketlake.sources.tables import read_table
@@ -150,11 +150,12 @@ def test_catalogue_of_the_sample_mailbox(spark, each_data_dir):
 
 def test_unsafe_names_stay_inside_the_folder_and_apart():
     # Hostile attachment names, made up for the test.
-    names = ["../up.xlsx", "..\\up.xlsx", "/root.xlsx", "..", "", "_hidden.xlsx", "a:b.xlsx", "é" * 200 + ".xlsx"]
-    safe = [safe_file_name(name) for name in names]
+    names = ["../up.xlsx", "..\\up.xlsx", "/root.xlsx", "..", "", "a:b.xlsx", "é" * 200 + ".xlsx"]
+    safe = [stored_name(name, "hdfs://lake/drop") for name in names]
     assert len(set(safe)) == len(names)
     assert all(Path(name).name == name and name[0] not in "._" and len(name.encode()) < 255 for name in safe)
-    assert safe_file_name("Relevé 100% (copie).xlsx") == "Relevé 100% (copie).xlsx"
+    holdable = ["Relevé 100% (copie).xlsx", "GTR ?.xlsx", "Tickets 10:30.xlsx", "_export.xlsx"]
+    assert [stored_name(name, "file:/drop") for name in holdable] == holdable and "a:b.xlsx" not in safe
 
 
 def test_exported_workbooks_hold_each_selected_ticket_once(spark, data_dir, tmp_path):

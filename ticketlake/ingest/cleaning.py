@@ -64,6 +64,11 @@ def with_reject_reason(rows: DataFrame) -> DataFrame:
     return measured.withColumn("reason", reason)
 
 
+def storable_versions(updates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``closed_versions`` that the table can hold."""
+    return with_reject_reason(closed_versions(updates, rules)).where("reason IS NULL").drop("reason", "bad_column")
+
+
 def ticket_defaults(as_of: datetime | None = None) -> dict[str, Column]:
     """What the table puts in the columns that a new row leaves out, other than null."""
     return {"ingestion_timestamp": timestamp_literal(as_of)}

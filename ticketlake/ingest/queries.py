@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.ingest import archive, batches, messages, sheets
+from ticketlake.ingest import archive, batches, history, ledger, messages, sheets
 from ticketlake.rules import STANDARD_RUN_TIME
 from ticketlake.schema import SLA_DURATION, TICKET_KEY
 from ticketlake.session import work_folder
-from ticketlake.sources.mail import mail_attachments
 from ticketlake.sources.stored import StoredTable
 from ticketlake.sources.tables import read_table, working_tickets
 from ticketlake.sources.workbooks import read_workbooks
@@ -27,10 +26,24 @@ CLOSING_COLUMNS = (
 def attachment_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the mailbox's spreadsheets and list what the archive then holds."""
     originals = archive.archive_table(spark, work_folder(spark, "archive"))
-    archive.archive_files(mail_attachments(read_table(spark, data_dir, "mails")), originals)
+    archive.archive_mails(read_table(spark, data_dir, "mails"), originals)
     return archive.catalogue(originals.read())
 
 
+def mail_ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every mail and spreadsheet, how many rows reach the ticket table and where the others are lost."""
+    unreadable = StoredTable(spark, work_folder(spark, "unreadable-mails"))
+    return ledger.reconcile_mails(read_table(spark, data_dir, "mails"), unreadable)
+
+
+def ticket_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each ticket goes through, from the stored table to the end of the update feed."""
+    versions = history.history_table(spark, work_folder(spark, "history"))
+    history.start_history(read_table(spark, data_dir, "tickets"), versions)
+    history.extend_history(read_table(spark, data_dir, "ticket_updates"), versions)
+    return versions.read()
+
+
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell on the first sheet of every workbook, and the files that are not workbooks."""
     files = read_table(spark, data_dir, "workbooks").select("file_name", "content")

@@ -4,23 +4,24 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import PurePosixPath
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketlake.functions.dates import utc_wall_clock
-from ticketlake.sources.folders import Location, literal_path
+from ticketlake.operators.execution import checkpoint
+from ticketlake.sources.folders import Location
 from ticketlake.sources.tables import stream_files
 
-# Path separators, characters that Hadoop or Windows paths refuse, and prefixes that hide a file from Spark.
-_UNSAFE_IN_NAME = re.compile(r'[\x00-\x1f/\\:*?"<>|]|^[._]')
-MAX_NAME_BYTES = 240
+# What no file can be named: a path, or anything with a control character. Hadoop also refuses colons.
+_NO_NAME = r"[\x00-\x1f/\\]|\A\.{0,2}\Z"
+MAX_NAME_BYTES = 255
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -30,33 +31,35 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None
 
     Spark delivers each name once, and leaves out files that are hidden or have no bytes at all.
     """
-    return _described(stream_files(spark, folder, _BINARY_FILE, "binaryFile", files_per_batch))
+    name, modified_at = F.substring_index("path", "/", -1), utc_wall_clock("modificationTime")
+    files = stream_files(spark, folder, _BINARY_FILE, "binaryFile", files_per_batch)
+    return files.select(name.alias("file_name"), modified_at.alias("modified_at"), "content")
+
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``modified_at`` (UTC) of all files in a folder, also those that Spark's readers omit."""
+    folder = Location(spark, folder).absolute()
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The files without a single byte, if any, in the form of ``stream_folder``. Spark's readers omit them."""
-    files, root = file_system(Location(spark, folder).absolute())
-    empty = [entry for entry in files.get_file_info(fs.FileSelector(root)) if entry.is_file and entry.size == 0]
-    if not empty:
-        return None
-    listing = pa.table({"path": [entry.path for entry in empty], "nanos": [entry.mtime_ns for entry in empty]})
-    columns = {"modificationTime": F.expr("timestamp_millis(nanos div 1000000)"), "content": F.lit(b"")}
-    return _described(spark.createDataFrame(listing).withColumns(columns))
+    def list_all(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = file_system(folder)
+        entries = [entry for entry in files.get_file_info(fs.FileSelector(root)) if entry.is_file]
+        times = pa.array([entry.mtime_ns // 1000 for entry in entries], pa.timestamp("us"))
+        names = pa.array([entry.base_name for entry in entries], pa.string())
+        yield pa.record_batch({"file_name": names, "modified_at": times})
 
+    return spark.range(1, numPartitions=1).mapInArrow(list_all, "file_name string, modified_at timestamp_ntz")
 
-def replaced_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame | None:
-    """The files that a stream misses, if any: those with a ``known`` name but a new ``modified_at``."""
-    files = spark.read.load(literal_path(folder), "binaryFile")
 
-    def changed(listing: DataFrame) -> DataFrame:
-        return listing.join(known, "file_name", "left_semi").join(known, ["file_name", "modified_at"], "left_anti")
+def with_content(listed: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each listed file, read on the executors. A file that has gone since is left out."""
+    folder = Location(listed.sparkSession, folder).absolute()
 
-    times = _described(files, F.unix_millis("modificationTime").alias("millis"))
-    (earliest,) = changed(times).agg(F.min("millis")).first()
-    if earliest is None:
-        return None
-    # The reader applies this filter itself, and so does not open the older files.
-    return changed(_described(files.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(earliest)))))
+    def read(name: bytes) -> Iterator[pa.RecordBatch]:
+        files, root = file_system(folder)
+        with suppress(FileNotFoundError), files.open_input_file(f"{root}/{name.decode()}") as file:
+            yield pa.record_batch({"content": [file.read()]})
+
+    return explode_content(listed.withColumn("content", F.col("file_name").cast("binary")), read, "content binary")
 
 
 def explode_content(files: DataFrame, read: Callable[[bytes], Iterable[pa.RecordBatch]], fields: str) -> DataFrame:
@@ -77,14 +80,15 @@ def explode_content(files: DataFrame, read: Callable[[bytes], Iterable[pa.Record
     return files.mapInArrow(read_all, schema)
 
 
-def safe_file_name(name: str) -> str:
-    """The name itself if it can only mean one visible file inside a folder, else a distinct stand-in.
+def stored_name(name: str, folder: str) -> str:
+    """The name itself if the folder's file system can hold it, else a distinct stand-in.
 
     Names come from mails and client lists, so they cannot be trusted not to point somewhere else.
     """
-    if name and not _UNSAFE_IN_NAME.search(name) and len(name.encode()) <= MAX_NAME_BYTES:
+    refused = _NO_NAME if folder.startswith(("file:", "/")) else f"{_NO_NAME}|:"
+    if not re.search(refused, name) and len(name.encode()) <= MAX_NAME_BYTES:
         return name
-    cleaned = PurePosixPath(_UNSAFE_IN_NAME.sub("-", name))
+    cleaned = PurePosixPath(re.sub(refused, "-", name).lstrip("."))
     return f"{cleaned.stem[:40]}~{name_digest(name)}{cleaned.suffix[:10]}"
 
 
@@ -118,24 +122,23 @@ def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     draft = f"{root}/.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream
-    files.move(draft, f"{root}/{safe_file_name(name)}")
+    files.move(draft, f"{root}/{stored_name(name, folder)}")
+
 
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``content`` into the folder, straight from the executors.
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` into the folder under its ``file_name``, straight from the executors."""
+    Returns each ``file_name`` with the ``stored_name`` that the file has there.
+    """
     folder = prepared_folder(files.sparkSession, folder)
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                with new_file(folder, name.as_py()) as stream:
+            names = batch["file_name"].to_pylist()
+            for name, content in zip(names, batch["content"]):
+                with new_file(folder, name) as stream:
                     stream.write(content.as_buffer())
-            yield batch.select(["file_name"])
-
-    written = files.select("file_name", "content").mapInArrow(write_all, "file_name string")
-    written.write.save(format="noop", mode="append")
+            yield pa.record_batch({"file_name": names, "stored_name": [stored_name(name, folder) for name in names]})
 
-
-def _described(files: DataFrame, *extra_columns: Column) -> DataFrame:
-    name, modified_at = F.substring_index("path", "/", -1), utc_wall_clock("modificationTime")
-    return files.select(name.alias("file_name"), modified_at.alias("modified_at"), "content", *extra_columns)
+    written = files.select("file_name", "content").mapInArrow(write_all, "file_name string, stored_name string")
+    return checkpoint(written)

@@ -4,6 +4,7 @@ The jobs use no watermark and no streaming ``dropDuplicates``: the first would d
 and the second keep a ticket's earliest version. What they must remember lives in stored tables.
 """
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,12 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import all_of
 from ticketlake.operators.merge import latest_per_key
-from ticketlake.sources.stored import StoredTable
+from ticketlake.sources.stored import WRITES_PER_FOLD, StoredTable
 
-# A stream folds the changes to a table of its own after this many batches, which keeps its lookups quick.
-BATCHES_PER_COMPACTION = 100
 
-
-def state_table(spark: SparkSession, path: str, keys: Sequence[str] = (), schema: str | None = None) -> StoredTable:
+def state_table(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> StoredTable:
     """A table that a stream reads and writes in every batch."""
-    return StoredTable(spark, path, keys, schema, compact_after=BATCHES_PER_COMPACTION)
+    return StoredTable(spark, path, keys, schema, compact_after=WRITES_PER_FOLD)
 
 
 def run_batches(
@@ -47,23 +45,31 @@ def run_batches(
         query.stop()
 
 
-class VersionLog:
-    """The keys and order values that a stream has taken in, so that a late, older version cannot win."""
+def run_rounds(spark: SparkSession, catch_up: Callable[[], None], every: str | None) -> None:
+    """Call ``catch_up`` once, or again and again with a pause of ``every`` in between."""
+    catch_up()
+    while every is not None:
+        time.sleep(spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(every).intervalMs() / 1000)
+        catch_up()
+
+
+class LatestVersions:
+    """Where each key's latest version stands in a stream's order, so that a late, older version cannot win."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
-        self.table, self.keys, self.order = state_table(spark, path), list(keys), list(order)
+        self.table, self.keys, self.order = state_table(spark, path, keys), list(keys), list(order)
 
     def unseen(self, versions: DataFrame) -> DataFrame:
-        """The versions that are newer than every recorded version of their key.
+        """The versions that are newer than the recorded version of their key.
 
         Only entries from the batch's earliest order value onwards can matter. That filter reaches the
-        Parquet scan, so as long as batches arrive in order the log's rows are not read at all.
+        Parquet scan, so as long as batches arrive in order the table's rows are not read at all.
         """
         if not self.table.exists():
             return versions
         leading = versions.schema[self.order[0]]
         (earliest,) = versions.agg(F.min(leading.name).cast("string")).first()
-        recent = self.table.read().where(F.col(leading.name) >= F.lit(earliest).cast(leading.dataType))
+        recent = self.table.read_unmerged().where(F.col(leading.name) >= F.lit(earliest).cast(leading.dataType))
         seen = latest_per_key(recent, self.keys, self.order).alias("seen")
         same_key = all_of([F.col(f"seen.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys])
         seen_at, new_at = (F.struct(*[f"{side}.{name}" for name in self.order]) for side in ("seen", "new"))
@@ -73,6 +79,6 @@ class VersionLog:
         """The last version of each key, unless a later one has been recorded."""
         return latest_per_key(self.unseen(versions), self.keys, self.order)
 
-    def record(self, versions: DataFrame, label: str) -> None:
-        """Note the versions as taken in. Call this last, once their effects are stored."""
-        self.table.append(versions.select(*self.order, *self.keys), label)
+    def record(self, winners: DataFrame, label: str) -> None:
+        """Note the ``winners`` as taken in. Call this last, once their effects are stored."""
+        self.table.upsert(winners.select(*self.order, *self.keys), label)

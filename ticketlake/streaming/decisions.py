@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from ticketlake.corrections.changes import pending
 from ticketlake.corrections.patches import merge_patches, store_patches
 from ticketlake.corrections.workflow import assess_queue, first_verdicts
-from ticketlake.operators import execution
+from ticketlake.operators.execution import cached
 from ticketlake.operators.joins import look_up, matching
 from ticketlake.schema import TICKET_KEY
+from ticketlake.session import in_parallel
 from ticketlake.sources.stored import StoredTable
 from ticketlake.streaming.batches import run_batches, state_table
 
+VERDICTS_SCHEMA = "edit_id bigint, first_approval bigint, first_rejection bigint"
+
 
 def follow_decisions(
     decisions: DataFrame,
@@ -25,25 +28,44 @@ def follow_decisions(
 
     A pending edit applies if it was approved before it was ever rejected. A rejection that arrives late
     can thus take an edit back, so each ticket that a batch concerns is rebuilt from its original row.
-    ``queue`` and ``originals`` are snapshots that must stay the same for the life of the checkpoint.
+    What is needed of ``queue`` and ``originals`` is copied once into the checkpoint, in key buckets in which a
+    batch looks up its own keys. Of the decisions, only each edit's first verdicts are remembered.
     """
-    sound = pending(assess_queue(queue, originals)).where("refusal IS NULL")
-    edits = execution.checkpoint(sound.select("edit_id", TICKET_KEY, "patch"))
-    received = state_table(corrected.spark, f"{checkpoint}/decisions")
+    spark = corrected.spark
+    targets = StoredTable(spark, f"{checkpoint}/targets", ["edit_id"])
+    edits = StoredTable(spark, f"{checkpoint}/edits", [TICKET_KEY, "edit_id"])
+    edited = StoredTable(spark, f"{checkpoint}/originals", [TICKET_KEY])
+    if not all(table.exists() for table in (targets, edits, edited)):
+        sound = pending(assess_queue(queue, originals)).where("refusal IS NULL").select("edit_id", TICKET_KEY, "patch")
+        copies = [
+            lambda: targets.seed(sound.drop("patch"), queue),
+            lambda: edits.seed(sound, queue),
+            lambda: edited.seed(matching(originals, sound, [TICKET_KEY]), queue),
+        ]
+        in_parallel(spark, copies)
+    verdicts = state_table(spark, f"{checkpoint}/verdicts", ["edit_id"], VERDICTS_SCHEMA)
 
     def rebuild(batch: DataFrame, label: str) -> None:
-        received.append(batch, label)
-        concerned = matching(edits, batch, ["edit_id"]).select(TICKET_KEY).distinct()
-        related = matching(edits, concerned, [TICKET_KEY])
-        verdicts = first_verdicts(matching(received.read(), related, ["edit_id"]))
-        approved = verdicts.where("first_approval <= coalesce(first_rejection, first_approval)")
-        in_force = merge_patches(related.join(approved, "edit_id", "left_semi"), "edit_id")
-        with execution.cached(concerned.join(in_force, TICKET_KEY, "left")) as patches:
-            vacated = _new_numbers(related).subtract(_new_numbers(patches))
-            store_patches(corrected, look_up(originals, patches, [TICKET_KEY]), patches, label, vacated)
+        with cached(first_verdicts(batch)) as new:
+            known = look_up(verdicts.read_unmerged(), new, ["edit_id"])
+            verdicts.upsert(_earliest(known.unionByName(new)), label)
+            with (
+                cached(look_up(targets.read(), new, ["edit_id"]).select(TICKET_KEY).distinct()) as concerned,
+                cached(look_up(edits.read(), concerned, [TICKET_KEY])) as related,
+            ):
+                decided = _earliest(look_up(verdicts.read_unmerged(), related, ["edit_id"]))
+                approved = decided.where("first_approval <= coalesce(first_rejection, first_approval)")
+                in_force = merge_patches(related.join(approved, "edit_id", "left_semi"), "edit_id")
+                patches = concerned.join(in_force, TICKET_KEY, "left")
+                vacated = _new_numbers(related).subtract(_new_numbers(in_force))
+                store_patches(corrected, look_up(edited.read(), concerned, [TICKET_KEY]), patches, label, vacated)
 
     run_batches(decisions.select("decision_id", "edit_id", "verdict"), rebuild, checkpoint, every)
 
 
+def _earliest(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy("edit_id").agg(*[F.min(name).alias(name) for name in ("first_approval", "first_rejection")])
+
+
 def _new_numbers(edits: DataFrame) -> DataFrame:
     return edits.select(F.col("patch")[TICKET_KEY].alias(TICKET_KEY)).dropna()

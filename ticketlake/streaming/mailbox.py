@@ -1,25 +1,30 @@
 """Jobs on the stream of raw mails."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.ingest import sheets
-from ticketlake.ingest.archive import archive_files, with_fingerprint
+from ticketlake.ingest.archive import archive_mails, with_fingerprint
 from ticketlake.operators.execution import cached
 from ticketlake.operators.joins import matching
 from ticketlake.operators.merge import latest_per_key
 from ticketlake.session import in_parallel
-from ticketlake.sources.files import write_files
-from ticketlake.sources.mail import mail_attachments
+from ticketlake.sources.files import prepared_folder, write_files
+from ticketlake.sources.mail import attachments_in, mail_parts, unreadable_mails_in
 from ticketlake.sources.messages import MessageSink
 from ticketlake.sources.stored import StoredTable
 from ticketlake.sources.workbooks import read_workbooks
-from ticketlake.streaming.batches import run_batches, state_table
+from ticketlake.streaming.batches import run_batches, run_rounds, state_table
+from ticketlake.streaming.tickets import import_new_files, workbook_importer
 
+ROUND_PAUSE = "10 seconds"
 ATTACHMENT_ORDER = ("mail_id", "attachment_no")
 ATTACHMENT_KEYS = (*ATTACHMENT_ORDER, "archive_key")
 FOLDER_INDEX_SCHEMA = (
-    "file_name string, mail_id bigint, attachment_no int, n_bytes bigint, sha256 string, n_versions bigint"
+    "file_name string, mail_id bigint, attachment_no int, n_bytes bigint, sha256 string, n_versions bigint, "
+    "stored_name string"
 )
 
 
@@ -29,18 +34,19 @@ def publish_mailed_sheets(
     """Archive each mailed spreadsheet and publish one JSON message for each of its ticket rows.
 
     Messages are made from the archived bytes, so none can point at an original that was not kept. Files
-    that yield nothing are listed in the archive's ``skipped_files`` table.
+    that yield nothing are listed in the archive's ``skipped_files`` table, and mails with a broken part are
+    kept in its ``unreadable_mails``.
     """
     skipped = archive.companion("skipped_files")
 
     def publish(batch: DataFrame, label: str) -> None:
-        archive_files(mail_attachments(batch), archive, label)
+        archive_mails(batch, archive, label)
         files = archive.read_batch(label).select(*ATTACHMENT_KEYS, "source_file", "received_at", "content")
         with (
             cached(read_workbooks(files)) as grid,
             cached(sheets.locate_key(sheets.dedupe_headers(sheets.detect_header(grid, ATTACHMENT_KEYS)))) as headers,
         ):
-            messages = _row_messages(sheets.sheet_records(grid, headers, ATTACHMENT_KEYS))
+            messages = sheets.row_messages(grid, headers, ATTACHMENT_KEYS)
             outcomes = sheets.file_outcomes(grid, headers, ATTACHMENT_KEYS, has_key=F.col("key_index") >= 0)
             unusable = outcomes.where("reason IS NOT NULL")
             writes = [lambda: topic.append(messages, label), lambda: skipped.append(unusable, label)]
@@ -52,30 +58,76 @@ def publish_mailed_sheets(
 def fill_drop_folder(mails: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """Keep the newest mailed ``.xlsx`` file of each name in a folder, and return the folder's index.
 
-    The index tells which mail brought each file and how many versions of it have been received.
+    The index tells which mail brought each file, how many versions of it have been received, and its
+    ``stored_name``, which differs only if the file system cannot hold its own. Mails with a broken part are
+    kept in the checkpoint's ``unreadable_mails``.
     """
-    index = state_table(mails.sparkSession, f"{checkpoint}/index", ["file_name"], FOLDER_INDEX_SCHEMA)
+    drop_folder = _DropFolder(mails.sparkSession, folder, checkpoint, f"{checkpoint}/unreadable_mails")
 
     def deliver(batch: DataFrame, label: str) -> None:
-        files = mail_attachments(batch, [".xlsx"], any_case=False).withColumnRenamed("source_file", "file_name")
-        newest = with_fingerprint(latest_per_key(files, ["file_name"], ATTACHMENT_ORDER, count_as="n_versions"))
-        with cached(newest):
-            known = matching(index.read(), newest, ["file_name"]).select("file_name", F.struct("*").alias("known"))
+        with cached(_workbook_parts(batch)) as parts:
+            drop_folder.deliver(parts, label)
+
+    run_batches(mails, deliver, checkpoint, every)
+    return drop_folder.index.read().drop("attachment_no")
+
+
+def import_mailed_workbooks(
+    mails: DataFrame,
+    folder: str,
+    tickets: StoredTable,
+    checkpoint: str,
+    as_of: datetime | None = None,
+    every: str | None = ROUND_PAUSE,
+) -> None:
+    """The older route as one job, from the mailbox through the drop folder to the ticket table.
+
+    Each round fills the folder and imports every mail's version of a name, also one that the same batch has
+    overwritten already. The last row by mail, attachment and row number wins. The round then imports what
+    anyone else has put into the folder or changed there. Unreadable mails, skipped files and rejected rows are
+    recorded under the table's ``mailed`` folder. With ``every`` set to None, the job stops after one round.
+    """
+    records = f"{tickets.path}/mailed"
+    drop_folder = _DropFolder(tickets.spark, folder, checkpoint, f"{records}/unreadable_mails")
+    store = workbook_importer(tickets, (*ATTACHMENT_ORDER, "file_name"), records, as_of)
+
+    def deliver_and_import(batch: DataFrame, label: str) -> None:
+        with cached(_workbook_parts(batch)) as parts:
+            versions = latest_per_key(attachments_in(parts), ["mail_id", "file_name"], ["attachment_no"])
+            in_parallel(batch.sparkSession, [lambda: drop_folder.deliver(parts, label), lambda: store(versions, label)])
+
+    def catch_up() -> None:
+        run_batches(mails, deliver_and_import, checkpoint)
+        import_new_files(folder, tickets, f"{checkpoint}/folder", as_of, passed_over=drop_folder.index.read())
+
+    run_rounds(tickets.spark, catch_up, every)
+
+
+class _DropFolder:
+    """A folder with the newest mailed workbook of each name, and its index."""
+
+    def __init__(self, spark: SparkSession, folder: str, checkpoint: str, unreadable_mails: str):
+        self.folder, self.unreadable = prepared_folder(spark, folder), StoredTable(spark, unreadable_mails)
+        self.index = state_table(spark, f"{checkpoint}/index", ["file_name"], FOLDER_INDEX_SCHEMA)
+
+    def deliver(self, parts: DataFrame, label: str) -> None:
+        """Write those of a batch's attachments that are newer than the folder's files."""
+        self.unreadable.append(unreadable_mails_in(parts), label)
+        newest = latest_per_key(attachments_in(parts), ["file_name"], ATTACHMENT_ORDER, count_as="n_versions")
+        with cached(with_fingerprint(newest)) as newest:
+            known = matching(self.index.read(), newest, ["file_name"]).select("file_name", F.struct("*").alias("known"))
             compared = newest.join(known, "file_name", "left")
             known_order = F.struct(*[f"known.{name}" for name in ATTACHMENT_ORDER])
             is_newer = F.col("known").isNull() | (F.struct(*ATTACHMENT_ORDER) > known_order)
-            write_files(compared.where(is_newer), folder)
+            written = write_files(compared.where(is_newer), self.folder)
             entry = {
                 name: F.when(is_newer, F.col(name)).otherwise(F.col(f"known.{name}"))
-                for name in (*ATTACHMENT_ORDER, "n_bytes", "sha256")
+                for name in (*ATTACHMENT_ORDER, "n_bytes", "sha256", "stored_name")
             }
             entry["n_versions"] = F.col("n_versions") + F.coalesce("known.n_versions", F.lit(0))
-            index.upsert(compared.withColumns(entry), label)
-
-    run_batches(mails.select("mail_id", "content"), deliver, checkpoint, every)
-    return index.read().drop("attachment_no")
+            self.index.upsert(compared.join(written, "file_name", "left").withColumns(entry), label)
 
 
-def _row_messages(records: DataFrame) -> DataFrame:
-    counted = sheets.require_key(records).withColumn("n_filled", F.size(F.array_compact("cell_values")))
-    return sheets.encode_messages(sheets.add_lineage(counted, as_of="received_at"))
+def _workbook_parts(mails: DataFrame) -> DataFrame:
+    parts = mail_parts(mails.select("mail_id", "content"), [".xlsx"], any_case=False)
+    return parts.withColumnRenamed("source_file", "file_name")

@@ -1,10 +1,11 @@
 """Results that stay current while updates and messages stream in.
 
 Each job stores its result before the state that the result was worked out from. A batch that is replayed
-after a stop between the two writes therefore sees the same state as before and finishes the work.
+after a stop between the two writes therefore sees the same state as before and finishes the work. A
+snapshot of the tickets is read once, into narrow key buckets in which each batch looks up only its own keys.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.dates import hour_start
@@ -12,7 +13,7 @@ from ticketlake.functions.maps import json_object
 from ticketlake.functions.tickets import is_breach
 from ticketlake.ingest.cleaning import closed_versions
 from ticketlake.operators.execution import cached, spread, with_computed
-from ticketlake.operators.joins import attach, look_up, matching
+from ticketlake.operators.joins import attach, look_up
 from ticketlake.operators.merge import latest_per_key
 from ticketlake.operators.ordering import with_previous
 from ticketlake.operators.reshape import union_all
@@ -24,6 +25,9 @@ from ticketlake.streaming.batches import run_batches, state_table
 SLA_GROUP = ("client", "year_cloture", "month_no")
 _SLA_GROUP_SCHEMA = "client string, year_cloture int, month_no int"
 
+# The arrival that a ticket's row in the snapshot counts as: before any update.
+_FROM_SNAPSHOT = -(2**63)
+
 
 def sla_count_table(spark: SparkSession, path: str) -> StoredTable:
     """Tickets and breaches per client, stored year and closing month."""
@@ -31,9 +35,9 @@ def sla_count_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def alert_table(spark: SparkSession, path: str) -> StoredTable:
-    """The log of raised and cleared breach alerts."""
+    """The raised and cleared breach alerts, by the arrival of the update that caused each."""
     schema = f"arrival bigint, {TICKET_KEY} string, client string, alert string, {SLA_DURATION} int"
-    return StoredTable(spark, path, schema=schema)
+    return state_table(spark, path, ["arrival"], schema)
 
 
 def feed_health_table(spark: SparkSession, path: str) -> StoredTable:
@@ -42,25 +46,6 @@ def feed_health_table(spark: SparkSession, path: str) -> StoredTable:
     return state_table(spark, path, ["hour_start"], schema)
 
 
-class _SlaStates:
-    """Each ticket's SLA group and breach flag: as in the starting table until an update has been stored."""
-
-    def __init__(self, tickets: DataFrame, checkpoint: str, rules: Rules):
-        schema = f"{TICKET_KEY} string, arrival bigint, {_SLA_GROUP_SCHEMA}, breached boolean"
-        self.updated = state_table(tickets.sparkSession, f"{checkpoint}/states", [TICKET_KEY], schema)
-        self.derived = {"month_no": F.month("date_cloture"), "breached": is_breach(rules)}
-        self.initial = self.of(tickets.withColumn("arrival", F.lit(None).cast("bigint")))
-
-    def of(self, versions: DataFrame, *extra_columns: str) -> DataFrame:
-        """The state that each ticket version stands for."""
-        return versions.withColumns(self.derived).select(*self.updated.schema.names, *extra_columns)
-
-    def before(self, batch: DataFrame) -> DataFrame:
-        """The current state of those tickets in a batch that have one."""
-        known = look_up(self.initial.unionByName(self.updated.read()), batch, [TICKET_KEY])
-        return latest_per_key(known, [TICKET_KEY], ["arrival"])
-
-
 def maintain_sla_counts(
     updates: DataFrame,
     tickets: DataFrame,
@@ -74,20 +59,23 @@ def maintain_sla_counts(
     A newer closed version takes its ticket out of the old group and into the new one, so a batch rewrites
     only the groups that it touches. A version older than the current one changes nothing.
     """
-    states = _SlaStates(tickets, checkpoint, rules)
+    columns = (TICKET_KEY, "arrival", *SLA_GROUP, "breached")
+    states = state_table(counts.spark, f"{checkpoint}/states", [TICKET_KEY])
+    states.seed(_snapshot_states(tickets, rules).select(*columns), tickets)
     if not counts.exists():
-        counts.replace(_total(_contributions(states.initial, 1)))
+        counts.seed(_total(_contributions(states.read(), 1)), states.read())
 
     def adjust(batch: DataFrame, label: str) -> None:
-        with cached(states.before(batch)) as old:
+        known = look_up(states.read_unmerged(), batch, [TICKET_KEY])
+        with cached(latest_per_key(known, [TICKET_KEY], ["arrival"])) as old:
             versions = old.unionByName(batch)
             new = latest_per_key(versions, [TICKET_KEY], ["arrival"])
             stored = look_up(counts.read(), versions, SLA_GROUP)
             totals = _total(union_all([stored, _contributions(new, 1), _contributions(old, -1)]))
             counts.upsert(totals, label, deleted=F.col("n_tickets") == 0)
-            states.updated.upsert(new, label)
+            states.upsert(new, label)
 
-    run_batches(states.of(closed_versions(updates, rules)), adjust, checkpoint, every)
+    run_batches(_states(closed_versions(updates, rules), rules).select(*columns), adjust, checkpoint, every)
 
 
 def raise_breach_alerts(
@@ -100,39 +88,69 @@ def raise_breach_alerts(
 ) -> None:
     """Log an alert whenever a closed version turns a ticket into a breach, or back.
 
-    Tickets start as they are in the fixed snapshot ``tickets``. An alert cannot be taken back, so a
-    version that turns up in a later batch than a newer version of its ticket is passed over.
+    Tickets start as they are in the snapshot ``tickets``. Updates that come in arrival order only ever add
+    alerts. A latecomer is put in its place among its ticket's versions, which may add or withdraw the alert
+    of the version after it, so the alerts do not depend on how the feed is cut into batches.
     """
-    states = _SlaStates(tickets, checkpoint, rules)
+    columns = (TICKET_KEY, "arrival", "client", SLA_DURATION, "breached")
+    states = state_table(alerts.spark, f"{checkpoint}/states", [TICKET_KEY, "arrival"])
+    states.seed(_snapshot_states(tickets, rules).select(*columns), tickets)
 
     def alert(batch: DataFrame, label: str) -> None:
-        old = states.before(batch).selectExpr(TICKET_KEY, "arrival AS last_arrival", "breached AS started_breached")
-        fresh = attach(batch, old, [TICKET_KEY]).where("last_arrival IS NULL OR arrival > last_arrival")
-        steps = with_previous(fresh, [TICKET_KEY], ["arrival"], was_breached="breached")
-        flips = steps.where("breached != coalesce(was_breached, started_breached, false)")
-        alerts.append(flips.withColumn("alert", F.when(F.col("breached"), "raised").otherwise("cleared")), label)
-        states.updated.upsert(latest_per_key(steps, [TICKET_KEY], ["arrival"]), label)
-
-    run_batches(states.of(closed_versions(updates, rules), SLA_DURATION), alert, checkpoint, every)
+        earliest = batch.groupBy(TICKET_KEY).agg(F.min("arrival").alias("earliest"))
+        known = attach(look_up(states.read_unmerged(), batch, [TICKET_KEY]), earliest, [TICKET_KEY])
+        roles = {
+            "before": latest_per_key(known.where("arrival < earliest"), [TICKET_KEY], ["arrival"]),
+            "known": known.where("arrival >= earliest"),
+            "new": batch,
+        }
+        versions = union_all(rows.select(*columns, F.lit(role).alias("role")) for role, rows in roles.items())
+        versions = versions.groupBy(*columns).agg(F.min("role").alias("role"))
+        steps = with_previous(versions, [TICKET_KEY], ["arrival"], was_breached="breached").where("role != 'before'")
+        flips = F.expr("breached != coalesce(was_breached, false)")
+        named = steps.withColumn("alert", F.when(F.col("breached"), "raised").otherwise("cleared"))
+        alerts.upsert(named.where(flips | (F.col("role") == "known")), label, deleted=~flips)
+        states.upsert(steps.where("role = 'new'").select(*columns), label)
+
+    run_batches(_states(closed_versions(updates, rules), rules).select(*columns), alert, checkpoint, every)
 
 
 def watch_feed_health(messages: DataFrame, health: StoredTable, checkpoint: str, every: str | None = None) -> None:
     """Count each hour's messages, malformed payloads, resends and source files, however late they come.
 
-    Distinct counts do not add up across batches. So each batch logs a digest of its payloads, and the
-    hours that it touches are recounted from that log.
+    Distinct counts do not add up across batches. So a digest of each hour's payloads and file names is
+    remembered, and a batch adds only those that its hours have not had yet.
     """
-    digests = state_table(health.spark, f"{checkpoint}/digests")
+    keys = ["hour_start", "is_file", "digest"]
+    seen = state_table(health.spark, f"{checkpoint}/seen", keys, "hour_start timestamp_ntz, is_file int, digest binary")
+
+    def add(batch: DataFrame, label: str) -> None:
+        with cached(_digests(batch)) as digests:
+            span = digests.agg(F.min("hour_start").cast("string"), F.max("hour_start").cast("string")).first()
+            # The constant range lets the scan skip what is remembered of other hours.
+            in_span = F.col("hour_start").between(*[F.lit(end).cast("timestamp_ntz") for end in span])
+            items = digests.select("hour_start", F.posexplode(F.array("payload", "file")).alias("is_file", "digest"))
+            new = items.dropna().distinct().join(seen.read_unmerged().where(in_span), keys, "left_anti")
+            figures = (
+                health.read()
+                .where(in_span)
+                .join(digests.select("hour_start").distinct(), "hour_start", "left_semi")
+                .union(digests.selectExpr("hour_start", "1", "int(is_malformed)", "int(payload IS NOT NULL)", "0"))
+                .union(new.selectExpr("hour_start", "0", "0", "is_file - 1", "is_file"))
+            )
+            sums = [F.sum(name).alias(name) for name in figures.columns[1:]]
+            health.upsert(figures.groupBy("hour_start").agg(*sums), label)
+            seen.upsert(new, label)
 
-    def recount(batch: DataFrame, label: str) -> None:
-        digests.append(_payload_digests(batch), label)
-        touched = digests.read_batch(label)
-        span = touched.agg(F.min("hour_start").cast("string"), F.max("hour_start").cast("string")).first()
-        # The constant range lets the scan skip the files of all the batches from other hours.
-        nearby = digests.read().where(F.col("hour_start").between(*[F.lit(end).cast("timestamp_ntz") for end in span]))
-        health.upsert(_hourly_health(matching(nearby, touched, ["hour_start"])), label)
+    run_batches(messages.select("sent_at", "payload"), add, checkpoint, every)
 
-    run_batches(messages.select("sent_at", "payload"), recount, checkpoint, every)
+
+def _states(versions: DataFrame, rules: Rules) -> DataFrame:
+    return versions.withColumns({"month_no": F.month("date_cloture"), "breached": is_breach(rules)})
+
+
+def _snapshot_states(tickets: DataFrame, rules: Rules) -> DataFrame:
+    return _states(tickets, rules).withColumn("arrival", F.lit(_FROM_SNAPSHOT))
 
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:
@@ -144,23 +162,10 @@ def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*SLA_GROUP).agg(*[F.sum(name).alias(name) for name in ("n_tickets", "n_breaches")])
 
 
-def _payload_digests(messages: DataFrame) -> DataFrame:
-    described = with_computed(spread(messages), fields=json_object("payload")).select(
+def _digests(messages: DataFrame) -> DataFrame:
+    return with_computed(spread(messages), fields=json_object("payload")).select(
         hour_start("sent_at").alias("hour_start"),
-        F.unhex(F.sha2("payload", 256)).alias("digest"),
         F.col("fields").isNull().alias("is_malformed"),
-        F.col("fields")["source_file"].alias("source_file"),
-    )
-    return described.groupBy(*described.columns).agg(F.count("*").alias("n"))
-
-
-def _hourly_health(digests: DataFrame) -> DataFrame:
-    def messages_where(condition: str) -> Column:
-        return F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0))
-
-    return digests.groupBy("hour_start").agg(
-        F.sum("n").alias("n_messages"),
-        messages_where("is_malformed").alias("n_malformed"),
-        (messages_where("digest IS NOT NULL") - F.count_distinct("digest")).alias("n_resent"),
-        F.count_distinct("source_file").alias("n_files"),
+        F.unhex(F.sha2("payload", 256)).alias("payload"),
+        F.unhex(F.sha2(F.col("fields")["source_file"], 256)).alias("file"),
     )

@@ -23,7 +23,16 @@ def mail_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the mailbox leaves in the drop folder."""
     folder = work_folder(spark, "drop")
-    return mailbox.fill_drop_folder(stream_table(spark, data_dir, "mails"), f"{folder}/files", f"{folder}/checkpoint")
+    index = mailbox.fill_drop_folder(stream_table(spark, data_dir, "mails"), f"{folder}/files", f"{folder}/checkpoint")
+    return index.drop("stored_name")
+
+
+def mailed_workbook_auto_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket table once the mailbox's workbooks have passed through the drop folder into it."""
+    mails, tickets = stream_table(spark, data_dir, "mails"), working_tickets(spark, data_dir)
+    folder, checkpoint = work_folder(spark, "drop"), work_folder(spark, "checkpoint")
+    mailbox.import_mailed_workbooks(mails, folder, tickets, checkpoint, STANDARD_RUN_TIME, every=None)
+    return tickets.read()
 
 
 def ticket_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

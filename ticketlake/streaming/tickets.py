@@ -1,8 +1,8 @@
 """The two ways in which tickets reach the table: the message topic and the drop folder."""
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +17,17 @@ from ticketlake.rules import DEFAULT_RULES, Rules
 from ticketlake.schema import SHEET_HEADERS, TICKET_KEY
 from ticketlake.session import in_parallel
 from ticketlake.sources.database import DatabaseTable
-from ticketlake.sources.files import empty_files, replaced_files, stream_folder
+from ticketlake.sources.files import list_folder, with_content
 from ticketlake.sources.messages import MessageStream
 from ticketlake.sources.stored import StoredTable
 from ticketlake.sources.workbooks import read_workbooks
-from ticketlake.streaming.batches import VersionLog, run_batches
+from ticketlake.streaming.batches import LatestVersions, run_batches, run_rounds
 
 # Dropped workbooks follow one template: three title rows, then the exact headers, and one closed state.
 TEMPLATE_HEADER_ROW = 3
 TEMPLATE_CLOSED_STATE = "Clos"
 FILE_ORDER = ("modified_at", "file_name")
-IMPORTED_FILES_SCHEMA = "modified_at timestamp_ntz, file_name string, reason string, error string"
+RECEIVED_FILES_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
 
 
 def ingest_stream(
@@ -45,7 +45,7 @@ def ingest_stream(
     the stream is cut into batches and in whatever order those arrive.
     """
     messages, order = source
-    versions = VersionLog(tickets.spark, f"{checkpoint}/versions", [TICKET_KEY], order)
+    versions = LatestVersions(tickets.spark, f"{checkpoint}/versions", [TICKET_KEY], order)
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(screen_messages(batch, order, rules)) as screened:
@@ -69,7 +69,7 @@ def ingest_workbooks(
     and ``rejected_rows`` give the reason for every file and row that was left out. Imported rows are
     remembered with the table, so even a fresh checkpoint does not import them over later corrections.
     """
-    run_batches(_only_workbooks(files), _workbook_importer(tickets, as_of), checkpoint, every)
+    run_batches(_only_workbooks(files), workbook_importer(tickets, FILE_ORDER, tickets.path, as_of), checkpoint, every)
 
 
 def import_folder(
@@ -80,51 +80,80 @@ def import_folder(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """``ingest_workbooks`` for a drop folder, after catching up on what a file stream cannot see.
+    """Import the workbooks in a drop folder, once or ``every`` interval, also those that get overwritten."""
+    run_rounds(tickets.spark, lambda: import_new_files(folder, tickets, checkpoint, as_of, files_per_batch), every)
 
-    Those are files that were replaced under their name, and empty ones. An empty file is put on record as
-    unreadable, so it counts as replaced if it was only still being copied.
-    """
-    spark, imported = tickets.spark, tickets.companion("imported_files", IMPORTED_FILES_SCHEMA)
-    if imported.exists() and (replaced := replaced_files(spark, folder, imported.read())) is not None:
-        _workbook_importer(tickets, as_of)(replaced, uuid.uuid4().hex)
-    if (empty := empty_files(spark, folder)) is not None:
-        unrecorded = _only_workbooks(empty).join(imported.read(), list(FILE_ORDER), "left_anti")
-        imported.append(unrecorded.withColumns({"reason": F.lit("unreadable"), "error": F.lit("The file is empty")}))
-    ingest_workbooks(stream_folder(spark, folder, files_per_batch), tickets, checkpoint, as_of, every)
-
-
-def _only_workbooks(files: DataFrame) -> DataFrame:
-    return files.where(F.col("file_name").endswith(".xlsx"))
 
+def import_new_files(
+    folder: str,
+    tickets: StoredTable,
+    checkpoint: str,
+    as_of: datetime | None = None,
+    files_per_batch: int | None = None,
+    passed_over: DataFrame | None = None,
+) -> None:
+    """One round of ``import_folder``, leaving out the files whose ``file_name`` and ``sha256`` are ``passed_over``.
 
-def _workbook_importer(tickets: StoredTable, as_of: datetime | None) -> Callable[[DataFrame, str], None]:
-    versions = VersionLog(tickets.spark, f"{tickets.path}/imported_rows", [TICKET_KEY], [*FILE_ORDER, "row_idx"])
-    quarantine = tickets.companion("rejected_rows")
-    imported = tickets.companion("imported_files", IMPORTED_FILES_SCHEMA)
+    Spark's file stream delivers a name only once, and never an empty file or a name such as ``_b.xlsx``. So
+    each name with a new modification time is copied into a log, and ``ingest_workbooks`` streams that log.
+    """
+    spark = tickets.spark
+    received = StoredTable(spark, f"{checkpoint}/received", schema=RECEIVED_FILES_SCHEMA)
+    fresh = _only_workbooks(list_folder(spark, folder))
+    for known in (received, tickets.companion("imported_files")):
+        if known.exists():
+            fresh = fresh.join(known.read(), list(FILE_ORDER), "left_anti")
+    with cached(fresh):
+        if n_files := fresh.count():
+            n_parts = ceil(n_files / files_per_batch) if files_per_batch else spark.sparkContext.defaultParallelism
+            files = with_content(fresh.repartition(n_parts), folder)
+            received.append(files if passed_over is None else _without_content(files, passed_over))
+    if received.exists():
+        files = received.stream(1 if files_per_batch else None).where("content IS NOT NULL")
+        ingest_workbooks(files, tickets, checkpoint, as_of)
+
+
+def workbook_importer(
+    tickets: StoredTable, order: Sequence[str], records: str, as_of: datetime | None
+) -> Callable[[DataFrame, str], None]:
+    """A batch handler for files that ``order`` identifies and ranks. Its side tables go in the folder ``records``."""
+    versions = LatestVersions(tickets.spark, f"{records}/imported_rows", [TICKET_KEY], [*order, "row_idx"])
+    quarantine = StoredTable(tickets.spark, f"{records}/rejected_rows")
+    imported = StoredTable(tickets.spark, f"{records}/imported_files")
 
     def store(files: DataFrame, label: str) -> None:
         with (
             cached(read_workbooks(files)) as grid,
-            cached(sheets.detect_header(grid, FILE_ORDER, fixed_row=TEMPLATE_HEADER_ROW)) as headers,
+            cached(sheets.detect_header(grid, order, fixed_row=TEMPLATE_HEADER_ROW)) as headers,
         ):
             has_key = _has_column(TICKET_KEY)
-            rows = _closed_rows(sheets.rename_columns(grid, headers.where(has_key), FILE_ORDER, SHEET_HEADERS))
+            rows = _closed_rows(sheets.rename_columns(grid, headers.where(has_key), order, SHEET_HEADERS))
             writes = [
                 lambda: _store_winners(rows.where("reason IS NULL"), tickets, versions, as_of, label),
                 lambda: quarantine.append(rows.where("reason IS NOT NULL"), label),
             ]
             in_parallel(files.sparkSession, writes)
-            imported.append(sheets.file_outcomes(grid, headers, FILE_ORDER, has_key), label)
+            imported.append(sheets.file_outcomes(grid, headers, order, has_key), label)
 
     return store
 
 
+def _only_workbooks(files: DataFrame) -> DataFrame:
+    return files.where(F.col("file_name").endswith(".xlsx"))
+
+
+def _without_content(files: DataFrame, passed_over: DataFrame) -> DataFrame:
+    is_wanted = ~F.sha2("content", 256).eqNullSafe(F.col("sha256"))
+    compared = files.join(passed_over.select("file_name", "sha256"), "file_name", "left")
+    return compared.withColumn("content", F.when(is_wanted, F.col("content")))
+
+
 def _store_winners(
-    texts: DataFrame, tickets: StoredTable | DatabaseTable, versions: VersionLog, as_of: datetime | None, label: str
+    texts: DataFrame, tickets: StoredTable | DatabaseTable, versions: LatestVersions, as_of: datetime | None, label: str
 ) -> None:
-    tickets.upsert(conform_tickets(cast_measures(versions.winners(texts)), as_of), label)
-    versions.record(texts, label)
+    winners = versions.winners(texts)
+    tickets.upsert(conform_tickets(cast_measures(winners), as_of), label)
+    versions.record(winners, label)
 
 
 def _has_column(name: str) -> Column:
