@@ -139,3 +139,18 @@ def test_decisions_take_effect_in_order_and_survive_a_stop(spark, tickets, queue
     stored = rows_of(tickets.read(), "numero_ticket", "client", "service")
     assert stored == [("T1", "higher id", "kept"), ("T2", "a", "s"), ("T7", "a", "s")]
     assert dict(rows_of(queue.read(), "id", "status")) == {click[0]: click[3] for click in clicks[:-1]}
+
+
+@pytest.mark.parametrize("cut", [0, 1, 2])
+def test_a_review_ends_the_same_however_it_is_cut_into_runs(spark, tmp_path, cut):
+    tickets, queue = ticket_table(spark, tmp_path / "tickets"), queue_table(spark, tmp_path / "queue")
+    tickets.replace(tickets_of(spark, {"client": "a", "rsp": "a"}))
+    shared = {"status": "PENDING", "old_row": '{"numero_ticket": "T1", "client": "a", "rsp": "a"}'}
+    edits = [{"id": 1, "new_row": '{"client": "one", "rsp": "one"}'}, {"id": 2, "new_row": '{"client": "two"}'}]
+    queue.replace(table_of(spark, "edit_queue", *(shared | edit for edit in edits)))
+    clicks = [(1, 2, "approve", None), (2, 1, "approve", None), (3, 2, "reject", None)]
+    for run in filter(None, (clicks[:cut], clicks[cut:])):
+        outcomes = workflow.review_edits(table_of(spark, "edit_decisions", *run), tickets, queue)
+    assert rows_of(tickets.read(), "client", "rsp") == [("two", "one")]
+    expected = [(1, 2, "approved", "rejected"), (2, 1, "approved", "approved"), (3, 2, "rejected", "rejected")]
+    assert rows_of(outcomes) == expected

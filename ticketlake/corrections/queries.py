@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.corrections import changes, workflow
 from ticketlake.corrections.impact import sla_impact
+from ticketlake.corrections.overwrites import audit_overwrites
 from ticketlake.rules import STANDARD_SCOPE
 from ticketlake.sources.tables import read_table, working_queue, working_tickets
 
@@ -28,6 +29,11 @@ def pending_edit_sla_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sla_impact(read_table(spark, data_dir, "edit_queue"), read_table(spark, data_dir, "tickets"), STANDARD_SCOPE)
 
 
+def correction_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which approved corrections the update feed would keep, undo or replace."""
+    return audit_overwrites(read_table(spark, data_dir, "edit_queue"), read_table(spark, data_dir, "ticket_updates"))
+
+
 def admin_corrected_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table after the administrators' newly submitted edits."""
     tickets = working_tickets(spark, data_dir)

@@ -156,9 +156,10 @@ def submit_edits(requests: DataFrame, tickets: StoredTable, queue: StoredTable)
 def review_edits(decisions: DataFrame, tickets: StoredTable, queue: StoredTable) -> DataFrame:
     """Carry out approvals and rejections, and return the outcome of every decision so far.
 
-    Of the edits approved in one run, the highest id decides each cell. Rejecting an edit after it was
-    approved changes its status but does not undo it.
+    Of all the edits ever approved, in whichever run, the highest id decides each cell. Rejecting an edit after
+    it was approved changes its status but does not undo it.
     """
+    journal = queue.companion("decisions")
 
     def decide(fresh: DataFrame) -> DataFrame:
         return decide_edits(fresh, queue.read(), tickets.read())
@@ -167,13 +168,26 @@ def review_edits(decisions: DataFrame, tickets: StoredTable, queue: StoredTable)
         effective = entry.where(F.col("outcome").isin(APPROVED, REJECTED) & F.col("final_status").isNotNull())
         statuses = effective.selectExpr("edit_id AS id", "final_status AS status").distinct()
         writes = [
-            lambda: _correct(tickets, entry.where(F.col("outcome") == APPROVED), "edit_id", label),
+            lambda: _correct(tickets, _prevailing_cells(entry, journal.read()), "edit_id", label),
             lambda: queue.upsert(upserted_rows(queue.read(), statuses, ["id"]), label),
         ]
         in_parallel(queue.spark, writes)
 
-    journal = _journaled(queue.companion("decisions"), decisions, "decision_id", decide, carry_out)
-    return journal.select("decision_id", "edit_id", "outcome", "final_status")
+    outcomes = _journaled(journal, decisions, "decision_id", decide, carry_out)
+    statuses_now = queue.read().selectExpr("id AS edit_id", "status AS final_status")
+    return attach(outcomes.select("decision_id", "edit_id", "outcome"), statuses_now, ["edit_id"])
+
+
+def _prevailing_cells(entry: DataFrame, journal: DataFrame) -> DataFrame:
+    """An entry's approved changes, as one patch per cell, less those that an approved edit with a higher id sets."""
+
+    def cells(decided: DataFrame) -> DataFrame:
+        return decided.select(TICKET_KEY, "edit_id", F.explode("patch").alias("field", "value"))
+
+    rivals = cells(matching(journal, entry, [TICKET_KEY]))
+    highest = rivals.groupBy(TICKET_KEY, "field").agg(F.max("edit_id").alias("edit_id"))
+    prevailing = cells(entry).join(highest, ["edit_id", "field"], "left_semi")
+    return prevailing.withColumn("patch", F.create_map("field", "value"))
 
 
 def _correct(tickets: StoredTable, edits: DataFrame, id_column: str, label: str) -> None:
