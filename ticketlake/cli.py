@@ -13,12 +13,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.corrections import workflow
-from ticketlake.ingest import batches
+from ticketlake.ingest import batches, history
 from ticketlake.ingest.archive import archive_table
 from ticketlake.plans.named import named_queries
 from ticketlake.plans.refresh import run_refresh
 from ticketlake.quality.suite import Check, report_failures, run_checks
-from ticketlake.reports import charts, exports
+from ticketlake.reports import charts, decks, exports
 from ticketlake.reports.pack import REPORT_NAMES, write_report_pack
 from ticketlake.reports.selection import DATABASE_SPLIT_COLUMN, scan_database
 from ticketlake.rules import DEFAULT_RULES, Rules, Scope
@@ -60,7 +60,9 @@ OPTIONS = {
     "column_types": {"type": json.loads, "default": {}, "help": 'type overrides, such as {"code": "string"}'},
     "login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "rules": {"type": Rules.from_file, "default": DEFAULT_RULES, "help": "JSON file of business rules to override"},
-    "charts": {"action": "store_true", "help": "also store each client's charts"},
+    "charts": {"action": "store_true", "help": "also store each client's charts, plain and year on year"},
+    "requests": {"help": "Parquet log of report requests, in place of one selection"},
+    "once": {"action": "store_true", "help": "stop after one round"},
     "quarantine": {"help": "folder of the table of rejected rows (default: inside the stored ticket table)"},
     "raw_mails": {"action": "store_true", "help": "the source is a folder of raw mails named like 42.eml"},
     "cluster_by": {"nargs": "+", "default": (), "help": "columns that reads filter on"},
@@ -156,6 +158,31 @@ def import_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     import_folder(args.folder, tickets, args.checkpoint, args.run_time, args.every, args.files_per_batch)
 
 
+@command(
+    *STREAM_OPTIONS,
+    "once",
+    "raw_mails",
+    "run_time",
+    source=MAILS,
+    folder="the drop folder",
+    table=STORED_TICKETS,
+    checkpoint=CHECKPOINT,
+)
+def import_mailed_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill the drop folder from the mailbox and import it, by default every ten seconds."""
+    mails, tickets = _mails(spark, args), ticket_table(spark, args.table)
+    every = None if args.once else args.every or mailbox.ROUND_PAUSE
+    mailbox.import_mailed_workbooks(mails, args.folder, tickets, args.checkpoint, args.run_time, every)
+
+
+@command("rules", source=UPDATES, snapshot="Parquet tickets that a new history starts from", output="its folder")
+def keep_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a batch of ticket versions to the history of changes."""
+    versions = history.history_table(spark, args.output)
+    history.start_history(spark.read.parquet(args.snapshot), versions)
+    history.extend_history(spark.read.parquet(args.source), versions, args.rules)
+
+
 @command("login", "quarantine", "rules", source=UPDATES, table=TICKET_TARGET)
 def load_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a batch of closed ticket versions, all or nothing."""
@@ -181,7 +208,21 @@ def report_pack(spark: SparkSession, args: argparse.Namespace) -> None:
     """Produce the service reports for a selection."""
     pack = write_report_pack(_read(spark, args.source, args.login), _scope(args), args.output, args.reports, args.rules)
     if args.charts:
-        StoredTable(spark, f"{args.output}/charts").replace(charts.dashboard_charts(pack, args.rules))
+        for name, draw in (("charts", charts.dashboard_charts), ("year_on_year_charts", charts.year_on_year_charts)):
+            StoredTable(spark, f"{args.output}/{name}").replace(draw(pack, _scope(args), args.rules))
+
+
+@command(*SELECTION_OPTIONS, "requests", "rules", source=TICKETS, output="folder for the result tables")
+def review_decks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Produce the data of the service-review decks, for a log of requests or for one selection."""
+    if not (args.requests or args.years):
+        PARSER.error("give --requests or --years")
+    tickets = _read(spark, args.source, args.login)
+    if args.requests:
+        requests = spark.read.parquet(args.requests).where("screen = 'report'")
+    else:
+        requests = decks.requests_for(_scope(args), tickets)
+    decks.write_decks(requests, tickets, args.output, args.rules)
 
 
 @command(*SELECTION_OPTIONS, source=TICKETS, output="new folder for the workbooks")

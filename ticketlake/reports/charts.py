@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.columns import ColumnOrName, as_column, index_in, literal_map
+from ticketlake.functions.columns import ColumnOrName, as_column, index_in, literal_array, literal_map
 from ticketlake.functions.dates import month_label, period_months
 from ticketlake.operators.reshape import union_all
 from ticketlake.reports.service import COUNTED_REPORTS
@@ -24,10 +24,25 @@ CHART_TITLES = {
     "top_sites": "Top Sites Récurrents",
     "top_problems": "Top Problèmes Récurrents",
 }
+# The legend of the charts without months that have one.
+DATASET_LABELS = {"top_sites": "Incidents", "top_problems": "Occurrences"}
 # These charts list their labels in order; the other ones without months put the largest count first.
 SORTED_BY_LABEL = ("severity_distribution", "responsibility_distribution")
 
 
+def chart_title(years: Column) -> Column:
+    """The title of a row's ``report``. Two of them name the selection, by its ``client`` or its years."""
+    report, years = F.col("report"), years.cast("array<string>")
+    client, listed_years = F.concat(F.lit("- "), "client"), F.format_string("(%s)", F.concat_ws(", ", years))
+    detail = F.when(report == "monthly_incidents", client).when(report == "severity_distribution", listed_years)
+    return F.concat_ws(" ", literal_map(CHART_TITLES)[report], detail)
+
+
+def year_suffix(year: Column) -> Column:
+    """What follows a month's name when a chart shows several years."""
+    return F.concat(F.lit(" ("), F.substring(year.cast("string"), -2, 2), F.lit(")"))
+
+
 def interleave_years(monthly: DataFrame, scope: Scope) -> DataFrame:
     """Add the ``position`` and ``label`` that put the same month of different years side by side.
 
@@ -36,7 +51,7 @@ def interleave_years(monthly: DataFrame, scope: Scope) -> DataFrame:
     years, months = scope.sorted_years, period_months(scope.periods)
     label = month_label("month_no")
     if len(years) > 1:
-        label = F.concat(label, F.lit(" ("), F.substring(F.col("year").cast("string"), -2, 2), F.lit(")"))
+        label = F.concat(label, year_suffix(F.col("year")))
     position = index_in("month_no", months) * len(years) + index_in("year", years)
     return monthly.withColumns({"position": position, "label": label})
 
@@ -74,20 +89,47 @@ def category_series(
     )
 
 
-def dashboard_charts(pack: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every chart of every client in a stored report pack, all in the form of ``report_series``."""
+def listing_series(listings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fold the reports without months into one series each: its ``name``, if any, ``labels`` and ``data``."""
     report = F.col("report")
-    categories = pack.where(report.isin([name for name, counted in COUNTED_REPORTS.items() if not counted.monthly]))
     place = F.when(report.isin(*SORTED_BY_LABEL), 0).otherwise(-F.col("n"))
-    folded = category_series(categories, literal_map(CHART_TITLES)[report], "label", [place], by=["client", "report"])
-    dataset = F.struct(F.col("title").alias("label"), F.lit(None).cast("string").alias("stack"), "data")
-    charts = [folded.withColumn("datasets", F.array(dataset)).drop("data")]
+    folded = category_series(listings, literal_map(DATASET_LABELS)[report], "label", [place], [*by, "report"])
+    return folded.withColumnRenamed("title", "name")
+
+
+def dashboard_charts(pack: DataFrame, scope: Scope, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every chart of every client in a scope's stored report pack, all in the form of ``report_series``."""
+    report = F.col("report")
+    listings = pack.where(report.isin([name for name, counted in COUNTED_REPORTS.items() if not counted.monthly]))
+    datasets = F.array(_unstacked_dataset()).alias("datasets")
+    charts = [listing_series(listings, ["client"]).select("client", "report", "labels", datasets)]
     for name, counted in COUNTED_REPORTS.items():
         if counted.monthly:
             series = "label" if counted.label else None
             chart = report_series(pack.where(report == name), CHART_TITLES[name], series, counted.series(rules))
-            charts.append(chart.withColumn("report", F.lit(name)))
-    return union_all(charts)
+            charts.append(chart.withColumn("report", F.lit(name)).drop("title"))
+    return _titled(union_all(charts), scope)
+
+
+def year_on_year_charts(pack: DataFrame, scope: Scope, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The pack's two monthly splits as charts with one dataset per label and equal months side by side."""
+    splits = {name: counted.series(rules) for name, counted in COUNTED_REPORTS.items() if counted.monthly}
+    place = F.array_position(literal_map(splits, "array<string>")[F.col("report")], F.col("name"))
+    points = interleave_years(pack.withColumnRenamed("label", "name").where(place > 0), scope)
+    series = points.groupBy("client", "report", "name").agg(
+        _ordered_list("label", "position").alias("labels"), _ordered_list("n", "position").alias("data")
+    )
+    datasets = _ordered_list(_unstacked_dataset(), place).alias("datasets")
+    return _titled(series.groupBy("client", "report").agg(F.first("labels").alias("labels"), datasets), scope)
+
+
+def _unstacked_dataset() -> Column:
+    return F.struct(F.col("name").alias("label"), F.lit(None).cast("string").alias("stack"), "data")
+
+
+def _titled(charts: DataFrame, scope: Scope) -> DataFrame:
+    title = chart_title(literal_array(scope.years)).alias("title")
+    return charts.select("client", "report", title, "labels", "datasets")
 
 
 def _ordered_list(value: ColumnOrName, *order: ColumnOrName) -> Column:

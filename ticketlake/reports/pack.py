@@ -36,7 +36,7 @@ def report_pack(
     if monthly := {name: report for name, report in reports.items() if report.monthly}:
         parts.append(_zero_filled(counts, scope, monthly, rules))
     if listings := {name: report for name, report in reports.items() if not report.monthly}:
-        parts.append(_cut_to_length(counts, listings))
+        parts.append(cut_to_length(counts, listings, ["client"]))
     if BREACH_REPORT in names:
         entry = _entry(BREACH_REPORT, TICKET_KEY, monthly=False, n=F.lit(1))
         parts.append(sla_breaches(tickets, scope, rules).select("client", F.inline(F.array(entry))))
@@ -61,6 +61,16 @@ def write_report_pack(
     return reports.read()
 
 
+def cut_to_length(counts: DataFrame, reports: Mapping[str, CountedReport], by: Sequence[str]) -> DataFrame:
+    """Shorten the top lists. In a report without a limit each label is ranked alone, and so is kept."""
+    report = F.col("report")
+    length = literal_map({name: listing.top for name, listing in reports.items()}, "int")[report]
+    lists = counts.where(report.isin(*reports)).withColumn("alone", F.when(length.isNull(), F.col("label")))
+    longest = max(listing.top or 1 for listing in reports.values())
+    ranked = top_per_group(lists, [*by, "report", "alone"], [F.desc("n"), "label"], longest)
+    return ranked.where(length.isNull() | (F.col("position") <= length))
+
+
 def _entry(report: str, label: str | None, monthly: bool, n: Column) -> Column:
     """What one ticket contributes to one report."""
     period = [F.col(name) if monthly else F.lit(None).cast("int").alias(name) for name in ("year", "month_no")]
@@ -92,13 +102,3 @@ def _zero_filled(counts: DataFrame, scope: Scope, reports: Mapping[str, CountedR
     grid = zero_filled_counts(labelled, ["client", "report"], axes, F.col("n"))
     is_own = F.array_contains(literal_map(series, "array<string>")[report], F.col("label"))
     return grid.where(is_own).withColumn("label", F.nullif("label", F.lit(no_label)))
-
-
-def _cut_to_length(counts: DataFrame, reports: Mapping[str, CountedReport]) -> DataFrame:
-    """Shorten the top lists. In a report without a limit each label is ranked alone, and so is kept."""
-    report = F.col("report")
-    length = literal_map({name: listing.top for name, listing in reports.items()}, "int")[report]
-    lists = counts.where(report.isin(*reports)).withColumn("alone", F.when(length.isNull(), F.col("label")))
-    longest = max(listing.top or 1 for listing in reports.values())
-    ranked = top_per_group(lists, ["client", "report", "alone"], [F.desc("n"), "label"], longest)
-    return ranked.where(length.isNull() | (F.col("position") <= length))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators.ordering import page
 from ticketlake.operators.reshape import union_relations
-from ticketlake.reports import charts, exports, requests, selection, service
+from ticketlake.reports import charts, decks, exports, requests, selection, service
 from ticketlake.reports.pack import write_report_pack
 from ticketlake.rules import DEFAULT_RULES, STANDARD_SCOPE, Scope
 from ticketlake.schema import TICKET_KEY
@@ -98,7 +98,13 @@ def top_sites_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten charts of each client's dashboard, ready to draw."""
-    return charts.dashboard_charts(client_report_pack(spark, data_dir))
+    return charts.dashboard_charts(client_report_pack(spark, data_dir), STANDARD_SCOPE)
+
+
+def review_deck_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series of the service-review deck for every logged report request."""
+    logged = read_table(spark, data_dir, "report_requests").where(F.col("screen") == "report")
+    return decks.write_decks(logged, read_table(spark, data_dir, "tickets"), work_folder(spark, "decks"))
 
 
 def report_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,11 +83,16 @@ def month_axes(scope: Scope) -> dict[str, list[int]]:
 
 def classified(tickets: DataFrame, scope: Scope, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The scope's tickets with everything that reports group by. Spark drops what a report leaves unused."""
-    return reportable(tickets, scope).withColumns(
+    in_years = with_report_columns(reportable(tickets, scope), rules)
+    return in_years.withColumn("in_period", in_periods("date_cloture", scope.periods))
+
+
+def with_report_columns(tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the columns of ``classified`` that do not depend on a scope."""
+    return tickets.withColumns(
         {
             "year": F.col("year_cloture"),
             "month_no": F.month("date_cloture"),
-            "in_period": in_periods("date_cloture", scope.periods),
             "is_incident": is_incident(),
             "responsibility": responsibility(rules=rules),
             "sla_status": sla_status(rules),
@@ -153,7 +158,13 @@ def top_problems(tickets: DataFrame, scope: Scope, k: int | None = None) -> Data
 
 def sla_breaches(tickets: DataFrame, scope: Scope, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The tickets that missed the commitment, with an empty ``remarque`` for the account team to fill in."""
-    return report_scope(tickets, scope).where(is_breach(rules)).select(
+    return breach_details(report_scope(tickets, scope).where(is_breach(rules)))
+
+
+def breach_details(breaches: DataFrame, *leading_columns: str) -> DataFrame:
+    """What a review shows of each breach."""
+    return breaches.select(
+        *leading_columns,
         "client",
         TICKET_KEY,
         F.coalesce("description", F.lit(NO_DESCRIPTION)).alias("description"),

@@ -11,8 +11,12 @@ WITH titles(report, title) AS (
            ('top_problems', 'Top Problèmes Récurrents')
 ),
 points AS (
-    SELECT client, report, title, year::VARCHAR AS stack, n,
-           if(year IS NULL, title, coalesce(label, year::VARCHAR)) AS series,
+    SELECT client, report, year::VARCHAR AS stack, n,
+           title || CASE report WHEN 'monthly_incidents' THEN ' - ' || client
+                                WHEN 'severity_distribution' THEN ' (2023, 2024)' ELSE '' END AS title,
+           CASE WHEN year IS NOT NULL THEN coalesce(label, year::VARCHAR)
+                WHEN report = 'top_sites' THEN 'Incidents'
+                WHEN report = 'top_problems' THEN 'Occurrences' END AS series,
            coalesce({{french_months}}[month_no], label) AS point,
            coalesce(month_no, if(report LIKE '%distribution', 0, -n)) AS place
     FROM {{client_report_pack}} JOIN titles USING (report)
