@@ -6,7 +6,7 @@ estimates, without labels, how often each rule is right about good and about bad
 reject it, as it would if all rules had to pass.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import exp, log
 
@@ -60,12 +60,15 @@ DEFAULT_RULES = (
     Rule("repeated_phrases", "n_repeat_words <= 0.2 * n_words", "n_repeat_words > 0.5 * n_words"),
 )
 
-# Signals that count the matches of a pattern. Short words stand in for function words in any language.
-PATTERN_SIGNALS = {
+# Signals that count the matches of a pattern. Those about characters need to see none of a to z.
+CHARACTER_SIGNALS = {
     "n_symbols": r"[#*$%&|<>]",
-    "n_non_letters": rf"[^a-z{SPACES}\p{{L}}\p{{M}}]",
+    "n_non_letters": r"[^ \p{L}\p{M}]",
     "n_capitals": r"\p{Lu}",
     "n_doubled_marks": r"[!?#*$%&|<>~=]{2,}+",
+}
+# Those about words see each between two spaces. Short words stand in for function words in any language.
+WORD_SIGNALS = {
     "n_letterless_words": r" [^ \p{L}]++(?= )",
     "n_short_words": r" \p{L}{1,3}+[.,;:]?+(?= )",
 }
@@ -104,18 +107,20 @@ class LabelModel:
 def text_signals(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` of each row with the counts that rules can use.
 
-    Besides the ``PATTERN_SIGNALS`` these are ``n_words``, ``word_chars``, ``n_lines`` with a word,
+    Besides the counts of patterns these are ``n_words``, ``word_chars``, ``n_lines`` with a word,
     ``n_dup_lines`` among them that equal an earlier one, ``n_ended_lines`` that end like a sentence, and
     ``n_repeat_words`` that lie in a three-word window which the text has more than once.
     """
     lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
     parts = with_computed(docs.select("doc_id", "text"), words=words_in("text"), lines=lines)
-    parts = with_computed(parts, spaced=F.concat_ws(" ", F.lit(""), "words", F.lit("")))
+    unusual = F.array_join(F.regexp_extract_all(or_empty("text"), F.lit(f"[^a-z{SPACES}]+"), 0), " ")
+    parts = with_computed(parts, spaced=F.concat_ws(" ", F.lit(""), "words", F.lit("")), unusual=unusual)
     ended = F.filter("lines", lambda line: F.right(F.btrim(line, F.lit(" \t\r")), F.lit(1)).isin(*'.!?"”»。'))
     signals = {
         "n_words": F.size("words"),
         "word_chars": F.length("spaced") - F.size("words") - 1,
-        **{name: F.regexp_count("spaced", F.lit(pattern)) for name, pattern in PATTERN_SIGNALS.items()},
+        **{name: F.regexp_count("unusual", F.lit(pattern)) for name, pattern in CHARACTER_SIGNALS.items()},
+        **{name: F.regexp_count("spaced", F.lit(pattern)) for name, pattern in WORD_SIGNALS.items()},
         "n_lines": F.size("lines"),
         "n_ended_lines": F.size(ended),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
@@ -164,23 +169,39 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, min_probab
 
 
 def _repeat_words(words: Column, width: int = 3) -> Column:
-    """Sorting the windows by hash puts equal ones side by side, which keeps long texts at n log n."""
+    """Sorting the windows puts equal ones side by side, which keeps long texts at n log n.
+
+    Plain numbers sort far quicker than texts. So all windows are sorted as 32 bits of a hash followed by
+    their start, and only those that meet another there are sorted by their words.
+    """
+    start_bits = 2**32 - 1
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(width)]
+
+    def with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+        def keep(ordered: Column) -> Column:
+            def has_twin(item: Column, index: Column) -> Column:
+                return (key(item) == key(F.get(ordered, index - 1))) | (key(item) == key(F.get(ordered, index + 1)))
+
+            return F.filter(ordered, has_twin)
 
-    def window(_: Column, start: Column) -> Column:
-        return F.struct(F.xxhash64(*[words[start + step] for step in range(width)]).alias("key"), start.alias("start"))
+        return let(F.sort_array(items), keep)
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(item: Column, index: Column) -> Column:
-            return (item["key"] == F.get(windows, index - 1)["key"]) | (item["key"] == F.get(windows, index + 1)["key"])
+    def as_number(_: Column, start: Column) -> Column:
+        return F.xxhash64(*window(start)).bitwiseAND(~start_bits) + start
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def as_words(number: Column) -> Column:
+        start = number.bitwiseAND(start_bits).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(width)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0))), window)
-    return let(let(F.sort_array(windows), repeated_starts), covered)
+    numbers = F.transform(F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0))), as_number)
+    suspects = F.transform(with_twins(numbers, lambda number: number.bitwiseAND(~start_bits)), as_words)
+    return let(F.sort_array(with_twins(suspects, lambda suspect: suspect["words"])["start"]), covered)
 
 
 def _improved(model: LabelModel, patterns: Mapping[tuple[int, ...], int]) -> LabelModel:
