@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.corpus import fingerprint, one_row_per_id, text_bytes, unique_texts, with_component_id
-from ticketlake.llm.shared_keys import TYPICAL_WORD_BYTES, Keys, shared_keys
+from ticketlake.llm.shared_keys import KEYS_PER_SHARD, TYPICAL_WORD_BYTES, Keys, shared_keys
 from ticketlake.llm.words import offsets_of, seen_before, split_words, window_hashes, windows_of
 from ticketlake.operators.components import with_component
 from ticketlake.operators.execution import checkpoint, with_computed
@@ -60,7 +60,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     classes = _distinct_sets(sets, ratio)
     prefixes = classes.drop("segments", "digest")
     first_links = _similar(_pairs_with_leaders(_postings(prefixes, ratio)), classes, ratio)
-    grouped = checkpoint(with_component(prefixes, "doc_id", first_links.select("a", "b")))
+    grouped = _stored(with_component(prefixes, "doc_id", first_links.select("a", "b")))
     other_links = _similar(_pairs_across_groups(_postings(grouped, ratio)), classes, ratio)
     links = other_links.select("a", "b").union(grouped.select("doc_id", "component")).union(_copies(sets, classes))
     return with_component_id(sets.select("doc_id", "n_shingles"), "doc_id", links.where("a != b"))
@@ -97,6 +97,14 @@ def _exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
+def _stored(sets: DataFrame) -> DataFrame:
+    """Checkpoint a table of sets. It is read many times, so by no more tasks than its size calls for."""
+    sets = checkpoint(sets, free_shuffles=True)
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    (n_shingles,) = sets.coalesce(cores).agg(F.sum("n_shingles")).first()
+    return sets.coalesce(max(cores, (n_shingles or 0) // KEYS_PER_SHARD))
+
+
 def _shingle_keys(chunk: pa.RecordBatch, width: int) -> Keys:
     words = split_words(pc.ascii_lower(chunk["text"]))
     padding = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
@@ -125,7 +133,7 @@ def _ordered_sets(docs: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     ranked = with_computed(shared, ranks=F.when(can_link, F.sort_array(F.zip_with("hashes", "holders", rank))))
     digest = fingerprint("ranks", F.when(n_shared < size, F.col("doc_id")))
     sets = ranked.select("doc_id", size.alias("n_shingles"), "ranks", digest.alias("digest"))
-    return checkpoint(sets, free_shuffles=True)
+    return _stored(sets)
 
 
 def _distinct_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -151,7 +159,7 @@ def _distinct_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
             "segments": F.transform(F.array_distinct(F.transform("ranks", fragment_of)), segment),
         }
     )
-    return checkpoint(described.drop("ranks"), free_shuffles=True)
+    return _stored(described.drop("ranks"))
 
 
 def _copies(sets: DataFrame, classes: DataFrame) -> DataFrame:
