@@ -14,7 +14,8 @@ def test_attachments_beside_a_broken_part_or_deep_down_are_archived(spark, tmp_p
     deep = mail(("deep.xlsx", b"deep")).as_bytes()
     for level in range(1_500):
         deep = b"Content-Type: multipart/mixed; boundary=b%d\n\n--b%d\n%b\n--b%d--\n" % (level, level, deep, level)
-    contents = [with_broken_part(mail(("a.xlsx", b"a"))), deep, b"Content-Type: multipart/mixed; boundary=x\n\nno parts"]
+    partless = b"Content-Type: multipart/mixed; boundary=x\n\nno parts"
+    contents = [with_broken_part(mail(("a.xlsx", b"a"))), deep, partless]
     mails = table_of(spark, "mails", *({"mail_id": n, "content": content} for n, content in enumerate(contents)))
     archive = archive_table(spark, tmp_path)
     archive_mails(mails, archive)
