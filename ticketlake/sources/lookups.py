@@ -1,5 +1,6 @@
 """Static lookup tables, fully reloaded from a folder of CSV files."""
 
+import csv
 import re
 from collections.abc import Mapping
 from functools import partial
@@ -18,6 +19,8 @@ from ticketlake.sources.stored import StoredTable
 STANDARD_OVERRIDES = {"code_postal": "string"}
 
 _CSV_OPTIONS = {"escape": '"', "multiLine": True, "lineSep": "\n"}
+# The first record that is not blank, after any byte order mark. Only a quoted value can hold a line break.
+_HEADER = r'\A\uFEFF?(?:[ \t\r]*+\n)*+((?:"[^"]*+"|[^\r\n])*+)'
 _BIGINT_DIGITS, _DECIMAL_DIGITS = 18, 38
 _PROFILE_SCHEMA = (
     "table_name string, column_name string, position int, kind string, "
@@ -75,8 +78,8 @@ def profile_lookups(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 
 def _read_texts(spark: SparkSession, path: str) -> DataFrame:
     """Spark would take the first line's ending for all lines, so they are cut at LF and a CR is removed."""
-    header = spark.read.csv(literal_path(path), **_CSV_OPTIONS).first() or [None]
-    names = [(name or "").removesuffix("\r") for name in header]
+    header = spark.read.text(literal_path(path), wholetext=True).select(F.regexp_extract("value", _HEADER, 1)).first()
+    names = next(csv.reader(header or [""])) or [""]
     if "" in names or len({name.lower() for name in names}) < len(names):
         raise ValueError(f"{path} needs a header whose names are not blank and differ in more than case: {names}")
     schema = StructType([StructField(name, StringType()) for name in names])
