@@ -154,3 +154,29 @@ def test_a_review_ends_the_same_however_it_is_cut_into_runs(spark, tmp_path, cut
     assert rows_of(tickets.read(), "client", "rsp") == [("two", "one")]
     expected = [(1, 2, "approved", "rejected"), (2, 1, "approved", "approved"), (3, 2, "rejected", "rejected")]
     assert rows_of(outcomes) == expected
+
+
+@pytest.mark.parametrize("cuts", [(4,), (1, 2, 3, 4)])
+def test_queued_edits_follow_a_ticket_that_an_earlier_run_renumbered(spark, tickets, queue, cuts):
+    edits = [
+        edit("T1", client="lower id", service="kept", numero_ticket="T6"),
+        edit("T1", client="higher id", numero_ticket="T7"),
+        edit("T1", numero_ticket="T8"),
+        edit("T1", rsp="last"),
+    ]
+    queue.replace(queue_of(spark, *edits))
+    clicks = [(edit_id, "approve") for edit_id in (2, 1, 3, 4)]
+    with failing_write("former_numbers"), pytest.raises(OSError, match="on purpose"):
+        workflow.review_edits(decisions_of(spark, *clicks[: cuts[0]]), tickets, queue)
+    for cut in cuts:
+        workflow.review_edits(decisions_of(spark, *clicks[:cut]), tickets, queue)
+    stored = rows_of(tickets.read(), "numero_ticket", "client", "service", "rsp")
+    assert stored == [("T2", "a", "s", None), ("T3", "a", "s", None), ("T8", "higher id", "kept", "last")]
+
+
+def test_a_number_that_is_in_use_again_means_its_new_ticket(spark, tickets, queue):
+    queue.replace(queue_of(spark, edit("T1", numero_ticket="T7"), edit("T1", client="edited")))
+    workflow.review_edits(decisions_of(spark, (1, "approve")), tickets, queue)
+    tickets.upsert(tickets_of(spark, {"client": "sent again"}))
+    workflow.review_edits(decisions_of(spark, (1, "approve"), (2, "approve")), tickets, queue)
+    assert dict(rows_of(tickets.read(), "numero_ticket", "client")) == {"T1": "edited", "T2": "a", "T3": "a", "T7": "a"}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.corrections.changes import APPROVED, PENDING, REJECTED, SCREEN_PREFIX, edit_digest
 from ticketlake.corrections.patches import assess_edits, merge_patches, store_patches
+from ticketlake.corrections.renumbering import FormerNumbers
 from ticketlake.functions.columns import first_match
 from ticketlake.functions.maps import without_fields
 from ticketlake.operators.joins import attach, matching
@@ -157,18 +158,24 @@ def review_edits(decisions: DataFrame, tickets: StoredTable, queue: StoredTable)
     """Carry out approvals and rejections, and return the outcome of every decision so far.
 
     Of all the edits ever approved, in whichever run, the highest id decides each cell. Rejecting an edit after
-    it was approved changes its status but does not undo it.
+    it was approved changes its status but does not undo it. An edit still reaches its ticket if an earlier
+    run has given that a new number.
     """
-    journal = queue.companion("decisions")
+    journal, former = queue.companion("decisions"), FormerNumbers(tickets)
 
     def decide(fresh: DataFrame) -> DataFrame:
-        return decide_edits(fresh, queue.read(), tickets.read())
+        return former.followed(decide_edits(fresh, queue.read(), tickets.read()))
+
+    def correct(entry: DataFrame, label: str) -> None:
+        cells = _prevailing_cells(entry, former.followed(journal.read()))
+        _correct(tickets, cells, "edit_id", label)
+        former.record(entry, label)
 
     def carry_out(entry: DataFrame, label: str) -> None:
         effective = entry.where(F.col("outcome").isin(APPROVED, REJECTED) & F.col("final_status").isNotNull())
         statuses = effective.selectExpr("edit_id AS id", "final_status AS status").distinct()
         writes = [
-            lambda: _correct(tickets, _prevailing_cells(entry, journal.read()), "edit_id", label),
+            lambda: correct(entry, label),
             lambda: queue.upsert(upserted_rows(queue.read(), statuses, ["id"]), label),
         ]
         in_parallel(queue.spark, writes)
