@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from ticketlake.quality import groups, rows, sequences, tables
 from ticketlake.quality.rows import Range
 from ticketlake.quality.suite import ROW_CHECKS, TABLE_CHECKS, Check, report_failures, run_checks
@@ -116,6 +116,25 @@ def test_every_repeat_of_a_hot_value_fails(spark, many_partitions):
     assert rows_of(sequences.check_sequential_values(values, "n")) == [(300, 300, 300)]
 
 
+def test_integer_sequences_are_stitched_across_their_buckets(spark, many_partitions):
+    edge = 1 << sequences.BUCKET_BITS
+    groups = {"a": [-1, 0, 1, edge - 1, edge, edge, 9 * edge, None], None: [edge - 2, edge], "b": [5 * edge]}
+    values = spark.createDataFrame([(name, n) for name, own in groups.items() for n in own], "name string, n long")
+    assert rows_of(sequences.check_sequential_values(values, "n", by=["name"])) == [
+        (None, edge, edge - 2, 1),
+        ("a", edge - 1, 1, 1),
+        ("a", edge, edge, 1),
+        ("a", 9 * edge, edge, 1),
+    ]
+    assert sequences.check_sequential_values(values.where("false"), "n").isEmpty()
+
+
+def test_a_monthly_sequence_of_dates_needs_no_sorted_copy(spark):
+    months = spark.createDataFrame([("a", date(2024, month, 1)) for month in (1, 2, 5)], "name string, day date")
+    found = sequences.check_sequential_values(months, "day", datepart="month", by=["name"])
+    assert rows_of(found) == [("a", date(2024, 5, 1), date(2024, 2, 1), 1)] and "_slice" not in plan_of(found)
+
+
 @pytest.mark.parametrize(("gaps", "failing"), [("allowed", [5]), ("not_allowed", [2, 5]), ("required", [1, 5])])
 def test_gap_rules(spark, gaps, failing):
     spans = [(date(2024, 1, first), date(2024, 1, last)) for first, last in ((1, 2), (2, 3), (5, 8), (7, 9))]

@@ -3,16 +3,21 @@
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from ticketlake.functions import dates
 from ticketlake.functions.columns import as_column, quoted
+from ticketlake.operators.joins import attach
 from ticketlake.operators.ordering import with_next, with_previous
 
 # How a range's upper bound must compare with the next range's lower bound.
 GAP_RULES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
 
+# Integers are compared in buckets of 2 ** BUCKET_BITS consecutive values.
+BUCKET_BITS = 16
+
 
 def check_sequential_values(
     rows: DataFrame, column: str, interval: int = 1, datepart: str | None = None, by: Sequence[str] = ()
@@ -23,11 +28,19 @@ def check_sequential_values(
     same value; they are listed once, with ``n_rows`` counting them.
     """
     value, step = as_column(column), F.lit(interval) if datepart is None else dates.interval(interval, datepart)
-    counts = rows.where(value.isNotNull()).groupBy(*map(quoted, by), value).agg(F.count("*").alias("_n"))
+    values = rows.where(value.isNotNull()).select(*map(quoted, by), value)
+    counts = values.groupBy(*map(quoted, by), value).agg(F.count("*").alias("_n"))
     first = F.struct(F.col("_previous"), (value != F.col("_previous") + step).cast("bigint"))
     repeats = F.struct(value.alias("_previous"), F.col("_n") - 1)
     findings = F.inline(F.array(first, repeats)).alias("previous_value", "n_rows")
-    paired = with_previous(counts, by, [column], _previous=column)
+    value_type = values.schema[-1].dataType
+    if isinstance(value_type, DateType):
+        # The calendar bounds a group's distinct dates, so a plain window is safe.
+        paired = counts.withColumn("_previous", F.lag(value).over(Window.partitionBy(*map(quoted, by)).orderBy(value)))
+    elif isinstance(value_type, IntegralType):
+        paired = _suspect_integers(values, counts, by, value, step)
+    else:
+        paired = with_previous(counts, by, [column], _previous=column)
     return paired.select(*map(quoted, by), value, findings).where("n_rows > 0")
 
 
@@ -53,3 +66,20 @@ def check_exclusive_ranges(
     paired = with_next(rows, by, [lower, upper, *tie_breakers], next_start=lower, _has_next=F.lit(True))
     flagged = paired.withColumns({"valid_range": in_order.eqNullSafe(True), "clear_of_next": is_clear.eqNullSafe(True)})
     return flagged.where("NOT (valid_range AND clear_of_next)").drop("_has_next")
+
+
+def _suspect_integers(
+    values: DataFrame, counts: DataFrame, by: Sequence[str], value: Column, step: Column
+) -> DataFrame:
+    """The ``counts`` that may fail, with their ``_previous`` value.
+
+    Values are compared within their bucket, and those that pass there go no further. A bucket's first value
+    follows the last of the bucket before it, which comes from a table with one row per bucket.
+    """
+    keys, bucket = [*by, "_bucket"], F.shiftright(value.cast("bigint"), BUCKET_BITS)
+    in_bucket = Window.partitionBy(*map(quoted, keys)).orderBy(value)
+    paired = counts.withColumn("_bucket", bucket).withColumn("_previous", F.lag(value).over(in_bucket))
+    suspects = paired.where((F.col("_n") > 1) | ~value.eqNullSafe(F.col("_previous") + step))
+    ends = values.withColumn("_bucket", bucket).groupBy(*map(quoted, keys)).agg(F.max(value).alias("_last"))
+    stitched = attach(suspects, with_previous(ends, by, ["_bucket"], _carried="_last"), keys)
+    return stitched.withColumn("_previous", F.coalesce("_previous", "_carried"))
