@@ -38,6 +38,14 @@ def test_toxicity_is_learned_from_a_skip_gram_whose_words_are_harmless_alone(spa
     assert len(model.features) < 100
 
 
+def test_toxicity_carries_over_to_forms_of_a_slur_that_were_never_labelled(spark):
+    # "zorkbla" is a slur made up for the test, and no two documents have it with the same ending.
+    docs = documents_of(spark, {n: planted(prose(80, n), [f"zorkbla{n}"] * (n % 4 == 0), n) for n in range(600)})
+    model = train_toxicity(docs, labels_of(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    predicted = rows_of(score_toxicity(docs, model).where("doc_id >= 400"), "doc_id", "predicted")
+    assert predicted == [(n, int(n % 4 == 0)) for n in range(400, 600)]
+
+
 def test_quality_is_learned_from_parts_of_words_that_are_all_new(spark):
     # Odd documents are corrupted on purpose: by a suffix, or by saying one word over and over.
     spoiled = {1: lambda n: prose(60, n).replace(" ", f"{n}xx "), 3: lambda n: f"word{n} " * 60}

@@ -35,15 +35,21 @@ PASSAGE_WORDS = 500
 class FtrlSettings:
     """Features are n-grams of up to ``max_ngram`` words and pairs with up to ``max_skip`` words between them.
 
-    Those in fewer than ``min_documents`` texts get no weight. ``alpha`` and ``beta`` shape the learning rates,
-    and ``l1`` and ``l2`` are penalties per pass. Each step hides the share ``dropout`` of a text's features, so
-    that a rare slur is learned even if it always stands beside a common one. A small sample gets more than
-    ``epochs`` passes if it needs them to reach ``min_steps``.
+    A word also counts under its stems, its first ``stem_lengths`` characters, so that the inflected forms of a
+    slur share their evidence and one that was never labelled is still known.
+
+    A feature gets no weight if it is in fewer than ``min_documents`` texts, or if its count in toxic ones is
+    within ``chance_deviations`` standard deviations of what the others suggest. ``alpha`` and ``beta`` shape the
+    learning rates, and ``l1`` and ``l2`` are penalties per pass. Each step hides the share ``dropout`` of a text's
+    features, so that a rare slur is learned even if it always stands beside a common one. A small sample gets
+    more than ``epochs`` passes if it needs them to reach ``min_steps``.
     """
 
     max_ngram: int = 2
     max_skip: int = 2
+    stem_lengths: tuple[int, ...] = (4, 6)
     min_documents: int = 2
+    chance_deviations: float = 2.0
     alpha: float = 0.5
     beta: float = 1.0
     l1: float = 1.0
@@ -85,8 +91,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 def _grams(words: Words, parts: np.ndarray, settings: FtrlSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of gram, every occurrence's feature and the number in ``parts`` of its first word."""
-    hashes = hash_strings(pc.utf8_trim(pc.utf8_lower(words.vocabulary), PUNCTUATION))[words.codes]
-    owners = words.owners()
+    vocabulary = pc.utf8_trim(pc.utf8_lower(words.vocabulary), PUNCTUATION)
+    hashes, owners = hash_strings(vocabulary)[words.codes], words.owners()
 
     def within_texts(grams: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
         whole = owners[: len(grams)] == owners[span - 1 :]
@@ -96,6 +102,8 @@ def _grams(words: Words, parts: np.ndarray, settings: FtrlSettings) -> Iterator[
         yield within_texts(window_hashes(hashes, span), span)
     for skip in range(1, settings.max_skip + 1):
         yield within_texts(combine(hashes[: -skip - 1] + np.uint64(skip), hashes[skip + 1 :]), skip + 2)
+    for length in settings.stem_lengths:
+        yield parts, hash_strings(pc.utf8_slice_codeunits(vocabulary, 0, length), length).astype(np.uint32)[words.codes]
 
 
 def _distinct(occurrences: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +140,7 @@ def _fit(examples: Iterable[pa.RecordBatch], settings: FtrlSettings, seed: int)
     features = _frequent(texts, settings.min_documents)
     index = pd.Index(features)
     rows = [slots[slots >= 0].astype(np.int32) for slots in map(index.get_indexer, texts)]
-    values = _leanings(rows, labels, len(features))
+    values = _leanings(rows, labels, len(features), settings.chance_deviations)
     weights, bias = _follow_the_regularized_leader(rows, labels, values, settings, seed)
     return features[weights != 0], (weights * values)[weights != 0], np.array(bias)
 
@@ -145,7 +153,7 @@ def _frequent(texts: list[np.ndarray], min_documents: int) -> np.ndarray:
     return pd.unique(later[later == grams[: len(later)]])
 
 
-def _leanings(rows: list[np.ndarray], labels: list[int], size: int) -> np.ndarray:
+def _leanings(rows: list[np.ndarray], labels: list[int], size: int, chance_deviations: float) -> np.ndarray:
     """The value that each feature takes in a text: the squared log of how much likelier it is in toxic ones.
 
     This follows Wang and Manning, "Baselines and bigrams", 2012. It keeps the hundreds of neutral
@@ -156,7 +164,8 @@ def _leanings(rows: list[np.ndarray], labels: list[int], size: int) -> np.ndarra
     for row, label in zip(rows, labels):
         counts[label, row] += 1
     expected = counts[0] * (counts[1].sum() + 1) / (counts[0].sum() + 1)
-    return np.log(np.maximum((counts[1] + 1) / (expected + 1), 1)) ** 2
+    beyond_chance = counts[1] - chance_deviations * np.sqrt(expected)
+    return np.log(np.maximum((beyond_chance + 1) / (expected + 1), 1)) ** 2
 
 
 def _follow_the_regularized_leader(
