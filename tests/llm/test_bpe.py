@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, sample_column, with_clashes, words
 from tests.support import rows_of
@@ -49,6 +49,25 @@ def test_a_join_in_unsplit_text_re_encodes_only_a_small_window(codec):
     assert joined.ids.tolist() == codec.encode_one(text).tolist() and sum(encoded_chars) < 1_000
 
 
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(st.text("aAbsSéÉßµªÿİŒ×'.,;:!?~7  \u00a0\u0301", max_size=30), min_size=1, max_size=4))
+@example(texts=["Word word word, WORD?! <|endoftext|>. <|ENDOFTEXT|> It'S İ. ... a.b"])
+def test_forms_of_a_word_that_share_their_stem_keep_their_own_ids(codec, texts):
+    assert codec.encode(pa.array(texts)).to_pylist() == [codec.encode_one(text).tolist() for text in texts]
+
+
+@pytest.mark.parametrize("change", ["keeps_case", "keeps_marks", "added_word"])
+def test_stems_are_not_shared_where_the_tokenizer_tells_the_forms_apart(change):
+    library, text = Tokenizer.from_file(standard_tokenizer()), "Word word word, Wordy."
+    if change == "keeps_case":
+        library.normalizer = normalizers.NFC()
+    elif change == "keeps_marks":
+        library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    else:
+        library.add_special_tokens(["Word"])
+    assert Codec(library.to_str()).encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
+
+
 def test_a_full_word_cache_changes_nothing(codec, monkeypatch):
     monkeypatch.setattr(codec_module, "MAX_CACHE_BYTES", 5_000)
     for text in [prose(100, seed % 4) for seed in range(12)]:

@@ -1,6 +1,7 @@
 """A tokenizer of the ``tokenizers`` library, applied to Arrow arrays inside tasks."""
 
 import os
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -30,12 +31,17 @@ _SEPARATOR = "~"
 # A tokenizer that drops white space gives this text the ids of its words, one after the other.
 _PROBE = "  The cat 's\tlong-\n\nterm  plan ,\v\f\r1 2 \u0301e ! "
 
+# A plain word is made of these letters, those of Latin-1, and may end in these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+
 
 class Codec:
     """Encodes without special tokens, truncation or padding, and decodes with special tokens kept.
 
     If the tokenizer drops white space, each distinct word is encoded once and remembered. The ids are the
-    same, at a fraction of the cost.
+    same, at a fraction of the cost. If it also ignores case and closes a word before its punctuation, the
+    forms "Word", "word" and "word," are encoded once between them.
     """
 
     def __init__(self, definition: str):
@@ -48,6 +54,9 @@ class Codec:
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self.id_limit)), pa.string())
         self._by_word, self._separator_ids = self._encodes_word_by_word(), self.encode_one(_SEPARATOR)
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = _holds(pc.ends_with(self._tokens, suffix)) if suffix else np.zeros(self.id_limit, bool)
+        self._by_stem = self._by_word and self._encodes_plain_words_alike()
 
     def encode_one(self, text: str) -> np.ndarray:
         """The ids of one text."""
@@ -58,7 +67,8 @@ class Codec:
         if not self._by_word:
             return _encode_in_calls(texts.fill_null(""), self._encode_each)
         words = split_words(texts)
-        ids = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
+        ids_of = self._ids_by_stem if self._by_stem else self._ids_of
+        ids = ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
         return as_lists(ids.flatten(), np.diff(ids.offsets.to_numpy()[offsets_of(words.counts)]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -79,6 +89,16 @@ class Codec:
         by_word = np.concatenate([self.encode_one(word) for word in _PROBE.split()])
         return all(token.split() == [token] for token in added) and np.array_equal(self.encode_one(_PROBE), by_word)
 
+    def _encodes_plain_words_alike(self) -> bool:
+        """Whether a plain word's letters are one word in either case, and its marks are encoded apart."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(re.fullmatch(f"[{_LETTERS}{_MARKS}]+", token) for token in added):
+            return False
+        endings = [(letter, mark) for letter in _LETTERS for mark in _MARKS]
+        whole, apart = (" ".join(map(gap.join, endings)) for gap in ("", " "))
+        is_one_word = self._ends_word[self.encode_one(_LETTERS)].sum() == 1
+        return is_one_word and np.array_equal(self.encode_one(whole), self.encode_one(apart.lower()))
+
     def _encode_each(self, texts: Sequence[bytes]) -> FlatIds:
         encoded = [self.encode_one(text.decode(errors="replace")) for text in texts]
         return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
@@ -90,15 +110,32 @@ class Codec:
             return self._encode_each(words)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
+    def _encode_stems(self, stems: Sequence[bytes]) -> FlatIds:
+        """Words of letters only need no separator: each has exactly one token that ends a word."""
+        ids = self.encode_one(b" ".join(stems).decode())
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(stems) else self._encode_each(stems)
+
+    def _ids_by_stem(self, vocabulary: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, with each plain one looked up as its lower-case letters and its marks."""
+        is_plain = pc.match_substring_regex(vocabulary, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(vocabulary, _MARKS)), vocabulary)
+        marks = pc.utf8_ltrim(pc.if_else(is_plain, vocabulary, ""), _LETTERS)
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        ids = self._ids_of(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return as_lists(ids.flatten(), np.diff(ids.offsets.to_numpy()[::2]))
+
     def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
         matches = pc.index_in(self._words, value_set=vocabulary)
         slots = np.full(len(vocabulary), -1)
         slots[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
         new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._words) + np.arange(len(new))
-        words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        ids = pa.concat_arrays([self._word_ids, _encode_in_calls(vocabulary.take(new), self._encode_words)])
+        is_stem = self._by_stem & _holds(pc.match_substring_regex(vocabulary.take(new), f"^[{_LETTERS}]+$"))
+        slots[np.concatenate([new[is_stem], new[~is_stem]])] = len(self._words) + np.arange(len(new))
+        stems, others = vocabulary.take(new[is_stem]), vocabulary.take(new[~is_stem])
+        encoded = _encode_in_calls(stems, self._encode_stems), _encode_in_calls(others, self._encode_words)
+        words, ids = pa.concat_arrays([self._words, stems, others]), pa.concat_arrays([self._word_ids, *encoded])
         remembered = len(words) if words.nbytes + ids.nbytes <= MAX_CACHE_BYTES else len(self._words) // 2
         self._words, self._word_ids = words[:remembered], ids[:remembered]
         return ids.take(slots)
@@ -119,6 +156,10 @@ def share_codec(spark: SparkSession, tokenizer_path: str) -> Callable[[], Codec]
     return codec
 
 
+def _holds(condition: pa.BooleanArray) -> np.ndarray:
+    return condition.fill_null(False).to_numpy(zero_copy_only=False)
+
+
 def _encode_in_calls(texts: pa.Array, encode: Callable[[Sequence[bytes]], FlatIds]) -> pa.ListArray:
     raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     calls = [encode(raw[start:stop]) for start, stop in runs_of(pc.binary_length(texts).to_numpy(), CALL_BYTES)]
