@@ -166,3 +166,18 @@ def test_a_stream_takes_only_finished_appends_and_keeps_to_its_batch_limit(spark
         log.append(frame(unfinished=9))
     run_batches(log.stream(files_per_batch=2), lambda batch, _: sizes.append(batch.count()), str(tmp_path / "progress"))
     assert sizes == [2, 1]
+
+
+def test_an_expiring_table_removes_only_its_own_superseded_versions(spark, tmp_path):
+    StoredTable(spark, tmp_path, ["k"], SCHEMA).upsert(spark.sql("SELECT 'earlier run' AS v, -1 AS k"), "earlier")
+    table, sizes = StoredTable(spark, tmp_path, ["k"], SCHEMA, compact_after=2, expiring=True), []
+    for number in range(8):
+        before = table.read()
+        table.upsert(spark.sql(f"SELECT '{number}' AS v, 0 AS k"), f"batch{number}")
+        sizes.append(len(list(tmp_path.glob("0*"))))
+    assert max(sizes[4:]) <= max(sizes[:4]) and rows_of(before) == [("6", 0), ("earlier run", -1)]
+
+    restarted = StoredTable(spark, tmp_path, ["k"], SCHEMA)
+    restarted.upsert(spark.sql("SELECT 'replayed' AS v, 0 AS k"), "batch7")
+    assert rows_of(restarted.read()) == [("7", 0), ("earlier run", -1)]
+    assert "earlier" in restarted.labels() and "batch0" not in restarted.labels()

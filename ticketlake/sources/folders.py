@@ -68,3 +68,7 @@ class Location:
         """Give an entry of the folder a name that is still free."""
         if not self._files.rename(self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")):
             raise OSError(f"Could not write {new_name} in {self._path}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry of the folder that the caller has made, with all that it holds."""
+        self._files.delete(self._path.suffix(f"/{name}"), True)

@@ -8,9 +8,9 @@ batch would cost too much. So every write goes to a new numbered subfolder, and
     tickets/00000002-folded-<label>-<attempt>/    all changes so far, with one row per key
 
 A subfolder counts once Spark has marked it ``_SUCCESS``, so readers never see half a write. A write whose
-label is already there is skipped, so a replayed batch changes nothing. Nothing is ever deleted, and a
-DataFrame stays valid after later writes. Compaction stores the whole table in buckets of its keys, so that
-merging later changes shuffles only those.
+label is already there is skipped, so a replayed batch changes nothing. Unless a table is ``expiring``, nothing
+is deleted and a DataFrame stays valid after later writes. Compaction stores the whole table in buckets of its
+keys, so that merging later changes shuffles only those.
 """
 
 import json
@@ -63,6 +63,9 @@ class StoredTable:
     A table remembers its keys from its first upsert. Give the ``schema`` of one that may be read before
     any write. With ``compact_after``, it folds its changes once that many have piled up. One job
     writes at a time.
+
+    An ``expiring`` table is one that only its writer reads. Each fold then removes the subfolders that this
+    same object wrote and that an earlier fold superseded, so a running stream keeps at most two generations.
     """
 
     def __init__(
@@ -73,13 +76,16 @@ class StoredTable:
         schema: StructType | str | None = None,
         file_format: str = "parquet",
         compact_after: int | None = None,
+        expiring: bool = False,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         self.compact_after = compact_after
+        self.expiring = expiring
         self._folder = Location(spark, self.path)
+        self._written: set[str] = set()
         self._finished: dict[str, _Version] = {}
         self._companions: dict[str, StoredTable] = {}
         self.keys = json.loads(self._folder.read_note(_KEYS_NOTE)) if self._folder.holds(_KEYS_NOTE) else list(keys)
@@ -267,9 +273,19 @@ class StoredTable:
             self._folder.rename(f"draft-{name}", name)
         else:
             rows.write.save(f"{self.path}/{name}", self.file_format, **options)
+        self._written.add(name)
         if kind == "changes" and self.compact_after and len(self._live_paths()[1]) >= self.compact_after:
+            if self.expiring:
+                self._expire()
             self._fold()
 
+    def _expire(self) -> None:
+        superseded = set(self.superseded())
+        for name in [name for name in self._written if f"{self.path}/{name}" in superseded]:
+            self._folder.remove(name)
+            self._written.remove(name)
+            del self._finished[name]
+
 
 def _buckets_for(size: int) -> int:
     """Spark allows 100,000 buckets by default."""

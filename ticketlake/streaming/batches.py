@@ -20,6 +20,11 @@ def state_table(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     return StoredTable(spark, path, keys, schema, compact_after=WRITES_PER_FOLD)
 
 
+def private_state(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> StoredTable:
+    """A ``state_table`` that nothing but its stream reads, which therefore clears away its own old versions."""
+    return StoredTable(spark, path, keys, schema, compact_after=WRITES_PER_FOLD, expiring=True)
+
+
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, every: str | None = None
 ) -> None:
@@ -57,7 +62,7 @@ class LatestVersions:
     """Where each key's latest version stands in a stream's order, so that a late, older version cannot win."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
-        self.table, self.keys, self.order = state_table(spark, path, keys), list(keys), list(order)
+        self.table, self.keys, self.order = private_state(spark, path, keys), list(keys), list(order)
 
     def unseen(self, versions: DataFrame) -> DataFrame:
         """The versions that are newer than the recorded version of their key.

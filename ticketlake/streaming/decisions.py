@@ -11,7 +11,7 @@ from ticketlake.operators.joins import look_up, matching
 from ticketlake.schema import TICKET_KEY
 from ticketlake.session import in_parallel
 from ticketlake.sources.stored import StoredTable
-from ticketlake.streaming.batches import run_batches, state_table
+from ticketlake.streaming.batches import private_state, run_batches
 
 VERDICTS_SCHEMA = "edit_id bigint, first_approval bigint, first_rejection bigint"
 
@@ -43,7 +43,7 @@ def follow_decisions(
             lambda: edited.seed(matching(originals, sound, [TICKET_KEY]), queue),
         ]
         in_parallel(spark, copies)
-    verdicts = state_table(spark, f"{checkpoint}/verdicts", ["edit_id"], VERDICTS_SCHEMA)
+    verdicts = private_state(spark, f"{checkpoint}/verdicts", ["edit_id"], VERDICTS_SCHEMA)
 
     def rebuild(batch: DataFrame, label: str) -> None:
         with cached(first_verdicts(batch)) as new:

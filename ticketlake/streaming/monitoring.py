@@ -20,7 +20,7 @@ from ticketlake.operators.reshape import union_all
 from ticketlake.rules import DEFAULT_RULES, Rules
 from ticketlake.schema import SLA_DURATION, TICKET_KEY
 from ticketlake.sources.stored import StoredTable
-from ticketlake.streaming.batches import run_batches, state_table
+from ticketlake.streaming.batches import private_state, run_batches, state_table
 
 SLA_GROUP = ("client", "year_cloture", "month_no")
 _SLA_GROUP_SCHEMA = "client string, year_cloture int, month_no int"
@@ -60,7 +60,7 @@ def maintain_sla_counts(
     only the groups that it touches. A version older than the current one changes nothing.
     """
     columns = (TICKET_KEY, "arrival", *SLA_GROUP, "breached")
-    states = state_table(counts.spark, f"{checkpoint}/states", [TICKET_KEY])
+    states = private_state(counts.spark, f"{checkpoint}/states", [TICKET_KEY])
     states.seed(_snapshot_states(tickets, rules).select(*columns), tickets)
     if not counts.exists():
         counts.seed(_total(_contributions(states.read(), 1)), states.read())
@@ -93,7 +93,7 @@ def raise_breach_alerts(
     of the version after it, so the alerts do not depend on how the feed is cut into batches.
     """
     columns = (TICKET_KEY, "arrival", "client", SLA_DURATION, "breached")
-    states = state_table(alerts.spark, f"{checkpoint}/states", [TICKET_KEY, "arrival"])
+    states = private_state(alerts.spark, f"{checkpoint}/states", [TICKET_KEY, "arrival"])
     states.seed(_snapshot_states(tickets, rules).select(*columns), tickets)
 
     def alert(batch: DataFrame, label: str) -> None:
@@ -122,7 +122,8 @@ def watch_feed_health(messages: DataFrame, health: StoredTable, checkpoint: str,
     remembered, and a batch adds only those that its hours have not had yet.
     """
     keys = ["hour_start", "is_file", "digest"]
-    seen = state_table(health.spark, f"{checkpoint}/seen", keys, "hour_start timestamp_ntz, is_file int, digest binary")
+    seen_schema = "hour_start timestamp_ntz, is_file int, digest binary"
+    seen = private_state(health.spark, f"{checkpoint}/seen", keys, seen_schema)
 
     def add(batch: DataFrame, label: str) -> None:
         with cached(_digests(batch)) as digests:
