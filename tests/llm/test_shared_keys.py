@@ -4,13 +4,14 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents_of
-from ticketlake.llm.shared_keys import Keys, _requests, shared_keys
+from ticketlake.llm.blocks import Route
+from ticketlake.llm.shared_keys import DIRECT_SHARDS, KEYS_PER_SHARD, Keys, _requests, shared_keys
 from ticketlake.llm.words import split_words, window_hashes, windows_of
 
 
@@ -32,7 +33,8 @@ def test_windows_have_equal_hashes_exactly_if_they_are_equal(items, width):
     assert len(set(zip(windows, hashes))) == len(set(windows)) == len(set(hashes))
 
 
-def test_each_document_learns_which_keys_it_shares_and_who_had_them_first(spark, small_batches):
+@pytest.mark.parametrize("expected_keys", [0, 2 * DIRECT_SHARDS * KEYS_PER_SHARD], ids=["direct", "relayed"])
+def test_each_document_learns_which_keys_it_shares_and_who_had_them_first(spark, small_batches, expected_keys):
     def numbers_in(chunk):
         words = split_words(chunk["text"])
         numbers, places = words.vocabulary.cast(pa.int64()).to_numpy()[words.codes], windows_of(words.counts, 1)
@@ -46,7 +48,7 @@ def test_each_document_learns_which_keys_it_shares_and_who_had_them_first(spark,
         for value in values:
             holders[value].add(doc_id)
     docs = documents_of(spark, {doc_id: " ".join(map(str, values)) for doc_id, values in keys.items()})
-    found = shared_keys(docs, numbers_in, 0).collect()
+    found = shared_keys(docs, numbers_in, expected_keys).collect()
     assert sorted((row.doc_id, row.n_keys) for row in found) == [(doc_id, len(own)) for doc_id, own in keys.items()]
     for row in found:
         shared = [(place, min(holders[key])) for place, key in enumerate(keys[row.doc_id]) if len(holders[key]) > 1]
@@ -54,6 +56,19 @@ def test_each_document_learns_which_keys_it_shares_and_who_had_them_first(spark,
 
 
 def test_a_key_in_every_document_is_spread_evenly_over_the_shards():
-    blocks = _requests(np.arange(1_000), Keys(np.arange(1_000), np.full(1_000, 7, np.uint64)), shards=10)
-    sizes = pc.binary_length(blocks["hash"]).to_pylist()
+    _, receivers = _requests(np.arange(1_000), Keys(np.arange(1_000), np.full(1_000, 7, np.uint64)), shards=10)
+    sizes = np.bincount(receivers)
     assert len(sizes) == 10 and max(sizes) <= 1.05 * min(sizes)
+
+
+def test_relays_keep_blocks_full_where_direct_ones_would_hold_one_key():
+    keys = np.random.default_rng(0).integers(2**62, size=350_000)
+    direct, relayed = (Route({"key": np.int64}, lanes).send({"key": keys}, keys % 4_000**2, 0) for lanes in (0, 4_000))
+    assert len(direct) > 0.95 * len(keys) and len(relayed) == 4_000
+
+
+def test_ids_in_even_steps_load_all_relays_alike():
+    route, ids = Route({"key": np.int64}, lanes=4), np.arange(400) * 1_024
+    blocks = pa.Table.from_batches(route.send({"key": ids}, ids, sender) for sender in ids)
+    loads = np.bincount(blocks["receiver"], [len(packed) for packed in blocks["key"].to_pylist()])
+    assert len(loads) == 16 and max(loads) <= 1.5 * loads.mean()

@@ -13,19 +13,22 @@ the witness's answer. So a key in a third of all documents costs its shard one r
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from math import ceil
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ticketlake.llm.words import as_blobs, as_lists, chunks
+from ticketlake.llm.blocks import Records, Route
+from ticketlake.llm.words import as_lists, chunks
 
 KEYS_PER_SHARD = 1_000_000
 
+# With more shards a chunk has under ten keys for each, and sends them through relays. The result is the same.
+DIRECT_SHARDS = 35_000
+
 # Turns a text size into a number of shards. A wrong guess changes only how full the shards are.
 TYPICAL_WORD_BYTES = 6
 
@@ -41,8 +44,6 @@ _RESULT_SCHEMA = (
     "first_docs array<bigint>"
 )
 
-Records = dict[str, np.ndarray]
-
 
 class Keys(NamedTuple):
     """A chunk's keys in row order. A key is a 64-bit ``hash`` and, optionally, 32 more bits in ``check``."""
@@ -61,18 +62,29 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], expe
     it shared. ``doc_id`` must be unique and not null.
     """
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, ceil(expected_keys / KEYS_PER_SHARD))
+    lanes = ceil(sqrt(shards)) if shards > DIRECT_SHARDS else 0
+    outward, back = Route(_REQUEST, lanes), Route(_ANSWER, lanes)
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield _requests(chunk["doc_id"].to_numpy(), keys_of(chunk), shards)
+            doc_ids = chunk["doc_id"].to_numpy()
+            yield outward.send(*_requests(doc_ids, keys_of(chunk), shards), sender=doc_ids[0])
+
+    def tally(blocks: pa.Table) -> pa.Table:
+        shard = blocks["receiver"][0].as_py()
+        return pa.Table.from_batches([back.send(*_answers(*outward.receive(blocks)), sender=shard)])
+
+    def gather(blocks: pa.Table) -> pa.Table:
+        return _per_document(back.receive(blocks)[0])
 
     # Sorting makes each witness the smallest holder in its chunk, and lets a retried task cut the same chunks.
-    requests = docs.sortWithinPartitions("doc_id").mapInArrow(scatter, _block_schema(_REQUEST))
-    answers = requests.groupBy("receiver").applyInArrow(_tally, _block_schema(_ANSWER))
-    return answers.groupBy("receiver").applyInArrow(_gather, _RESULT_SCHEMA)
+    requests = docs.sortWithinPartitions("doc_id").mapInArrow(scatter, outward.schema)
+    answers = outward.deliver(requests).applyInArrow(tally, back.schema)
+    return back.deliver(answers).applyInArrow(gather, _RESULT_SCHEMA)
 
 
-def _requests(doc_ids: np.ndarray, keys: Keys, shards: int) -> pa.RecordBatch:
+def _requests(doc_ids: np.ndarray, keys: Keys, shards: int) -> tuple[Records, np.ndarray]:
+    """A chunk's records, and the shard of each."""
     size, index = len(keys.owner), np.arange(len(keys.owner))
     records = _records(size, hash=keys.hash, check=keys.check, position=keys.position, doc_id=doc_ids[keys.owner])
     key = _key_numbers(records)
@@ -85,22 +97,20 @@ def _requests(doc_ids: np.ndarray, keys: Keys, shards: int) -> pa.RecordBatch:
     n_keys = np.bincount(keys.owner, minlength=len(doc_ids))
     entries = _records(len(doc_ids), doc_id=doc_ids, position=n_keys, weight=_DOCUMENT)
     everything = {name: np.concatenate([records[name], entries[name]]) for name in _REQUEST}
-    return _pack(everything, np.concatenate([receivers, np.arange(len(doc_ids)) % shards]), sender=doc_ids[0])
+    return everything, np.concatenate([receivers, np.arange(len(doc_ids)) % shards])
 
 
-def _tally(blocks: pa.Table) -> pa.Table:
-    records, senders = _unpack(blocks, _REQUEST)
+def _answers(records: Records, senders: np.ndarray) -> tuple[Records, np.ndarray]:
+    """The records that a shard sends back, and the chunk of each."""
     key, is_witness = _key_numbers(records), records["weight"] > 0
     holders = np.bincount(key, records["weight"] * is_witness).clip(max=2**31 - 1).astype(np.int32)[key]
     records["weight"] = np.where(is_witness, holders, records["weight"])
     records["first_doc"] = _per_key(np.minimum, key, records["doc_id"])
     answered = records["weight"] != 1
-    answers = _pack(_select(records, answered), senders[answered], sender=blocks["receiver"][0].as_py())
-    return pa.Table.from_batches([answers])
+    return _select(records, answered), senders[answered]
 
 
-def _gather(blocks: pa.Table) -> pa.Table:
-    records, _ = _unpack(blocks, _ANSWER)
+def _per_document(records: Records) -> pa.Table:
     records = _select(records, np.lexsort([records["position"], records["doc_id"]]))
     entries = _select(records, records["weight"] == _DOCUMENT)
     records = _select(records, records["weight"] != _DOCUMENT)
@@ -141,21 +151,3 @@ def _per_key(extreme: np.ufunc, key: np.ndarray, values: np.ndarray) -> np.ndarr
     best[key] = values
     extreme.at(best, key, values)
     return best[key]
-
-
-def _block_schema(fields: Iterable[str]) -> str:
-    return ", ".join(["sender bigint", "receiver bigint", *(f"`{name}` binary" for name in fields)])
-
-
-def _pack(records: Records, receivers: np.ndarray, sender: int) -> pa.RecordBatch:
-    block, addresses = pd.factorize(receivers)
-    order, counts = np.argsort(block.astype(np.min_scalar_type(len(addresses))), kind="stable"), np.bincount(block)
-    columns = {name: as_blobs(column[order], counts) for name, column in records.items()}
-    return pa.record_batch({"sender": np.full(len(addresses), sender, np.int64), "receiver": addresses, **columns})
-
-
-def _unpack(blocks: pa.Table, fields: dict[str, type]) -> tuple[Records, np.ndarray]:
-    """The records in the blocks, and the sender of each."""
-    records = {name: np.frombuffer(b"".join(blocks[name].to_numpy()), kind) for name, kind in fields.items()}
-    counts = pc.binary_length(blocks["hash"]).to_numpy() // records["hash"].itemsize
-    return records, np.repeat(blocks["sender"].to_numpy(), counts)
