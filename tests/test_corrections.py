@@ -180,3 +180,13 @@ def test_a_number_that_is_in_use_again_means_its_new_ticket(spark, tickets, queu
     tickets.upsert(tickets_of(spark, {"client": "sent again"}))
     workflow.review_edits(decisions_of(spark, (1, "approve"), (2, "approve")), tickets, queue)
     assert dict(rows_of(tickets.read(), "numero_ticket", "client")) == {"T1": "edited", "T2": "a", "T3": "a", "T7": "a"}
+
+
+def test_queued_edits_follow_a_ticket_that_administrators_renumbered(spark, tickets, queue):
+    requests = requests_of(spark, edit("T1", client="edited") | {"user_role": "membre"}, edit("T1", numero_ticket="T7"))
+    with failing_write("former_numbers"), pytest.raises(OSError, match="on purpose"):
+        workflow.submit_edits(requests, tickets, queue)
+    workflow.submit_edits(requests, tickets, queue)
+    workflow.apply_admin_edits(requests_of(spark, edit("T7", numero_ticket="T8")), tickets)
+    workflow.review_edits(decisions_of(spark, (queue.read().first().id, "approve")), tickets, queue)
+    assert dict(rows_of(tickets.read(), "numero_ticket", "client")) == {"T2": "a", "T3": "a", "T8": "edited"}

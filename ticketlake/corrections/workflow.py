@@ -7,6 +7,7 @@ from its entry by the next one, and a request or decision that is in the journal
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,10 +118,8 @@ def apply_admin_edits(requests: DataFrame, tickets: StoredTable) -> DataFrame:
     def decide(fresh: DataFrame) -> DataFrame:
         return route_requests(fresh, tickets.read()).where(F.col("user_role") == ADMIN_ROLE)
 
-    def carry_out(entry: DataFrame, label: str) -> None:
-        _correct(tickets, entry.where("outcome = 'applied'"), "request_id", label)
-
-    return _journaled(tickets.companion("admin_edits"), requests, "request_id", decide, carry_out)
+    journal = tickets.companion("admin_edits")
+    return _journaled(journal, requests, "request_id", decide, partial(_apply_requests, tickets))
 
 
 def submit_edits(requests: DataFrame, tickets: StoredTable, queue: StoredTable) -> DataFrame:
@@ -144,7 +143,7 @@ def submit_edits(requests: DataFrame, tickets: StoredTable, queue: StoredTable)
         queued = entry.where("outcome = 'queued'").select("edit.*", TICKET_KEY, F.lit(PENDING).alias("status"))
         queued = queued.withColumn("new_row", without_fields("new_row", SCREEN_PREFIX))
         writes = [
-            lambda: _correct(tickets, entry.where("outcome = 'applied'"), "request_id", label),
+            lambda: _apply_requests(tickets, entry, label),
             lambda: queue.upsert(queued, label),
             lambda: notices.append(edit_digest(queued), label),
         ]
@@ -159,7 +158,7 @@ def review_edits(decisions: DataFrame, tickets: StoredTable, queue: StoredTable)
 
     Of all the edits ever approved, in whichever run, the highest id decides each cell. Rejecting an edit after
     it was approved changes its status but does not undo it. An edit still reaches its ticket if an earlier
-    run has given that a new number.
+    run or an administrator has given that a new number.
     """
     journal, former = queue.companion("decisions"), FormerNumbers(tickets)
 
@@ -197,6 +196,12 @@ def _prevailing_cells(entry: DataFrame, journal: DataFrame) -> DataFrame:
     return prevailing.withColumn("patch", F.create_map("field", "value"))
 
 
+def _apply_requests(tickets: StoredTable, entry: DataFrame, label: str) -> None:
+    applied = entry.where("outcome = 'applied'")
+    _correct(tickets, applied, "request_id", label)
+    FormerNumbers(tickets).record(applied, label)
+
+
 def _correct(tickets: StoredTable, edits: DataFrame, id_column: str, label: str) -> None:
     store_patches(tickets, tickets.read(), merge_patches(edits, id_column), label)
 
