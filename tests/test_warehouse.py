@@ -1,6 +1,7 @@
 """Building the warehouse, refreshing its fact, and the whole refresh from the mailbox."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -76,5 +77,8 @@ def test_a_refresh_stops_at_a_broken_stage_and_then_resumes(spark, data_dir, tmp
     assert_same_table(result.fact, run_sql(sql_definition("fct_tickets"), data_dir, tickets=merged))
     assert_same_table(result.checks, run_sql(sql_definition("warehouse_rebuild"), data_dir, tickets=merged))
     assert not result.checks_passed
+    # The models read one compacted version, so none of them merged the changes itself.
+    (version,) = {Path(file).parent.name for file in spark.table(build.STAGING_VIEW).inputFiles()}
+    assert "-full-" in version
     assert message_folder(spark, lake / "messages").read().count() == len(list(brute_force.mailed_messages(data_dir)))
     assert rows_of(StoredTable(spark, lake / "lookups" / "teams").read()) == [("nord",)]
