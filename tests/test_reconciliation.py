@@ -1,12 +1,13 @@
 """The history of changes, the audit of overwritten corrections and the mail ledger, against plain Python."""
 
+import json
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
 
 from tests import brute_force
 from tests.files import mail, with_broken_part, workbook
-from tests.support import assert_same_table, rows_of, run_sql, table_of
+from tests.support import assert_same_table, plan_of, rows_of, run_sql, table_of
 from ticketlake.corrections.queries import correction_overwrite_audit
 from ticketlake.definitions import sql_definition
 from ticketlake.ingest import history, queries
@@ -65,6 +66,18 @@ def test_each_approved_correction_gets_its_fate(spark, each_data_dir):
     assert rows_of(correction_overwrite_audit(spark, each_data_dir)) == sorted(expected.values())
 
 
+def test_the_audit_does_not_broadcast_the_incoming_tickets(spark, tmp_path):
+    # The edit and the updates are made up for the test.
+    old, new = (json.dumps({"numero_ticket": "A", "client": client}) for client in ("before", "after"))
+    edit = {"id": 1, "status": "approved", "old_row": old, "new_row": new}
+    updates = [{"arrival": n, "numero_ticket": key, "etat": "Clos", "client": "before"} for n, key in enumerate("ABA")]
+    for name, rows in {"edit_queue": [edit], "ticket_updates": updates}.items():
+        table_of(spark, name, *rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    audit = correction_overwrite_audit(spark, str(tmp_path))
+    assert rows_of(audit) == [("A", "client", 1, "before", "after", 2, "reverted")]
+    assert "Broadcast" not in plan_of(audit)
+
+
 def test_the_ledger_of_the_sample_mailbox_adds_up(spark, each_data_dir):
     ledger = queries.mail_ingest_ledger(spark, each_data_dir).collect()
     messages = Counter((row["mail_id"], row["attachment_no"]) for row in brute_force.mailed_messages(each_data_dir))

@@ -25,7 +25,9 @@ def audit_overwrites(queue: DataFrame, updates: DataFrame, rules: Rules = DEFAUL
     cells = F.array(*[F.col(name).cast("string") for name in _FIELDS]).alias("cells")
     incoming = latest_versions(storable_versions(updates, rules)).select(TICKET_KEY, "arrival", cells)
     fates = {"untouched": F.col("arrival").isNull(), "kept": _arrives("new_value"), "reverted": _arrives("old_value")}
-    corrections = latest_per_key(changes, [TICKET_KEY, "field"], ["id"]).join(incoming, TICKET_KEY, "left")
+    latest = latest_per_key(changes, [TICKET_KEY, "field"], ["id"])
+    # The optimizer sizes an array as one element, so it would take a large feed for small and broadcast it.
+    corrections = latest.join(incoming.hint("merge"), TICKET_KEY, "left")
     fate = first_match(fates, default="replaced").alias("fate")
     return corrections.select(TICKET_KEY, "field", "id", "old_value", "new_value", "arrival", fate)
 
