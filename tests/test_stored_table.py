@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
-from ticketlake.operators.execution import spread
+from ticketlake.operators.execution import measured_bytes, spread
 from ticketlake.operators.joins import look_up
 from ticketlake.sources.folders import Location
 from ticketlake.sources.stored import StoredTable
@@ -119,6 +119,22 @@ def test_merging_changes_does_not_shuffle_the_compacted_rows(spark, settings, fr
     assert spark.catalog.listTables(pattern="ticketlake_buckets*") == []
 
 
+def test_compaction_sizes_buckets_by_the_rows_however_well_they_compress(spark, table):
+    table.upsert(spark.range(2_000).selectExpr("repeat('x', 1000) AS v", "int(id) AS k"))
+    with patch("ticketlake.sources.stored.BUCKET_BYTES", 100_000):
+        table.compact()
+    sizes = [size for _, size in table.read().groupBy("_metadata.file_name").agg(F.sum(F.length("v"))).collect()]
+    assert sum(sizes) == 2_000_000 and max(sizes) < 150_000
+
+
+def test_measuring_rows_counts_bytes_and_allows_for_nulls_and_nesting(spark):
+    schema = "`a.b` string, content binary, words array<string>, n int"
+    rows = spark.createDataFrame([("é", b"\xff\x00\xfe", ["abc"], 1), (None, None, None, None)], schema)
+    assert measured_bytes(rows) == 2 * 4 * 8 + 2 + 3 + len("[abc]")
+    assert measured_bytes(rows.where("n IS NULL")) == 4 * 8
+    assert measured_bytes(rows.limit(0)) == 0
+
+
 def test_a_table_whose_path_looks_like_a_pattern_can_be_compacted(spark, frame, tmp_path):
     table = StoredTable(spark, tmp_path / "table [1]", ["k"], SCHEMA)
     table.upsert(frame(a=1, b=2))
