@@ -4,10 +4,11 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
+from unittest.mock import patch
 
 from tests import brute_force
 from tests.files import mail, with_broken_part, workbook
-from tests.support import assert_same_table, plan_of, rows_of, run_sql, table_of
+from tests.support import assert_same_table, plan_of, rows_of, run_sql, table_of, tickets_of
 from ticketlake.corrections.queries import correction_overwrite_audit
 from ticketlake.definitions import sql_definition
 from ticketlake.ingest import history, queries
@@ -46,6 +47,15 @@ def test_a_history_can_be_extended_in_steps_and_twice(spark, data_dir, tmp_path,
     assert_same_table(versions.read(), queries.ticket_change_history(spark, data_dir))
 
 
+def test_a_new_history_gets_buckets_for_its_rows_however_well_they_compress(spark, tmp_path):
+    tickets_of(spark, *[{}] * 2_000, description="x" * 1_000).write.parquet(str(tmp_path / "tickets.parquet"))
+    versions = history.history_table(spark, tmp_path / "history")
+    with patch("ticketlake.sources.stored.BUCKET_BYTES", 100_000):
+        history.start_history(read_table(spark, tmp_path, "tickets"), versions)
+    counts = [count for _, count in versions.read().groupBy("_metadata.file_name").count().collect()]
+    assert sum(counts) == 2_000 and max(counts) < 150
+
+
 def typed(field, text):
     try:
         if text is not None and field in INTEGER_COLUMNS:
