@@ -11,7 +11,8 @@ from ticketlake.sources.database import DatabaseTable
 
 def embedded_ticket_table(spark: SparkSession, folder: str) -> DatabaseTable:
     """Create a database with an empty ticket table in a new local folder."""
-    path = str(folder).removeprefix("file:")
+    # Derby takes a path that begins with two slashes for the address of a server.
+    path = str(folder).removeprefix("file://").removeprefix("file:")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
     table = DatabaseTable(spark, f"jdbc:derby:{path};create=true", "tickets", [TICKET_KEY])
     columns = ", ".join(f'"{field.name}" {_column_type(field)}' for field in TICKET_FIELDS)

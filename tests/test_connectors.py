@@ -33,6 +33,14 @@ def tables_in(database):
     ]
 
 
+@pytest.mark.parametrize("scheme", ["file:", "file://"])
+def test_a_database_folder_may_be_given_as_a_file_uri(spark, tmp_path, scheme):
+    database = embedded_ticket_table(spark, f"{scheme}{tmp_path}/database")
+    database.upsert(tickets_of(spark, {}, {}))
+    assert rows_of(database.read(), "numero_ticket") == [("T1",), ("T2",)]
+    assert (tmp_path / "database").is_dir()
+
+
 def test_odd_values_survive_the_database_however_the_read_is_split(spark, database):
     tickets = tickets_of(
         spark,
